@@ -123,7 +123,7 @@ def remove_baskets(clicks: DataFrame, target: int = 137) -> DataFrame:
     """Product clicks of every visitor who never clicked ``target``: whole histories removed."""
     rows = product_clicks(clicks)
     touched = rows.where(F.col("wcs_item_sk") == F.lit(target)).select("wcs_user_sk")
-    return rows.join(touched, VISITOR, "left_anti")
+    return rows.join(touched, VISITOR, "left_anti").select(*clicks.columns)
 
 
 def one_basket_rows(clicks: DataFrame, basket: int = 42) -> DataFrame:
