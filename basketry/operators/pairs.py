@@ -175,15 +175,19 @@ def distinct_pairs(
     return joined.select(*key, F.col(f"l_{item}").alias("pid1"), F.col(f"r_{item}").alias("pid2"))
 
 
-def frequent_items(baskets: DataFrame, item: str, key: Sequence[str], min_count: int) -> DataFrame:
-    """Items held by at least ``min_count`` distinct baskets (a pair can be no more frequent)."""
+def frequent_items(
+    baskets: DataFrame, item: str, key: Sequence[str], min_count: int, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Items held by at least ``min_count`` distinct baskets (a pair can be no more frequent), per
+    value of ``groups`` when given."""
+    groups = list(groups)
     return (
-        baskets.select(*key, item)
+        baskets.select(*groups, *key, item)
         .distinct()
-        .groupBy(item)
+        .groupBy(*groups, item)
         .agg(F.count(F.lit(1)).alias("_f"))
         .where(F.col("_f") >= F.lit(min_count))
-        .select(item)
+        .select(*groups, item)
     )
 
 
@@ -192,19 +196,23 @@ def pair_support(
     item: str,
     key: Sequence[str],
     min_support: int = 1,
+    groups: Sequence[str] = (),
+    bounded: bool = False,
 ) -> DataFrame:
-    """``(pid1, pid2, support)``: baskets holding both items, for pairs with ``support >= min_support``.
+    """``(*groups, pid1, pid2, support)``: baskets holding both items, for pairs with
+    ``support >= min_support``. ``groups`` must be part of ``key`` (for example the sale date of a
+    ``(date, ticket)`` basket) and split the counts.
 
     Items below ``min_support`` are removed before pairing (Apriori pruning), which leaves the answer
     unchanged and shrinks the quadratic step.
     """
-    key = list(key)
+    key, groups = list(key), list(groups)
     base = rows.where(F.col(item).isNotNull())
     if min_support > 1:
-        base = base.join(frequent_items(base, item, key, min_support), [item], "left_semi")
-    pairs = distinct_pairs(base, item, key)
+        base = base.join(frequent_items(base, item, key, min_support, groups), [*groups, item], "left_semi")
+    pairs = distinct_pairs(base, item, key, bounded=bounded)
     return (
-        pairs.groupBy("pid1", "pid2")
+        pairs.groupBy(*groups, "pid1", "pid2")
         .agg(F.count(F.lit(1)).alias("support"))
         .where(F.col("support") >= F.lit(min_support))
     )
