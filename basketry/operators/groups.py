@@ -9,12 +9,17 @@ share of all rows is reduced by many tasks and only the small partial results me
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Python code of this module runs inside Spark tasks; ship it by value so workers need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def reduce_groups(
     df: DataFrame,

@@ -79,19 +79,17 @@ def item_multiplicities(rows: DataFrame, item: str, key: Sequence[str] = KEY) ->
     return rows.groupBy(*key, item).agg(F.count(F.lit(1)).alias("_m"))
 
 
-def text_pair_counts(
+def text_pair_contributions(
     rows: DataFrame,
     item: str,
     key: Sequence[str] = KEY,
     groups: Sequence[str] = (),
     bounded: bool = False,
 ) -> DataFrame:
-    """Count the reducer's text-ordered pairs over all baskets.
+    """``(*groups, pid1, pid2, _w)``: what each basket adds to each text-ordered pair's count.
 
-    ``rows`` holds one row per basket line (after any cap). Returns ``(*groups, pid1, pid2, cnt)`` with
-    ``pid1 <= pid2`` as text, where ``cnt`` is how often the pair is emitted by sorting each basket's
-    items as text and pairing every position ``i < j``. ``groups`` are extra columns that are constant
-    within a basket (for example a policy name) and stay in the result.
+    Summing ``_w`` per pair gives :func:`text_pair_counts`; the rows are also the input of the
+    fixed-memory estimators, whose total weight is the number of pairs emitted.
     """
     groups = list(groups)
     bkey = [*groups, *key]
@@ -109,8 +107,26 @@ def text_pair_counts(
         F.col(item).alias("pid2"),
         (F.col("_m") * (F.col("_m") - 1) / 2).cast("long").alias("_w"),
     )
+    return cross.unionByName(selfs)
+
+
+def text_pair_counts(
+    rows: DataFrame,
+    item: str,
+    key: Sequence[str] = KEY,
+    groups: Sequence[str] = (),
+    bounded: bool = False,
+) -> DataFrame:
+    """Count the reducer's text-ordered pairs over all baskets.
+
+    ``rows`` holds one row per basket line (after any cap). Returns ``(*groups, pid1, pid2, cnt)`` with
+    ``pid1 <= pid2`` as text, where ``cnt`` is how often the pair is emitted by sorting each basket's
+    items as text and pairing every position ``i < j``. ``groups`` are extra columns that are constant
+    within a basket (for example a policy name) and stay in the result.
+    """
+    groups = list(groups)
     return (
-        cross.unionByName(selfs)
+        text_pair_contributions(rows, item, key, groups, bounded)
         .groupBy(*groups, "pid1", "pid2")
         .agg(F.sum("_w").cast("long").alias("cnt"))
     )

@@ -13,7 +13,7 @@ the same ``(p, _c)`` hash partitioning and share exchanges.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,57 +41,59 @@ def with_position(
     )
 
 
-def with_previous(
+def segments(
     df: DataFrame,
     part: Sequence[str],
     order: Sequence[str | Column],
     value: str,
-    out: str,
+    breaks: Callable[[Column, Column], Column],
     chunk: str = CHUNK,
+    out_idx: str = "_idx",
+    out_seg: str = "_seg",
 ) -> DataFrame:
-    """Add ``out``: ``value`` of the previous row of the partition in ``order`` (NULL for the first)."""
-    part = list(part)
-    summary = df.groupBy(*part, chunk).agg(F.max_by(F.col(value), F.struct(*_cols(order))).alias("_last"))
-    chunks = Window.partitionBy(*part).orderBy(chunk)
-    summary = summary.select(*part, chunk, F.lag("_last").over(chunks).alias("_carry"))
-    within = Window.partitionBy(*part, chunk).orderBy(*_cols(order))
-    return (
-        df.join(summary, [*part, chunk])
-        .withColumn(
-            out,
-            F.when(F.row_number().over(within) == 1, F.col("_carry")).otherwise(F.lag(value).over(within)),
-        )
-        .drop("_carry")
-    )
+    """Split each partition, in ``order``, into segments of consecutive rows.
 
+    A new segment starts at the first row of a partition and wherever ``breaks(previous_value,
+    value)`` is true. Adds ``out_idx`` (1-based position of the row in its partition) and ``out_seg``
+    (position of the first row of its segment), so rows of one segment share ``(part, out_seg)``.
 
-def with_running_max(
-    df: DataFrame,
-    part: Sequence[str],
-    order: Sequence[str | Column],
-    mark: Column,
-    out: str,
-    chunk: str = CHUNK,
-) -> DataFrame:
-    """Add ``out``: the largest non-null ``mark`` from the partition start up to the current row.
-
-    Used with a ``mark`` that is set only on rows starting a segment and grows along the order, so the
-    result labels every row with the start of its segment.
+    One pass: a window per ``(part, chunk)`` finds the breaks inside chunks, a per-chunk summary (row
+    count, first and last value, last break) is stitched across chunks by a window that only orders
+    chunk numbers, and a join on ``(part, chunk)`` brings offsets and carried segment starts back.
     """
     part = list(part)
-    marked = df.withColumn("_mark", mark)
-    summary = marked.groupBy(*part, chunk).agg(F.max("_mark").alias("_cm"))
-    before = Window.partitionBy(*part).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*part, chunk, F.max("_cm").over(before).alias("_carry"))
-    upto = (
-        Window.partitionBy(*part, chunk)
-        .orderBy(*_cols(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy(*part, chunk).orderBy(*_cols(order))
+    local = (
+        df.withColumn("_rn", F.row_number().over(within))
+        .withColumn("_lv", F.lag(value).over(within))
+        .withColumn("_lb", F.when((F.col("_rn") > 1) & breaks(F.col("_lv"), F.col(value)), F.col("_rn")))
+    )
+    summary = local.groupBy(*part, chunk).agg(
+        F.count(F.lit(1)).alias("_cc"),
+        F.min_by(F.col(value), F.col("_rn")).alias("_fv"),
+        F.max_by(F.col(value), F.col("_rn")).alias("_lastv"),
+        F.max("_lb").alias("_mlb"),
     )
+    chunks = Window.partitionBy(*part).orderBy(chunk)
+    before = chunks.rowsBetween(Window.unboundedPreceding, -1)
+    summary = (
+        summary.withColumn("_off", F.coalesce(F.sum("_cc").over(before), F.lit(0)).cast("long"))
+        .withColumn("_pv", F.lag("_lastv").over(chunks))
+        .withColumn("_fb", F.col("_pv").isNull() | breaks(F.col("_pv"), F.col("_fv")))
+        .withColumn(
+            "_cb",
+            F.coalesce(F.col("_off") + F.col("_mlb"), F.when(F.col("_fb"), F.col("_off") + 1)),
+        )
+        .withColumn("_carry", F.max("_cb").over(before))
+        .select(*part, chunk, "_off", "_fb", "_carry")
+    )
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = local.join(summary, [*part, chunk]).withColumn(out_idx, F.col("_off") + F.col("_rn"))
+    is_break = ((F.col("_rn") == 1) & F.col("_fb")) | F.col("_lb").isNotNull()
     return (
-        marked.join(summary, [*part, chunk])
-        .withColumn(out, F.coalesce(F.max("_mark").over(upto), F.col("_carry")))
-        .drop("_carry", "_mark")
+        joined.withColumn("_b", F.when(is_break, F.col(out_idx)))
+        .withColumn(out_seg, F.coalesce(F.max("_b").over(upto), F.col("_carry")))
+        .drop("_rn", "_lv", "_lb", "_off", "_fb", "_carry", "_b")
     )
 
 
@@ -109,11 +111,8 @@ def key_runs(
     (position of the run's first row); a key that returns later starts a new run.
     """
     d = rows.withColumn(CHUNK, F.floor(F.col(order) / F.lit(chunk_rows)))
-    d = with_position(d, part, [order], "_idx")
-    d = with_previous(d, part, [order], key, "_prev_key")
-    start = F.when(F.col("_prev_key").isNull() | (F.col("_prev_key") != F.col(key)), F.col("_idx"))
-    d = with_running_max(d, part, [order], start, "_run")
-    return d.drop("_prev_key", CHUNK)
+    out = segments(d, part, [order], key, lambda prev, cur: prev != cur, out_seg="_run")
+    return out.drop(CHUNK)
 
 
 def time_sessions(
@@ -123,18 +122,19 @@ def time_sessions(
     tiebreak: Sequence[str],
     gap_seconds: int,
     bucket_seconds: int = 300,
-    out: str = "session_start",
+    out: str = "_session",
 ) -> DataFrame:
-    """Label each row with the start time of its session.
+    """Label each row with its session: ``out`` is the position of the session's first row.
 
     Rows of a partition in ``(ts, *tiebreak)`` order start a new session when the time since the
     previous row exceeds ``gap_seconds`` (exactly ``gap_seconds`` continues the session). Chunks are
     ``bucket_seconds`` buckets of ``ts``, so a visitor with a very long history is spread over many tasks.
     """
-    order = [ts, *tiebreak]
     d = rows.withColumn(CHUNK, F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)))
-    d = with_previous(d, part, order, ts, "_prev_ts")
-    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev_ts"))
-    start = F.when(F.col("_prev_ts").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts))
-    d = with_running_max(d, part, order, start, out)
-    return d.drop("_prev_ts", CHUNK)
+    gap = F.lit(gap_seconds * 1_000_000)
+
+    def breaks(prev: Column, cur: Column) -> Column:
+        return (F.unix_micros(cur) - F.unix_micros(prev)) > gap
+
+    out_df = segments(d, part, [ts, *tiebreak], ts, breaks, out_seg=out)
+    return out_df.drop(CHUNK, "_idx")

@@ -96,6 +96,25 @@ def sold_pair_counts_by_policy(
     return counts.where(F.col("cnt") > F.lit(count_above)).select("policy", *PAIR_COLUMNS)
 
 
+def customer_pair_rows(
+    sales: DataFrame,
+    items: DataFrame,
+    categories: Iterable[int] = DEFAULT_CATEGORIES,
+    stores: Iterable[int] = DEFAULT_STORES,
+    max_pairs: int = DEFAULT_MAX_PAIRS,
+) -> DataFrame:
+    """``(pid1, pid2, ss_customer_sk)`` for every pair ``pid1 < pid2`` of a kept ticket and every
+    non-null customer on that ticket's kept lines; tickets with more than L kept lines are dropped."""
+    lines = sold_lines(sales, items, categories, stores).where(F.col("ss_ticket_number").isNotNull())
+    rows = lines.select(
+        F.col("ss_ticket_number").alias("ticket"), F.col("ss_item_sk").alias("item"), "ss_customer_sk"
+    )
+    kept = cap_rows(rows, max_pairs, "drop", key=["ticket"])
+    pairs = distinct_pairs(kept, "item", ["ticket"], bounded=True)
+    buyers = kept.where(F.col("ss_customer_sk").isNotNull()).select("ticket", "ss_customer_sk").distinct()
+    return pairs.join(buyers, ["ticket"]).select("pid1", "pid2", "ss_customer_sk")
+
+
 def sold_together_by_customers(
     sales: DataFrame,
     items: DataFrame,
@@ -110,16 +129,8 @@ def sold_together_by_customers(
     Tickets with more than L kept lines are dropped. For ``a < b``, ``cnt`` is the number of distinct
     customers on the kept lines of tickets holding both. ``min_customers=None`` keeps every pair.
     """
-    lines = sold_lines(sales, items, categories, stores).where(F.col("ss_ticket_number").isNotNull())
-    rows = lines.select(
-        F.col("ss_ticket_number").alias("ticket"), F.col("ss_item_sk").alias("item"), "ss_customer_sk"
-    )
-    kept = cap_rows(rows, max_pairs, "drop", key=["ticket"])
-    pairs = distinct_pairs(kept, "item", ["ticket"], bounded=True)
-    buyers = kept.where(F.col("ss_customer_sk").isNotNull()).select("ticket", "ss_customer_sk").distinct()
     counted = (
-        pairs.join(buyers, ["ticket"])
-        .select("pid1", "pid2", "ss_customer_sk")
+        customer_pair_rows(sales, items, categories, stores, max_pairs)
         .distinct()
         .groupBy("pid1", "pid2")
         .agg(F.count(F.lit(1)).alias("cnt"))
