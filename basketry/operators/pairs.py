@@ -79,21 +79,19 @@ def item_multiplicities(rows: DataFrame, item: str, key: Sequence[str] = KEY) ->
     return rows.groupBy(*key, item).agg(F.count(F.lit(1)).alias("_m"))
 
 
-def text_pair_contributions(
-    rows: DataFrame,
+def multiplicity_contributions(
+    m: DataFrame,
     item: str,
-    key: Sequence[str] = KEY,
+    key: Sequence[str],
     groups: Sequence[str] = (),
     bounded: bool = False,
+    mult: str = "_m",
 ) -> DataFrame:
-    """``(*groups, pid1, pid2, _w)``: what each basket adds to each text-ordered pair's count.
-
-    Summing ``_w`` per pair gives :func:`text_pair_counts`; the rows are also the input of the
-    fixed-memory estimators, whose total weight is the number of pairs emitted.
-    """
+    """Text-ordered pair contributions ``(*groups, pid1, pid2, _w)`` of baskets given as item
+    multiplicities ``(*groups, *key, item, mult)``, one row per distinct item of a basket."""
     groups = list(groups)
     bkey = [*groups, *key]
-    m = item_multiplicities(rows, item, bkey).withColumn("_t", as_text(item))
+    m = m.select(*bkey, item, F.col(mult).alias("_m")).withColumn("_t", as_text(item))
     joined = blocked_self_join(m, bkey, "_t", [item, "_m"], bounded=bounded)
     cross = joined.select(
         *groups,
@@ -110,6 +108,23 @@ def text_pair_contributions(
     return cross.unionByName(selfs)
 
 
+def text_pair_contributions(
+    rows: DataFrame,
+    item: str,
+    key: Sequence[str] = KEY,
+    groups: Sequence[str] = (),
+    bounded: bool = False,
+) -> DataFrame:
+    """``(*groups, pid1, pid2, _w)``: what each basket adds to each text-ordered pair's count.
+
+    Summing ``_w`` per pair gives :func:`text_pair_counts`; the rows are also the input of the
+    fixed-memory estimators, whose total weight is the number of pairs emitted.
+    """
+    groups = list(groups)
+    m = item_multiplicities(rows, item, [*groups, *key])
+    return multiplicity_contributions(m, item, key, groups, bounded)
+
+
 def text_pair_counts(
     rows: DataFrame,
     item: str,

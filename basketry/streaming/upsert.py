@@ -1,0 +1,125 @@
+"""An upsert table in plain Parquet for streaming and batch-at-a-time sinks.
+
+Each merge is tagged (a micro-batch id, a date). Merging writes a complete new version of the table
+and then appends a one-row commit record naming the version and its tag; readers use the newest
+committed version. A tag that was committed before is skipped, so a micro-batch replayed after a
+restart, or a date merged twice, changes nothing, and a merge interrupted before its commit record
+leaves the previous version in force.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMITS = T.StructType([T.StructField("version", T.LongType()), T.StructField("tag", T.StringType())])
+
+
+class UpsertTable:
+    """Rows keyed by ``keys``; ``mode`` 'sum' adds incoming ``values`` to existing ones, 'replace'
+    overwrites them."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        mode: str = "sum",
+    ):
+        if mode not in ("sum", "replace"):
+            raise ValueError("mode must be 'sum' or 'replace'")
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.values = [f.name for f in schema.fields if f.name not in self.keys]
+        self.mode = mode
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            df = self.spark.read.schema(COMMITS).parquet(f"{self.path}/_commits")
+            df.limit(1).collect()
+            return df
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def version(self) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        got = commits.agg(F.max("version")).first()[0]
+        return None if got is None else int(got)
+
+    def has_tag(self, tag: str) -> bool:
+        commits = self._commits()
+        return commits is not None and not commits.where(F.col("tag") == F.lit(str(tag))).isEmpty()
+
+    def read(self) -> DataFrame:
+        v = self.version()
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v{v}")
+
+    def merge(self, delta: DataFrame, tag: str) -> bool:
+        """Upsert ``delta`` (same schema, keys unique) under ``tag``; False if the tag was merged."""
+        if self.has_tag(tag):
+            return False
+        current = self.read()
+        incoming = delta.select(*self.keys, *[F.col(v).alias(f"_in_{v}") for v in self.values])
+        joined = current.join(incoming, self.keys, "full")
+        if self.mode == "sum":
+            merged = [
+                (F.coalesce(F.col(v), F.lit(0)) + F.coalesce(F.col(f"_in_{v}"), F.lit(0))).cast(
+                    self.schema[v].dataType
+                ).alias(v)
+                for v in self.values
+            ]
+        else:
+            merged = [F.coalesce(F.col(f"_in_{v}"), F.col(v)).alias(v) for v in self.values]
+        version = (self.version() or 0) + 1
+        joined.select(*self.keys, *merged).write.mode("overwrite").parquet(f"{self.path}/v{version}")
+        self.spark.createDataFrame([(version, str(tag))], COMMITS).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/_commits"
+        )
+        return True
+
+
+class AppendLog:
+    """A table appended to in tagged parts (one folder per tag, overwritten on replay)."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, part: DataFrame, tag: str | int) -> None:
+        part.write.mode("overwrite").parquet(f"{self.path}/part={tag}")
+
+    def read_part(self, tag: str | int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/part={tag}")
+
+    def read(self) -> DataFrame:
+        try:
+            df = self.spark.read.schema(self.schema).parquet(self.path)
+            return df.select(*[f.name for f in self.schema.fields])
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
+                return self.spark.createDataFrame([], self.schema)
+            raise
+
+    def read_before(self, tag: int) -> DataFrame:
+        """Parts with an integer tag smaller than ``tag`` (earlier micro-batches)."""
+        schema = T.StructType([*self.schema.fields, T.StructField("part", T.LongType())])
+        try:
+            df = self.spark.read.schema(schema).parquet(self.path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], self.schema)
+            raise
+        return df.where(F.col("part") < F.lit(tag)).select(*[f.name for f in self.schema.fields])
