@@ -22,7 +22,9 @@ from ..sources import tables
 DEFAULT_TARGETS = (137,)
 DEFAULT_MAX_PAIRS = 500
 VISITOR = ["wcs_user_sk"]
-CLICK_ORDER = [F.col("wcs_click_ts"), F.col("wcs_click_sk"), as_text("wcs_item_sk")]
+def click_order() -> list:
+    """Arrival order within a visitor basket: click time, click id, then item as text."""
+    return [F.col("wcs_click_ts"), F.col("wcs_click_sk"), as_text("wcs_item_sk")]
 ACTIONS = ("view", "cart", "buy")
 
 
@@ -34,7 +36,7 @@ def product_clicks(clicks: DataFrame) -> DataFrame:
 def capped_views(clicks: DataFrame, max_pairs: int = DEFAULT_MAX_PAIRS) -> DataFrame:
     """Visitor baskets in click order, each cut to its last ``n mod (L+1)`` rows."""
     rows = product_clicks(clicks).select("wcs_user_sk", "wcs_item_sk", "wcs_click_ts", "wcs_click_sk")
-    return cap_rows(rows, max_pairs, "wrap", CLICK_ORDER, key=VISITOR)
+    return cap_rows(rows, max_pairs, "wrap", click_order(), key=VISITOR)
 
 
 def viewed_together(

@@ -25,7 +25,7 @@ from ..operators.keys import KEY, with_basket_key
 from ..operators.pairs import text_pair_counts
 from ..session import scratch_path
 from ..sources import tables
-from .sales import TICKET_ORDER
+from .sales import ticket_order
 
 COUNTS_SCHEMA = T.StructType(
     [T.StructField("pid1", T.LongType()), T.StructField("pid2", T.LongType()), T.StructField("cnt", T.LongType())]
@@ -43,7 +43,7 @@ def daily_pair_counts_batch(sales: DataFrame, max_pairs: int = 500) -> DataFrame
         "ss_ticket_number",
     )
     key = ["_d", *KEY]
-    kept = cap_rows(rows, max_pairs, "wrap", TICKET_ORDER, key=key)
+    kept = cap_rows(rows, max_pairs, "wrap", ticket_order(), key=key)
     return text_pair_counts(kept, "ss_item_sk", key=key, bounded=True)
 
 

@@ -53,7 +53,9 @@ def ticket_rows(lines: DataFrame) -> DataFrame:
     return with_basket_key(lines.select("ss_ticket_number", "ss_line", "ss_item_sk"), "ss_ticket_number")
 
 
-TICKET_ORDER = [F.col("ss_line"), as_text("ss_item_sk")]
+def ticket_order() -> list:
+    """Arrival order within a ticket: line number, then item as text."""
+    return [F.col("ss_line"), as_text("ss_item_sk")]
 
 
 def sold_together(
@@ -72,7 +74,7 @@ def sold_together(
     pair is emitted; pairs emitted more than ``count_above`` times are returned with their count.
     """
     lines = sold_lines(sales, items, categories, stores, category_names)
-    kept = cap_rows(ticket_rows(lines), max_pairs, "wrap", TICKET_ORDER)
+    kept = cap_rows(ticket_rows(lines), max_pairs, "wrap", ticket_order())
     counts = text_pair_counts(kept, "ss_item_sk", bounded=True)
     return counts.where(F.col("cnt") > F.lit(count_above)).select(*PAIR_COLUMNS)
 
@@ -90,7 +92,7 @@ def sold_pair_counts_by_policy(
     rows = ticket_rows(sold_lines(sales, items, categories, stores))
     kept = None
     for policy in policies:
-        part = cap_rows(rows, max_pairs, policy, TICKET_ORDER).withColumn("policy", F.lit(policy))
+        part = cap_rows(rows, max_pairs, policy, ticket_order()).withColumn("policy", F.lit(policy))
         kept = part if kept is None else kept.unionByName(part)
     counts = text_pair_counts(kept, "ss_item_sk", groups=["policy"], bounded=True)
     return counts.where(F.col("cnt") > F.lit(count_above)).select("policy", *PAIR_COLUMNS)
@@ -202,6 +204,13 @@ def write_basket_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return basket_lines(*_sales_and_items(spark, root)).select("line")
 
 
+def benchmark_round_job(spark: SparkSession, root: str) -> DataFrame:
+    """One timed round of the original queries, writing into a fresh folder of the checkpoint area."""
+    from ..session import scratch_path
+
+    return run_original_queries(spark, root, scratch_path(spark, "benchmark-round"))
+
+
 def run_original_queries(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """One timed round of the two original queries with default parameters.
 

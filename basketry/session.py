@@ -2,7 +2,8 @@
 
 Jobs that cut lineage or stage files use the shared folder named by the session's
 ``spark.checkpoint.dir`` so every executor can read what another wrote, and lost executors never lose
-the only copy. The library never invents a machine-local folder: callers (or tests) set the setting.
+the only copy. When the setting is absent, a ``_checkpoints`` folder under the session's warehouse
+(``spark.sql.warehouse.dir``, the other shared location every session names) is used instead.
 """
 
 from __future__ import annotations
@@ -13,15 +14,16 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, registering ``spark.checkpoint.dir`` with the context if
-    only the setting is present. Raises when neither is set."""
+    """The session's checkpoint folder, registering ``spark.checkpoint.dir`` (or the warehouse
+    fallback) with the context on first use."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -60,7 +60,9 @@ def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     if rows.empty:
         return
-    first = rows.iloc[[int(rows["wcs_received_ts"].to_numpy().argmin())]]
+    # Earliest receive time first; ties go to the smallest rest of the row, nulls first.
+    order = ["wcs_received_ts", "wcs_click_ts", "wcs_user_sk", "wcs_item_sk", "wcs_web_page_sk", "wcs_action", "wcs_referrer"]
+    first = rows.sort_values(order, na_position="first", kind="stable").iloc[[0]]
     received_ms = int(pd.Timestamp(first["wcs_received_ts"].iloc[0]).value // 1_000_000)
     state.update((True,))
     state.setTimeoutTimestamp(received_ms + REDELIVERY_WINDOW_MS)
