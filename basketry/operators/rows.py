@@ -1,0 +1,77 @@
+"""Row-level building blocks: selecting basket rows, filters, typing, clustering and limits.
+
+Each is a thin composition of built-in DataFrame operations, kept as a named step so jobs read as the
+pipeline they implement.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def basket_rows(df: DataFrame, basket: str, item: str, seq: str | None = None) -> DataFrame:
+    """``(basket, item[, seq])`` renamed from the source columns."""
+    cols = [F.col(basket).alias("basket"), F.col(item).alias("item")]
+    if seq:
+        cols.append(F.col(seq).alias("seq"))
+    return df.select(*cols)
+
+
+def filter_in(df: DataFrame, allowed: Mapping[str, Iterable]) -> DataFrame:
+    """Rows whose columns all take one of their allowed values; NULL never matches."""
+    cond: Column | None = None
+    for column, values in allowed.items():
+        term = F.col(column).isin(list(values))
+        cond = term if cond is None else cond & term
+    return df if cond is None else df.where(cond)
+
+
+def filter_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cond: Column | None = None
+    for c in columns:
+        term = F.col(c).isNotNull()
+        cond = term if cond is None else cond & term
+    return df if cond is None else df.where(cond)
+
+
+def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows of one basket (or one item); pushed down to the scan when ``df`` is a table read."""
+    return df.where(F.col(column) == F.lit(value))
+
+
+def typed_pairs(pairs: DataFrame, first: str = "pid1", second: str = "pid2") -> DataFrame:
+    """Text pairs as BIGINT; text that is not a number becomes NULL instead of failing the job."""
+    return pairs.select(
+        F.expr(f"try_cast({first} AS BIGINT)").alias(first), F.expr(f"try_cast({second} AS BIGINT)").alias(second)
+    )
+
+
+def cluster_by(df: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Hash-partition on ``columns`` and sort each partition by them (no global order)."""
+    parts = [partitions] if partitions else []
+    return df.repartition(*parts, *columns).sortWithinPartitions(*columns)
+
+
+def limit_pairs(counts: DataFrame, limit: int, order: Sequence[str] = ("pid1", "cnt", "pid2")) -> DataFrame:
+    """The first ``limit`` rows in ascending ``order``; Spark runs it as a per-task top-k merged once."""
+    return counts.orderBy(*order).limit(limit)
+
+
+def top_k_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str | None = None
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``. The row-number filter is planned as a partial
+    window group limit, so each task forwards at most ``k`` rows per group before the shuffle."""
+    w = Window.partitionBy(*group).orderBy(*order)
+    name = rank or "_rank"
+    out = df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= F.lit(k))
+    return out if rank else out.drop(name)
+
+
+def number_duplicates(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], out: str = "occurrence") -> DataFrame:
+    """Number the repeats of each ``key`` 1, 2, ... in ``order``."""
+    w = Window.partitionBy(*key).orderBy(*order)
+    return rows.withColumn(out, F.row_number().over(w).cast("long"))

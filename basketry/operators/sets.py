@@ -1,0 +1,29 @@
+"""Set-like operations on rows: removal by key and by whole row.
+
+``subtract_rows`` has the semantics of removing by key in a pair collection: every copy of a row
+that occurs on the right goes, every other row keeps all its copies. That differs from
+``DataFrame.subtract`` (which also de-duplicates) and ``exceptAll`` (which removes one copy per match).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def subtract_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of ``left`` equal to no row of ``right`` (NULLs compare equal); copies kept."""
+    cols = left.columns
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols]).distinct()
+    cond = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, "left_anti")
+
+
+def remove_baskets(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``rows`` whose basket key occurs nowhere in ``keys``."""
+    return rows.join(keys.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
