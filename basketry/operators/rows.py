@@ -75,3 +75,23 @@ def number_duplicates(rows: DataFrame, key: Sequence[str], order: Sequence[str |
     """Number the repeats of each ``key`` 1, 2, ... in ``order``."""
     w = Window.partitionBy(*key).orderBy(*order)
     return rows.withColumn(out, F.row_number().over(w).cast("long"))
+
+
+def join_items(sales: DataFrame, items: DataFrame, on: str = "item") -> DataFrame:
+    """Inner equi-join of facts to a dimension; a repeated dimension key multiplies fact rows. Spark
+    broadcasts the dimension when its size check allows and shuffles both sides otherwise."""
+    return sales.join(items, [on], "inner")
+
+
+def collect_runs(rows: DataFrame, part: Sequence[str], order: str, key: str, item: str) -> DataFrame:
+    """One row per run of equal consecutive ``key`` in each partition: ``(*part, key, first, items)``
+    with the run's items in order. A key that comes back later starts a new run."""
+    from .sequence import key_runs
+
+    runs = key_runs(rows, part, order, key)
+    entries = F.struct(F.col(order).alias("_o"), F.col(item).alias("_v"))
+    return runs.groupBy(*part, "_run").agg(
+        F.first(key).alias(key),
+        F.min(order).alias("first"),
+        F.sort_array(F.collect_list(entries)).alias("_e"),
+    ).select(*part, key, "first", F.col("_e._v").alias("items"))

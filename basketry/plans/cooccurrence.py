@@ -203,7 +203,7 @@ def sampled_pair_support(sales: DataFrame, fraction: float = 0.1, seed: int = 7)
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     baskets = ticket_sets(sales)
-    draw = (F.xxhash64(F.col("ticket"), F.lit(seed)) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    draw = F.xxhash64(F.col("ticket"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     kept = baskets.where(draw < F.lit(fraction))
     support = pair_support(kept, "item", ["ticket"], 1)
     return support.select("pid1", "pid2", (F.col("support") / F.lit(fraction)).alias("est_support"))
