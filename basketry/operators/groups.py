@@ -3,19 +3,18 @@
 ``fn`` receives one group as a pandas DataFrame and returns zero or more rows of ``schema``. Spark
 ships each group to a Python worker with Arrow, so a single group must fit one worker. When the
 reduction can be done in two steps (``combine`` merges partial results of ``fn`` for the same key),
-groups are first split into ``splits`` sub-groups by a hash of ``split_by``, so a key holding a large
-share of all rows is reduced by many tasks and only the small partial results meet.
+each task first reduces the rows it holds per key (a map-side combine), so a key holding a large share
+of all rows is reduced by many tasks and only the small partial results meet.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Python code of this module runs inside Spark tasks; ship it by value so workers need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,19 +26,24 @@ def reduce_groups(
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
     combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
-    split_by: str | None = None,
-    splits: int = 64,
 ) -> DataFrame:
+    """Apply ``fn`` once per key group and return its rows.
+
+    With ``combine``, ``fn`` first runs inside each task on the part of every group that task holds
+    (a map-side combine over Arrow batches, no shuffle), and ``combine`` then merges the partial rows
+    of each key after one shuffle of the small partial results.
+    """
     keys = list(keys)
     if combine is None:
         return df.groupBy(*keys).applyInPandas(fn, schema)
-    if split_by is None:
-        raise ValueError("a combinable reduction needs split_by, a column that spreads a key's rows")
-    salted = df.withColumn("_split", F.pmod(F.xxhash64(F.col(split_by)), F.lit(splits)))
-    columns = list(df.columns)
 
-    def partial(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf[columns])
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            parts = [fn(group) for _, group in pdf.groupby(keys, sort=False, dropna=False)]
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
 
-    partials = salted.groupBy(*keys, "_split").applyInPandas(partial, schema)
+    partials = df.mapInPandas(partial, schema)
     return partials.groupBy(*keys).applyInPandas(combine, schema)

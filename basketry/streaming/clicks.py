@@ -15,24 +15,18 @@ sessions and windows wait ``lateness`` for late clicks before they are final.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.columns import norm_label
 from ..operators.pairs import pair_support
+from ..plans.sessions import dedup_clicks
 from ..sources.tables import WEB_CLICKSTREAMS
-from .upsert import UpsertTable
-
-# Python code of this module runs inside Spark tasks; ship it by value so workers need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from .upsert import AppendLog, UpsertTable
 
 REDELIVERY_WINDOW_MS = 48 * 3600 * 1000
 SESSION_GAP = "30 minutes 1 microsecond"  # a gap of exactly thirty minutes continues a session
@@ -48,50 +42,34 @@ def click_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
     )
 
 
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if rows.empty:
-        return
-    # Earliest receive time first; ties go to the smallest rest of the row, nulls first.
-    order = ["wcs_received_ts", "wcs_click_ts", "wcs_user_sk", "wcs_item_sk", "wcs_web_page_sk", "wcs_action", "wcs_referrer"]
-    first = rows.sort_values(order, na_position="first", kind="stable").iloc[[0]]
-    received_ms = int(pd.Timestamp(first["wcs_received_ts"].iloc[0]).value // 1_000_000)
-    state.update((True,))
-    state.setTimeoutTimestamp(received_ms + REDELIVERY_WINDOW_MS)
-    yield first
-
-
-def dedup_stream(clicks: DataFrame) -> DataFrame:
-    """Each click id once: the earliest received copy among those of its first micro-batch; later
-    copies within 48 hours of receive time are dropped. State per click id expires after that."""
-    return (
-        clicks.withWatermark("wcs_received_ts", "48 hours")
-        .groupBy("wcs_click_sk")
-        .applyInPandasWithState(
-            _first_copy,
-            outputStructType=WEB_CLICKSTREAMS,
-            stateStructType="emitted boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+def start_click_dedup(clicks: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append each click id once to the Parquet table at ``sink`` (one folder per micro-batch).
 
+    Every micro-batch is reduced to the earliest received copy of each click id (a partial ``min``,
+    ties broken by the rest of the row), then click ids already written by an earlier micro-batch are
+    removed. Copies arrive within 48 hours of the first, so only ids written with a receive time in
+    that window are read back (partition and filter push-down keep that read small). A replayed
+    micro-batch overwrites its own folder, so restarts neither lose nor repeat rows."""
+    spark = clicks.sparkSession
+    out = AppendLog(spark, sink, WEB_CLICKSTREAMS)
 
-def start_click_dedup(clicks: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append de-duplicated clicks to the Parquet table at ``sink``."""
-    writer = dedup_stream(clicks).writeStream.format("parquet").option("path", sink)
-    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+    def merge(batch: DataFrame, epoch: int) -> None:
+        firsts = dedup_clicks(batch).persist()
+        low = firsts.agg(F.min("wcs_received_ts")).first()[0]
+        if low is not None:
+            horizon = low - dt.timedelta(milliseconds=REDELIVERY_WINDOW_MS)
+            seen = out.read_before(epoch).where(F.col("wcs_received_ts") >= F.lit(horizon)).select("wcs_click_sk")
+            out.write(firsts.join(seen, ["wcs_click_sk"], "left_anti").select(*WEB_CLICKSTREAMS.fieldNames()), epoch)
+        firsts.unpersist()
+
+    writer = clicks.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def read_dedup_clicks(spark: SparkSession, sink: str) -> DataFrame:
+    return AppendLog(spark, sink, WEB_CLICKSTREAMS).read()
+
+
 def session_stream(clicks: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Finished sessions ``(visitor, session_start, session_end, clicks, items)`` of known visitors.
 
