@@ -13,7 +13,7 @@ Three shapes of "pairs in a basket" occur:
 All of them are a self-join of a basket with itself, written as :func:`blocked_self_join`: rows of a
 basket larger than ``block`` rows are hashed into ``ceil(n / block)`` blocks and the join key includes
 the block pair, so one huge basket is spread over many tasks instead of one. Baskets known to be small
-(already capped) skip the blocking.
+(already capped) skip the blocking, and so does a run in which no basket is large.
 """
 
 from __future__ import annotations
@@ -27,6 +27,14 @@ from ..functions.columns import as_text
 from .keys import KEY
 
 DEFAULT_BLOCK = 2048
+# Heavy-basket keys (with one block count each) are broadcast up to this many: about 16 bytes each.
+MAX_BROADCAST_BASKETS = 1_000_000
+
+
+def _pairs_within(rows: DataFrame, key: list[str], sort_col: str, carried: list[str]) -> DataFrame:
+    left = rows.select(*key, *[F.col(c).alias(f"l_{c}") for c in carried])
+    right = rows.select(*key, *[F.col(c).alias(f"r_{c}") for c in carried])
+    return left.join(right, key).where(F.col(f"l_{sort_col}") < F.col(f"r_{sort_col}"))
 
 
 def blocked_self_join(
@@ -36,27 +44,35 @@ def blocked_self_join(
     cols: Iterable[str] = (),
     bounded: bool = False,
     block: int = DEFAULT_BLOCK,
+    max_broadcast_baskets: int = MAX_BROADCAST_BASKETS,
 ) -> DataFrame:
     """Join every row of a group with every later row of the same group.
 
     Returns ``key`` columns plus ``l_<c>`` and ``r_<c>`` for ``sort_col`` and ``cols``, one row for
     each unordered pair of rows with ``l_<sort_col> < r_<sort_col>`` (so ``sort_col`` must be unique
     within a group). ``bounded=True`` promises every group has at most a few thousand rows.
+
+    Otherwise the groups above ``block`` rows are counted first (one scalar to the driver). With none,
+    the plain self-join runs. Else their keys, with a block count each, are joined to the rows:
+    broadcast when there are at most ``max_broadcast_baskets`` of them, so the rows are not shuffled
+    for it, and by a shuffle join beyond that.
     """
     key = list(key)
     carried = [sort_col, *[c for c in cols if c != sort_col]]
     if bounded:
-        left = rows.select(*key, *[F.col(c).alias(f"l_{c}") for c in carried])
-        right = rows.select(*key, *[F.col(c).alias(f"r_{c}") for c in carried])
-        return left.join(right, key).where(F.col(f"l_{sort_col}") < F.col(f"r_{sort_col}"))
+        return _pairs_within(rows, key, sort_col, carried)
     heavy = (
         rows.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > F.lit(block))
         .select(*key, F.ceil(F.col("_n") / F.lit(block)).cast("int").alias("_s"))
     )
+    n_heavy = heavy.count()
+    if n_heavy == 0:
+        return _pairs_within(rows, key, sort_col, carried)
+    side = F.broadcast(heavy) if n_heavy <= max_broadcast_baskets else heavy
     tagged = (
-        rows.join(heavy, key, "left")
+        rows.join(side, key, "left")
         .withColumn("_s", F.coalesce(F.col("_s"), F.lit(1)))
         .withColumn("_blk", F.pmod(F.xxhash64(F.col(sort_col)), F.col("_s").cast("long")).cast("int"))
     )

@@ -184,3 +184,10 @@ def test_strict_records_can_ignore_extra_fields(spark):
     # Made-up reducer line with a third field.
     lines = spark.createDataFrame([(1, "f", 1, "4\tp\tq")], "line_id long, file_name string, line_no long, line string")
     assert strict_records(lines, extra="ignore").first().value == "p"
+
+
+def test_blocked_self_join_without_broadcast(spark):
+    # Two heavy groups joined by shuffle instead of broadcast give the same pairs.
+    rows = spark.range(0, 200).select((F.col("id") % 2).alias("k"), F.col("id").alias("v"))
+    joined = blocked_self_join(rows, ["k"], "v", block=16, max_broadcast_baskets=0)
+    assert joined.count() == 2 * (100 * 99 // 2)
