@@ -100,3 +100,32 @@ def test_graph_algorithms_on_made_up_edges(spark):
     exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * p.T, np.full(len(nodes), 0.15 / len(nodes)))
     for v in nodes:
         assert ranks[v] == pytest.approx(exact[ix[v]], rel=1e-6)
+
+
+def test_sampled_support_accuracy(spark, folder):
+    s = tables.store_sales(spark, folder)
+    exact = {(r.pid1, r.pid2): r.support for r in cooccurrence.ticket_pair_support(s, 1).collect()}
+    fraction = 0.5
+    est = {(r.pid1, r.pid2): r.est_support for r in cooccurrence.sampled_pair_support(s, fraction, seed=11).collect()}
+    assert set(est) <= set(exact)
+    for k, v in exact.items():
+        if v >= 30 and k in est:
+            assert abs(est[k] - v) <= 4 * math.sqrt(v * (1 - fraction) / fraction)
+
+
+def test_als_beats_random_choice_on_held_out_clicks(spark, folder):
+    from basketry.plans import models
+    from pyspark.sql import Window
+
+    clicks = tables.web_clickstreams(spark, folder)
+    seen = clicks.where("wcs_user_sk IS NOT NULL AND wcs_item_sk IS NOT NULL").select("wcs_user_sk", "wcs_item_sk").distinct()
+    w = Window.partitionBy("wcs_user_sk").orderBy(F.xxhash64("wcs_item_sk"))
+    ranked = seen.withColumn("_r", F.row_number().over(w)).withColumn("_n", F.count("*").over(Window.partitionBy("wcs_user_sk")))
+    held = ranked.where((F.col("_r") == 1) & (F.col("_n") >= 5)).select("wcs_user_sk", "wcs_item_sk")
+    train = clicks.join(held, ["wcs_user_sk", "wcs_item_sk"], "left_anti")
+    recs = models.als_recommendations(train, k=10)
+    hits = recs.join(held.withColumnRenamed("wcs_user_sk", "visitor").withColumnRenamed("wcs_item_sk", "item"), ["visitor", "item"]).count()
+    products = seen.select("wcs_item_sk").distinct().count()
+    expected_by_chance = held.count() * 10 / products
+    assert held.count() > 0
+    assert hits >= 2 * expected_by_chance

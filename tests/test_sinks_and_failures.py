@@ -1,5 +1,6 @@
 """Writers replace their destination; the strict reducer fails on malformed records; loaders split."""
 
+import itertools
 import os
 import tempfile
 
@@ -81,3 +82,20 @@ def test_sales_validation_split(spark, data_dir):
     bad = spark.read.parquet(os.path.join(base, "bad"))
     assert clean.count() + bad.count() == sales_df.count()
     assert clean.count() == clean.distinct().count()
+
+
+def test_basket_lines_keep_each_ticket_together(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="lines-"), "lines")
+    lines = sales.basket_lines(tables.store_sales(spark, folder), tables.product_dim(spark, folder))
+    sales.write_basket_lines(lines, out, partitions=4)
+    seen_in = {}
+    total = 0
+    for name in sorted(f for f in os.listdir(out) if f.startswith("part-")):
+        keys = [line.split("\t", 1)[0] for line in open(os.path.join(out, name)).read().splitlines()]
+        total += len(keys)
+        # each ticket appears in one file only, as one consecutive block
+        for key, block in itertools.groupby(keys):
+            assert key not in seen_in, key
+            seen_in[key] = name
+    assert total == lines.count()
