@@ -153,3 +153,53 @@ def oversized_baskets_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_size_histogram_job(spark: SparkSession, root: str) -> DataFrame:
     return basket_size_histogram(tables.store_sales(spark, root), tables.web_clickstreams(spark, root))
+
+
+DEFAULT_BUDGETS = (6, 28, 120, 500)
+
+
+def cap_budget_impact(sales: DataFrame, budgets=DEFAULT_BUDGETS) -> DataFrame:
+    """For each pair budget and oversized-basket policy over ticket baskets (lines with a product,
+    unnumbered lines as one basket): how many baskets exceed the limit L, how many lines are kept and
+    how many pairs the kept lines emit. Computed from the histogram of basket sizes, so it costs one
+    aggregation whatever the budgets."""
+    sizes = (
+        sales.where(F.col("ss_item_sk").isNotNull())
+        .groupBy(F.col(TICKET).alias("basket"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("n")
+        .agg(F.count(F.lit(1)).alias("baskets"))
+    )
+    parts = []
+    for budget in budgets:
+        limit = max_basket_size(budget)
+        n = F.col("n")
+        kept = {
+            "wrap": F.when(n > limit, n % F.lit(limit + 1)).otherwise(n),
+            "drop": F.when(n <= limit, n).otherwise(F.lit(0)),
+            "generic": F.when(n <= limit + 1, n).otherwise(F.lit(0)),
+            "head": F.least(n, F.lit(limit)),
+        }
+        for policy, k in kept.items():
+            parts.append(
+                sizes.select(
+                    F.lit(budget).cast("long").alias("max_pairs"),
+                    F.lit(limit).cast("long").alias("max_items"),
+                    F.lit(policy).alias("policy"),
+                    F.when(n > limit, F.col("baskets")).otherwise(F.lit(0)).alias("_over"),
+                    (F.col("baskets") * k).alias("_kept"),
+                    (F.col("baskets") * pairs_of(k)).alias("_pairs"),
+                )
+            )
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("max_pairs", "max_items", "policy").agg(
+        F.sum("_over").cast("long").alias("oversized_baskets"),
+        F.sum("_kept").cast("long").alias("kept_rows"),
+        F.sum("_pairs").cast("long").alias("emitted_pairs"),
+    )
+
+
+def cap_budget_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    return cap_budget_impact(tables.store_sales(spark, root))

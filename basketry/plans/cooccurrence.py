@@ -285,3 +285,39 @@ def approx_distinct_viewers_per_item_job(spark: SparkSession, root: str) -> Data
 
 def approx_basket_size_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_basket_size_quantiles(tables.store_sales(spark, root))
+
+
+def pair_lift_by_store(sales: DataFrame, min_support: int = 3) -> DataFrame:
+    """Lift of each product pair within each store beside its lift over the whole chain.
+
+    Baskets are the distinct products of one (store, ticket). In a store with N baskets,
+    lift = support(a,b) * N / (support(a) * support(b)); ``chain_lift`` is the same over all baskets of
+    all stores. Pairs on at least ``min_support`` of a store's baskets are reported; a store lift well
+    above the chain lift marks a local affinity."""
+    rows = sales.where(
+        F.col("ss_store_sk").isNotNull() & F.col("ss_ticket_number").isNotNull() & F.col("ss_item_sk").isNotNull()
+    ).select(F.col("ss_store_sk").alias("store"), F.col("ss_ticket_number").alias("ticket"), F.col("ss_item_sk").alias("item"))
+    baskets = rows.distinct()
+    store_n = baskets.select("store", "ticket").distinct().groupBy("store").agg(F.count(F.lit(1)).alias("_n"))
+    store_item = baskets.groupBy("store", "item").agg(F.count(F.lit(1)).alias("_s"))
+    chain_n = baskets.select("store", "ticket").distinct().count()
+    chain_item = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("_cs"))
+    local = pair_support(baskets, "item", ["store", "ticket"], min_support, groups=["store"])
+    chain = pair_support(baskets, "item", ["store", "ticket"], 1).select("pid1", "pid2", F.col("support").alias("_cab"))
+    a = store_item.select("store", F.col("item").alias("pid1"), F.col("_s").alias("_sa"))
+    b = store_item.select("store", F.col("item").alias("pid2"), F.col("_s").alias("_sb"))
+    ca = chain_item.select(F.col("item").alias("pid1"), F.col("_cs").alias("_ca"))
+    cb = chain_item.select(F.col("item").alias("pid2"), F.col("_cs").alias("_cb"))
+    joined = (
+        local.join(store_n, ["store"]).join(a, ["store", "pid1"]).join(b, ["store", "pid2"])
+        .join(chain, ["pid1", "pid2"]).join(ca, ["pid1"]).join(cb, ["pid2"])
+    )
+    return joined.select(
+        "store", "pid1", "pid2", "support",
+        (F.col("support") * F.col("_n") / (F.col("_sa") * F.col("_sb"))).alias("lift"),
+        (F.col("_cab") * F.lit(float(chain_n)) / (F.col("_ca") * F.col("_cb"))).alias("chain_lift"),
+    )
+
+
+def pair_lift_by_store_job(spark: SparkSession, root: str) -> DataFrame:
+    return pair_lift_by_store(tables.store_sales(spark, root))
