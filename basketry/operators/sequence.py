@@ -124,7 +124,8 @@ def time_sessions(
     bucket_seconds: int = 300,
     out: str = "_session",
 ) -> DataFrame:
-    """Label each row with its session: ``out`` is the position of the session's first row.
+    """Label each row with its session: ``out`` is the position of the session's first row, and
+    ``_idx`` the row's own position in its partition.
 
     Rows of a partition in ``(ts, *tiebreak)`` order start a new session when the time since the
     previous row exceeds ``gap_seconds`` (exactly ``gap_seconds`` continues the session). Chunks are
@@ -137,4 +138,4 @@ def time_sessions(
         return (F.unix_micros(cur) - F.unix_micros(prev)) > gap
 
     out_df = segments(d, part, [ts, *tiebreak], ts, breaks, out_seg=out)
-    return out_df.drop(CHUNK, "_idx")
+    return out_df.drop(CHUNK)

@@ -129,3 +129,33 @@ def test_als_beats_random_choice_on_held_out_clicks(spark, folder):
     expected_by_chance = held.count() * 10 / products
     assert held.count() > 0
     assert hits >= 2 * expected_by_chance
+
+
+def test_embeddings_separate_products_never_viewed_together(spark):
+    import datetime as dt
+    import random
+
+    from basketry.plans import models
+    from basketry.sources.tables import WEB_CLICKSTREAMS
+
+    # Made-up clicks: sessions browse either products 1-5 or products 6-10, never both.
+    rnd = random.Random(3)
+    t0 = dt.datetime(2026, 1, 1)
+    rows, click = [], 0
+    for visitor in range(120):
+        group = [1, 2, 3, 4, 5] if visitor % 2 else [6, 7, 8, 9, 10]
+        for session in range(4):
+            start = t0 + dt.timedelta(days=session, minutes=visitor)
+            for step in range(12):
+                click += 1
+                ts = start + dt.timedelta(seconds=20 * step)
+                rows.append((click, visitor, rnd.choice(group), 1, "view", ts, ts, None))
+    clicks = spark.createDataFrame(rows, WEB_CLICKSTREAMS)
+    vectors = {r.item: np.array(r.vector) for r in models.item_embeddings(clicks, size=8, iterations=5).collect()}
+
+    def cosine(a, b):
+        return float(vectors[a] @ vectors[b] / (np.linalg.norm(vectors[a]) * np.linalg.norm(vectors[b])))
+
+    within = [cosine(a, b) for g in ([1, 2, 3, 4, 5], [6, 7, 8, 9, 10]) for a, b in itertools.combinations(g, 2)]
+    across = [cosine(a, b) for a in range(1, 6) for b in range(6, 11)]
+    assert np.mean(within) > np.mean(across)
