@@ -73,14 +73,15 @@ def read_dedup_clicks(spark: SparkSession, sink: str) -> DataFrame:
 def session_stream(clicks: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Finished sessions ``(visitor, session_start, session_end, clicks, items)`` of known visitors.
 
-    Copies of a click (same id and click time) count once. A session is emitted once the watermark
-    (latest click time minus ``lateness``) passes its end, so clicks up to ``lateness`` late still
-    join their session."""
+    Copies of a click id count once (the first one seen; feed the output of
+    :func:`start_click_dedup` to make that the earliest received). A session is emitted once the
+    watermark (latest click time minus ``lateness``) passes its end, so clicks up to ``lateness`` late
+    still join their session."""
     # Filter after the stateful de-duplication: a filter pushed into the scan would also hide rows
     # that only move event time forward.
     known = (
         clicks.withWatermark("wcs_click_ts", lateness)
-        .dropDuplicates(["wcs_click_sk", "wcs_click_ts"])
+        .dropDuplicatesWithinWatermark(["wcs_click_sk"])
         .where(F.col("wcs_user_sk").isNotNull())
     )
     return known.groupBy(
