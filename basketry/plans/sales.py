@@ -15,9 +15,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_text, max_basket_size, norm_label
+from ..functions.columns import as_text, norm_label
 from ..operators.caps import POLICIES, cap_rows
-from ..operators.keys import KEY, with_basket_key
+from ..operators.keys import with_basket_key
 from ..operators.pairs import distinct_pairs, text_pair_counts
 from ..sources import tables
 from ..sources.sinks import write_result_table
@@ -235,14 +235,3 @@ def run_original_queries(spark: SparkSession, root: str, out_dir: str) -> DataFr
         measured.append((name, rows, elapsed))
     return spark.createDataFrame(measured, "query string, result_rows bigint, elapsed_ms bigint")
 
-
-__all__ = [
-    "KEY",
-    "basket_lines",
-    "max_basket_size",
-    "sold_lines",
-    "sold_pair_counts_by_policy",
-    "sold_together",
-    "sold_together_by_customers",
-    "write_basket_lines",
-]

@@ -3,7 +3,6 @@
 import itertools
 import math
 import os
-from collections import Counter
 
 import numpy as np
 import pytest
