@@ -158,3 +158,16 @@ def test_embeddings_separate_products_never_viewed_together(spark):
     within = [cosine(a, b) for g in ([1, 2, 3, 4, 5], [6, 7, 8, 9, 10]) for a, b in itertools.combinations(g, 2)]
     across = [cosine(a, b) for a in range(1, 6) for b in range(6, 11)]
     assert np.mean(within) > np.mean(across)
+
+
+def test_distinct_viewer_estimates(spark, folder):
+    c = tables.web_clickstreams(spark, folder)
+    exact = {
+        r.item: r.v
+        for r in c.where("wcs_item_sk IS NOT NULL").groupBy(F.col("wcs_item_sk").alias("item"))
+        .agg(F.countDistinct("wcs_user_sk").alias("v")).collect()
+    }
+    est = {r.item: r.est_viewers for r in cooccurrence.approx_distinct_viewers_per_item(c).collect()}
+    assert set(est) == set(exact)
+    assert sum(abs(est[k] - v) <= 0.05 * v for k, v in exact.items()) >= 0.95 * len(exact)
+    assert all(abs(est[k] - v) <= 0.15 * v + 2 for k, v in exact.items())

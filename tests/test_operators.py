@@ -191,3 +191,23 @@ def test_blocked_self_join_without_broadcast(spark):
     rows = spark.range(0, 200).select((F.col("id") % 2).alias("k"), F.col("id").alias("v"))
     joined = blocked_self_join(rows, ["k"], "v", block=16, max_broadcast_baskets=0)
     assert joined.count() == 2 * (100 * 99 // 2)
+
+
+@pytest.mark.parametrize("combine", [False, True])
+def test_reduce_groups_matches_pandas(spark, combine):
+    import pandas as pd
+
+    from basketry.operators.groups import reduce_groups
+    from basketry.plans.reducer import KEY_SUMMARY_SCHEMA, merge_summaries, summarize_values
+
+    rnd = random.Random(5)
+    rows = [(i, str(rnd.randrange(7)), rnd.choice(["9", "10", "a", "é", "100"])) for i in range(500)]
+    df = spark.createDataFrame(rows, "line_id long, key string, value string").repartition(4)
+    out = reduce_groups(df, ["key"], summarize_values, KEY_SUMMARY_SCHEMA, combine=merge_summaries if combine else None)
+    got = {r.key: (r.lines, r.smallest, r.largest) for r in out.collect()}
+    pdf = pd.DataFrame(rows, columns=["line_id", "key", "value"])
+    expected = {
+        k: (len(g), min(g.value, key=lambda s: s.encode()), max(g.value, key=lambda s: s.encode()))
+        for k, g in pdf.groupby("key")
+    }
+    assert got == expected
