@@ -31,10 +31,17 @@ DEFAULT_BLOCK = 2048
 MAX_BROADCAST_BASKETS = 1_000_000
 
 
-def _pairs_within(rows: DataFrame, key: list[str], sort_col: str, carried: list[str]) -> DataFrame:
+def _ordered(sort_col: str, inclusive: bool):
+    left, right = F.col(f"l_{sort_col}"), F.col(f"r_{sort_col}")
+    return left <= right if inclusive else left < right
+
+
+def _pairs_within(
+    rows: DataFrame, key: list[str], sort_col: str, carried: list[str], inclusive: bool = False
+) -> DataFrame:
     left = rows.select(*key, *[F.col(c).alias(f"l_{c}") for c in carried])
     right = rows.select(*key, *[F.col(c).alias(f"r_{c}") for c in carried])
-    return left.join(right, key).where(F.col(f"l_{sort_col}") < F.col(f"r_{sort_col}"))
+    return left.join(right, key).where(_ordered(sort_col, inclusive))
 
 
 def blocked_self_join(
@@ -45,12 +52,14 @@ def blocked_self_join(
     bounded: bool = False,
     block: int = DEFAULT_BLOCK,
     max_broadcast_baskets: int = MAX_BROADCAST_BASKETS,
+    inclusive: bool = False,
 ) -> DataFrame:
     """Join every row of a group with every later row of the same group.
 
     Returns ``key`` columns plus ``l_<c>`` and ``r_<c>`` for ``sort_col`` and ``cols``, one row for
     each unordered pair of rows with ``l_<sort_col> < r_<sort_col>`` (so ``sort_col`` must be unique
-    within a group). ``bounded=True`` promises every group has at most a few thousand rows.
+    within a group); ``inclusive=True`` also pairs every row with itself. ``bounded=True`` promises
+    every group has at most a few thousand rows.
 
     Otherwise the groups above ``block`` rows are counted first (one scalar to the driver). With none,
     the plain self-join runs. Else their keys, with a block count each, are joined to the rows:
@@ -60,7 +69,7 @@ def blocked_self_join(
     key = list(key)
     carried = [sort_col, *[c for c in cols if c != sort_col]]
     if bounded:
-        return _pairs_within(rows, key, sort_col, carried)
+        return _pairs_within(rows, key, sort_col, carried, inclusive)
     heavy = (
         rows.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -69,7 +78,7 @@ def blocked_self_join(
     )
     n_heavy = heavy.count()
     if n_heavy == 0:
-        return _pairs_within(rows, key, sort_col, carried)
+        return _pairs_within(rows, key, sort_col, carried, inclusive)
     side = F.broadcast(heavy) if n_heavy <= max_broadcast_baskets else heavy
     tagged = (
         rows.join(side, key, "left")
@@ -85,7 +94,7 @@ def blocked_self_join(
     )
     return (
         left.join(right, [*key, "_lb", "_rb"])
-        .where(F.col(f"l_{sort_col}") < F.col(f"r_{sort_col}"))
+        .where(_ordered(sort_col, inclusive))
         .drop("_lb", "_rb")
     )
 
@@ -108,20 +117,18 @@ def multiplicity_contributions(
     groups = list(groups)
     bkey = [*groups, *key]
     m = m.select(*bkey, item, F.col(mult).alias("_m")).withColumn("_t", as_text(item))
-    joined = blocked_self_join(m, bkey, "_t", [item, "_m"], bounded=bounded)
-    cross = joined.select(
+    # Each distinct item meets every item after it and itself: a row meeting itself stands for the
+    # m(m-1)/2 self pairs of its repeats, so one join yields all contributions.
+    joined = blocked_self_join(m, bkey, "_t", [item, "_m"], bounded=bounded, inclusive=True)
+    weight = F.when(
+        F.col("l__t") == F.col("r__t"), (F.col("l__m") * (F.col("l__m") - 1) / 2).cast("long")
+    ).otherwise(F.col("l__m") * F.col("r__m"))
+    return joined.select(
         *groups,
         F.col(f"l_{item}").alias("pid1"),
         F.col(f"r_{item}").alias("pid2"),
-        (F.col("l__m") * F.col("r__m")).alias("_w"),
-    )
-    selfs = m.where(F.col("_m") > 1).select(
-        *groups,
-        F.col(item).alias("pid1"),
-        F.col(item).alias("pid2"),
-        (F.col("_m") * (F.col("_m") - 1) / 2).cast("long").alias("_w"),
-    )
-    return cross.unionByName(selfs)
+        weight.alias("_w"),
+    ).where(F.col("_w") > 0)
 
 
 def text_pair_contributions(
@@ -180,15 +187,16 @@ def target_pair_counts(
         *key, F.col(item).alias("pid1"), F.col("_t").alias("_t1"), F.col("_m").alias("_m1")
     )
     partners = m.select(*key, F.col(item).alias("pid2"), F.col("_t").alias("_t2"), F.col("_m").alias("_m2"))
-    cross = (
+    weight = F.when(
+        F.col("_t2") == F.col("_t1"), (F.col("_m1") * (F.col("_m1") - 1) / 2).cast("long")
+    ).otherwise(F.col("_m1") * F.col("_m2"))
+    emitted = (
         hits.join(partners, list(key))
-        .where(F.col("_t2") > F.col("_t1"))
-        .select("pid1", "pid2", (F.col("_m1") * F.col("_m2")).alias("_w"))
-    )
-    selfs = hits.where(F.col("_m1") > 1).select(
-        "pid1", F.col("pid1").alias("pid2"), (F.col("_m1") * (F.col("_m1") - 1) / 2).cast("long").alias("_w")
+        .where(F.col("_t2") >= F.col("_t1"))
+        .select("pid1", "pid2", weight.alias("_w"))
+        .where(F.col("_w") > 0)
     )
-    return cross.unionByName(selfs).groupBy("pid1", "pid2").agg(F.sum("_w").cast("long").alias("cnt"))
+    return emitted.groupBy("pid1", "pid2").agg(F.sum("_w").cast("long").alias("cnt"))
 
 
 def position_pairs(
