@@ -211,3 +211,31 @@ def test_reduce_groups_matches_pandas(spark, combine):
         for k, g in pdf.groupby("key")
     }
     assert got == expected
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, data_dir):
+    import os
+
+    from basketry.plans import sales
+    from basketry.sources import tables
+
+    folder = os.path.join(data_dir, "sf0.01")
+    s, p = tables.store_sales(spark, folder), tables.product_dim(spark, folder)
+    plain = sorted(sales.sold_together(s, p).collect())
+    shuffled = sorted(sales.sold_together(s.repartition(7, F.rand(seed=1)), p.repartition(3)).collect())
+    assert plain == shuffled
+
+
+def test_policies_agree_when_no_basket_is_oversized(spark, data_dir):
+    import os
+
+    from basketry.plans import sales
+    from basketry.sources import tables
+
+    folder = os.path.join(data_dir, "sf0.01")
+    s, p = tables.store_sales(spark, folder), tables.product_dim(spark, folder)
+    counts = sales.sold_pair_counts_by_policy(s, p, max_pairs=2147483647)
+    by_policy = {}
+    for r in counts.collect():
+        by_policy.setdefault(r.policy, set()).add((r.pid1, r.pid2, r.cnt))
+    assert len(by_policy) == 4 and len({frozenset(v) for v in by_policy.values()}) == 1
