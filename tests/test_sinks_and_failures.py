@@ -99,3 +99,18 @@ def test_basket_lines_keep_each_ticket_together(spark, data_dir):
             assert key not in seen_in, key
             seen_in[key] = name
     assert total == lines.count()
+
+
+def test_benchmark_round_records_written_rows(spark, data_dir):
+    from basketry.plans import clicks
+
+    folder = os.path.join(data_dir, "sf0.01")
+    out = tempfile.mkdtemp(prefix="round-")
+    got = {r.query: (r.result_rows, r.elapsed_ms) for r in sales.run_original_queries(spark, folder, out).collect()}
+    s, p = tables.store_sales(spark, folder), tables.product_dim(spark, folder)
+    assert got["sold_together"][0] == sales.sold_together(s, p).count()
+    assert got["viewed_together"][0] == clicks.viewed_together(tables.web_clickstreams(spark, folder)).count()
+    assert all(ms > 0 for _, ms in got.values())
+    # a second round replaces the result tables instead of adding to them
+    again = {r.query: r.result_rows for r in sales.run_original_queries(spark, folder, out).collect()}
+    assert again == {k: v[0] for k, v in got.items()}
