@@ -114,3 +114,50 @@ def test_benchmark_round_records_written_rows(spark, data_dir):
     # a second round replaces the result tables instead of adding to them
     again = {r.query: r.result_rows for r in sales.run_original_queries(spark, folder, out).collect()}
     assert again == {k: v[0] for k, v in got.items()}
+
+
+def test_text_lines_are_numbered_across_splits(spark):
+    from basketry.plans.reducer import reduce_kv_pairs
+    from basketry.sources.kv_text import read_text_lines
+
+    # Made-up reducer input files; small splits force several tasks per file.
+    folder = tempfile.mkdtemp(prefix="kv-text-")
+    files = {
+        "a.tsv": [f"{k}\t{v}" for k, v in [(1, 9), (1, 10), (2, 5), (1, 7)] * 30],
+        "b.tsv": ["  3\tx  ", "no tab", "3\ty", "", "4\tz"] * 20,
+    }
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in read_text_lines(spark, folder).collect())
+        pairs = sorted((r.pid1, r.pid2) for r in reduce_kv_pairs(read_text_lines(spark, folder)).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    expected = sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, start=1))
+    assert got == expected
+    assert pairs == sorted(brute_force_reducer(files))
+
+
+def brute_force_reducer(files):
+    """The reducer, line by line: strip, skip lines without a tab, runs of equal keys per file,
+    every text-ordered position pair of a run."""
+    out = []
+    for lines in files.values():
+        runs, last = [], object()
+        for raw in lines:
+            line = raw.strip("".join(chr(c) for c in range(0x21)))
+            if "\t" not in line:
+                continue
+            key, value = line.split("\t", 1)
+            if key != last:
+                runs.append([])
+                last = key
+            runs[-1].append(value)
+        for values in runs:
+            s = sorted(values, key=lambda v: v.encode("utf-8"))
+            out += [(s[i], s[j]) for i in range(len(s)) for j in range(i + 1, len(s))]
+    return out
