@@ -9,6 +9,7 @@ variants: category chosen by name, all four cap policies side by side, the heade
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Iterable, Sequence
 
@@ -79,6 +80,24 @@ def sold_together(
     return counts.where(F.col("cnt") > F.lit(count_above)).select(*PAIR_COLUMNS)
 
 
+def sold_together_over_range(
+    sales: DataFrame,
+    items: DataFrame,
+    start: str = "2026-03-01",
+    end: str = "2026-04-01",
+    **kwargs,
+) -> DataFrame:
+    """``sold_together`` over the lines sold in ``[start, end)`` (UTC dates), for comparing periods.
+
+    The range is a filter on the sale time that reaches the Parquet scan; baskets are the kept lines
+    of each ticket within the range, so a ticket spanning the boundary contributes only its lines
+    inside it."""
+    low = dt.datetime.combine(dt.date.fromisoformat(start), dt.time(), dt.timezone.utc)
+    high = dt.datetime.combine(dt.date.fromisoformat(end), dt.time(), dt.timezone.utc)
+    in_range = sales.where((F.col("ss_sold_ts") >= F.lit(low)) & (F.col("ss_sold_ts") < F.lit(high)))
+    return sold_together(in_range, items, **kwargs)
+
+
 def sold_pair_counts_by_policy(
     sales: DataFrame,
     items: DataFrame,
@@ -188,6 +207,10 @@ def sold_together_job(spark: SparkSession, root: str) -> DataFrame:
     return sold_together(*_sales_and_items(spark, root))
 
 
+def sold_together_over_range_job(spark: SparkSession, root: str) -> DataFrame:
+    return sold_together_over_range(*_sales_and_items(spark, root))
+
+
 def sold_together_by_category_name_job(spark: SparkSession, root: str) -> DataFrame:
     return sold_together(*_sales_and_items(spark, root), category_names=("home", "books"))
 

@@ -73,3 +73,8 @@ def test_cap_limits_before_the_shuffle(spark, folder):
 def test_one_basket_filter_is_pushed(spark, folder):
     plan = plan_of(clicks.one_basket_rows_job(spark, folder))
     assert "EqualTo(wcs_user_sk,42)" in plan
+
+
+def test_date_range_reaches_the_scan(spark, folder):
+    plan = plan_of(sales.sold_together_over_range_job(spark, folder))
+    assert "GreaterThanOrEqual(ss_sold_ts" in plan and "LessThan(ss_sold_ts" in plan
