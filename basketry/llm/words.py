@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 20
 WHITE_SPACE = bytes([9, 10, 11, 12, 13, 32])
 #: ASCII characters that are neither letters nor digits.
