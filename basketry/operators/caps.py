@@ -58,8 +58,9 @@ def cap_rows(
     cols = rows.columns
     if policy in ("drop", "generic"):
         bound = limit if policy == "drop" else limit + 1
-        small = basket_sizes(rows, key).where(F.col("_n") <= F.lit(bound)).select(*key)
-        return rows.join(small, list(key), "left_semi")
+        # Only the few oversized baskets are looked up, so a huge one isn't gathered in one task.
+        large = basket_sizes(rows, key).where(F.col("_n") > F.lit(bound)).select(*key)
+        return rows.join(large, list(key), "left_anti")
     if not order:
         raise ValueError(f"policy {policy!r} needs an arrival order")
     if policy == "head":

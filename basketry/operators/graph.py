@@ -49,6 +49,8 @@ def connected_components(
         labels = jumped
         if done:
             break
+    else:
+        raise RuntimeError(f"components still changed after {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -93,4 +95,6 @@ def weighted_pagerank(
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"ranks still changed by {tol} or more after {max_rounds} rounds")
     return ranks

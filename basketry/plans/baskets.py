@@ -68,20 +68,16 @@ def anchor_pairs(sales: DataFrame) -> DataFrame:
     """Pair each ticket's smallest item (text order) with each of its other lines.
 
     One copy of the smallest item is the anchor; every other line, including further copies of it,
-    gives a row. The anchor is found by a partial ``min`` per basket and joined back, so the rows are
-    produced by many tasks even for one huge ticket."""
-    rows = ticket_items(sales).withColumn("_t", as_text("item")).withColumn(
-        "_rid", F.monotonically_increasing_id()
-    )
-    anchor = rows.groupBy(*KEY).agg(F.min(F.struct("_t", "_rid")).alias("_a"))
+    gives a row. Lines are counted per ticket and item first, so however many lines a ticket has, at
+    most one row per item meets the anchor."""
+    rows = ticket_items(sales).groupBy(*KEY, as_text("item").alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    anchor = rows.groupBy(*KEY).agg(F.min("_t").alias("_a"))
+    others = F.col("_n") - (F.col("_t") == F.col("_a")).cast("long")
     return (
         rows.join(anchor, KEY)
-        .where(F.col("_rid") != F.col("_a._rid"))
-        .select(
-            basket_from_key(T.LongType()).alias("basket"),
-            F.col("_a._t").alias("pid1"),
-            F.col("_t").alias("pid2"),
-        )
+        .where(others > 0)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), others.cast("int"))))
+        .select(basket_from_key(T.LongType()).alias("basket"), F.col("_a").alias("pid1"), F.col("_t").alias("pid2"))
     )
 
 

@@ -18,6 +18,7 @@ from ..operators.caps import basket_sizes, cap_rows
 from ..operators.pairs import target_pair_counts, text_pair_counts
 from ..operators.sequence import CHUNK, with_position
 from ..sources import tables
+from ..sources.sinks import publish_result
 
 DEFAULT_TARGETS = (137,)
 DEFAULT_MAX_PAIRS = 500
@@ -157,7 +158,8 @@ def _clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def viewed_together_job(spark: SparkSession, root: str) -> DataFrame:
-    return viewed_together(_clicks(spark, root))
+    """Fill the table ``result_viewed_together`` and return its rows."""
+    return publish_result(viewed_together(_clicks(spark, root)), "viewed_together")
 
 
 def viewed_pair_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +167,8 @@ def viewed_pair_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_viewed_together_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_viewed_together(_clicks(spark, root))
+    """Fill the table ``result_top_viewed_together`` and return its rows."""
+    return publish_result(top_viewed_together(_clicks(spark, root)), "top_viewed_together")
 
 
 def collect_baskets_job(spark: SparkSession, root: str) -> DataFrame:

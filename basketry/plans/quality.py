@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import norm_label, utc_date
 from ..sources import tables
-from ..sources.sinks import write_split
+from ..session import scratch_path
+from ..sources.sinks import stored_rows, write_split
 from .clicks import ACTIONS
 
 
@@ -19,33 +20,21 @@ def validate_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
     """Every sales line with ``status``, the first rule that applies: 'no_ticket', 'no_item',
     'unknown_item', 'bad_quantity', 'duplicate' (all but one of identical lines), else 'ok'.
 
-    Duplicates are found without sorting copies together: each line gets a row id, a partial
-    ``min`` per distinct line picks the copy that stays, and a join on the unique row id marks the
-    rest, so even one line repeated a huge number of times spreads over many tasks."""
+    Identical lines are counted (partially in the tasks that read them) and numbered anew, so a line
+    repeated a huge number of times is never gathered, and no line needs an id of its own."""
     cols = sales.columns
-    rows = sales.withColumn("_rid", F.monotonically_increasing_id())
     known = items.select(F.col("i_item_sk").alias("ss_item_sk")).distinct().withColumn("_known", F.lit(True))
-    staged = rows.join(known, ["ss_item_sk"], "left")
+    staged = sales.join(known, ["ss_item_sk"], "left")
     early = (
         F.when(F.col("ss_ticket_number").isNull(), F.lit("no_ticket"))
         .when(F.col("ss_item_sk").isNull(), F.lit("no_item"))
         .when(F.col("_known").isNull(), F.lit("unknown_item"))
         .when(F.col("ss_quantity").isNull() | (F.col("ss_quantity") <= 0), F.lit("bad_quantity"))
     )
-    staged = staged.withColumn("_early", early)
-    keep = (
-        staged.where(F.col("_early").isNull())
-        .groupBy(*cols)
-        .agg(F.min("_rid").alias("_rid"))
-        .select("_rid", F.lit(True).alias("_first"))
-    )
-    marked = staged.join(keep, ["_rid"], "left")
-    status = F.coalesce(F.col("_early"), F.when(F.col("_first"), F.lit("ok")).otherwise(F.lit("duplicate")))
-    return marked.select(*cols, status.alias("status"))
-
-
-def write_validated_sales(sales: DataFrame, items: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    write_split(validate_sales(sales, items), "status", clean_path, quarantine_path)
+    counted = staged.groupBy(*cols, early.alias("_early")).agg(F.count(F.lit(1)).alias("_n"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    status = F.coalesce(F.col("_early"), F.when(F.col("_copy") == 1, "ok").otherwise("duplicate"))
+    return copies.select(*cols, status.alias("status"))
 
 
 def normalise_clicks(clicks: DataFrame) -> DataFrame:
@@ -85,11 +74,18 @@ def current_item_versions(items: DataFrame) -> DataFrame:
 
 
 def store_sales_validate_job(spark: SparkSession, root: str) -> DataFrame:
-    return validate_sales(tables.store_sales(spark, root), tables.product_dim(spark, root))
+    """Write clean lines and, with their status, faulty lines to tables of their own; return all."""
+    rows = stored_rows(validate_sales(tables.store_sales(spark, root), tables.product_dim(spark, root)), "labelled-sales")
+    write_split(rows, "status", scratch_path(spark, "clean-sales"), scratch_path(spark, "quarantined-sales"))
+    return rows
 
 
 def load_clickstreams_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_clickstreams(tables.web_clickstreams(spark, root))
+    """Store the clicks by date, quarantine unknown actions, and return what was stored."""
+    clicks, path = tables.web_clickstreams(spark, root), scratch_path(spark, "clicks-by-date")
+    write_clickstreams(clicks, path, scratch_path(spark, "quarantined-clicks"))
+    schema = load_clickstreams(clicks).schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def current_item_versions_job(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,8 @@ from ..operators.caps import POLICIES, cap_rows
 from ..operators.keys import with_basket_key
 from ..operators.pairs import distinct_pairs, text_pair_counts
 from ..sources import tables
-from ..sources.sinks import write_result_table
+from ..session import scratch_path
+from ..sources.sinks import publish_result, write_result_table
 
 DEFAULT_CATEGORIES = (1, 2, 3, 4, 5)
 DEFAULT_STORES = tuple(range(1, 13))
@@ -204,7 +205,8 @@ def _sales_and_items(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
 
 
 def sold_together_job(spark: SparkSession, root: str) -> DataFrame:
-    return sold_together(*_sales_and_items(spark, root))
+    """Fill the table ``result_sold_together``, clustered by pair and count, and return its rows."""
+    return publish_result(sold_together(*_sales_and_items(spark, root)), "sold_together", ["pid1", "cnt", "pid2"])
 
 
 def sold_together_over_range_job(spark: SparkSession, root: str) -> DataFrame:
@@ -220,24 +222,26 @@ def sold_pair_counts_by_policy_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sold_together_by_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    return sold_together_by_customers(*_sales_and_items(spark, root))
+    """Fill the table ``result_sold_together_by_customers`` and return its rows."""
+    return publish_result(sold_together_by_customers(*_sales_and_items(spark, root)), "sold_together_by_customers")
 
 
 def write_basket_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    return basket_lines(*_sales_and_items(spark, root)).select("line")
+    """Write the text files into a new folder and return their lines."""
+    path = scratch_path(spark, "basket-lines")
+    write_basket_lines(basket_lines(*_sales_and_items(spark, root)), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 def benchmark_round_job(spark: SparkSession, root: str) -> DataFrame:
     """One timed round of the original queries, writing into a fresh folder of the checkpoint area."""
-    from ..session import scratch_path
-
     return run_original_queries(spark, root, scratch_path(spark, "benchmark-round"))
 
 
 def run_original_queries(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """One timed round of the two original queries with default parameters.
 
-    Each query's result table is dropped, recreated and filled under ``out_dir``; ``elapsed_ms`` is
+    Each query's result table is dropped, recreated (also in the catalog) and filled under ``out_dir``; ``elapsed_ms`` is
     the wall time of the query including its write, ``result_rows`` the rows written.
     """
     from .clicks import viewed_together
@@ -252,7 +256,7 @@ def run_original_queries(spark: SparkSession, root: str, out_dir: str) -> DataFr
     for name, df, cluster in rounds:
         start = time.perf_counter()
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_result_table(df, path, cluster_by=cluster)
+        write_result_table(df, path, name=f"result_{name}", cluster_by=cluster)
         elapsed = max(1, round((time.perf_counter() - start) * 1000))
         rows = spark.read.schema(df.schema).csv(path).count()
         measured.append((name, rows, elapsed))

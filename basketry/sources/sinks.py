@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 
 def write_result_table(
     df: DataFrame,
@@ -37,6 +39,23 @@ def write_result_table(
         writer.save(path)
 
 
+def publish_result(df: DataFrame, name: str, cluster_by: Sequence[str] | None = None) -> DataFrame:
+    """Fill the result table ``name`` anew and return its rows.
+
+    Every run writes its own folder and points the catalog's table there, so a rerun replaces the result
+    and a reader of the earlier one is not disturbed."""
+    path = scratch_path(df.sparkSession, f"result-{name}")
+    write_result_table(df, path, name=f"result_{name}", cluster_by=cluster_by)
+    return df.sparkSession.read.schema(df.schema).csv(path)
+
+
+def stored_rows(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once into a Parquet folder of its own, to be written in several forms."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_pair_lines(pairs: DataFrame, path: str, first: str = "pid1", second: str = "pid2") -> None:
     """Write pairs as unquoted ``first<TAB>second`` text lines."""
     (

@@ -7,10 +7,10 @@ repeating rows:
 * :func:`start_click_dedup` - each click id once (the first received copy), appended to a table;
 * :func:`start_click_sessions` - finished sessions (thirty idle minutes close one) appended to a table;
 * :func:`start_session_pair_counts` - running counts of products viewed together per session;
-* :func:`start_item_views` - views per product and five-minute window, upserted as windows change.
+* :func:`start_item_views` - views per product and five-minute window, added up as clicks arrive.
 
-Event-time state is bounded by watermarks: copies are remembered for 48 hours of receive time, and
-sessions and windows wait ``lateness`` for late clicks before they are final.
+Copies are remembered for 48 hours of receive time; sessions wait ``lateness`` for late clicks before they
+are final.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from ..sources.tables import WEB_CLICKSTREAMS
 from .upsert import AppendLog, UpsertTable
 
 REDELIVERY_WINDOW_MS = 48 * 3600 * 1000
-SESSION_GAP = "30 minutes 1 microsecond"  # a gap of exactly thirty minutes continues a session
+SESSION_GAP = "30 minutes"
 DEFAULT_LATENESS = "72 hours"
 
 
@@ -81,8 +81,9 @@ def session_stream(clicks: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataF
     # that only move event time forward.
     known = (
         clicks.withWatermark("wcs_click_ts", lateness)
-        .dropDuplicatesWithinWatermark(["wcs_click_sk"])
-        .where(F.col("wcs_user_sk").isNotNull())
+        .withColumn("_known", F.col("wcs_user_sk").isNotNull())  # an anonymous copy must not replace a known visitor's
+        .dropDuplicatesWithinWatermark(["wcs_click_sk", "_known"])
+        .where("_known")
     )
     return known.groupBy(
         F.col("wcs_user_sk").alias("visitor"), F.session_window("wcs_click_ts", SESSION_GAP).alias("_sw")
@@ -147,13 +148,10 @@ ITEM_VIEWS = T.StructType(
 )
 
 
-def item_view_windows(clicks: DataFrame, lateness: str = DEFAULT_LATENESS, minutes: int = 5) -> DataFrame:
-    """Running view counts per product and ``minutes``-minute event-time window (aligned to
-    00:00 UTC); every copy counts. Clicks later than ``lateness`` are dropped by the watermark."""
-    views = (
-        clicks.withWatermark("wcs_click_ts", lateness)
-        .where(F.col("wcs_item_sk").isNotNull() & (norm_label("wcs_action") == F.lit("view")))
-    )
+def item_view_windows(clicks: DataFrame, minutes: int = 5) -> DataFrame:
+    """View counts per product and ``minutes``-minute event-time window (aligned to 00:00 UTC); every copy
+    counts."""
+    views = clicks.where(F.col("wcs_item_sk").isNotNull() & (norm_label("wcs_action") == F.lit("view")))
     return views.groupBy(
         F.col("wcs_item_sk").alias("item"), F.window("wcs_click_ts", f"{minutes} minutes").alias("_w")
     ).agg(F.count(F.lit(1)).alias("views")).select("item", F.col("_w.start").alias("window_start"), "views")
@@ -163,20 +161,22 @@ def start_item_views(
     clicks: DataFrame,
     table_path: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
+    max_delay: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Upsert changed ``(item, window_start, views)`` rows into the table at ``table_path`` after
-    every micro-batch (update mode: each emitted row carries the window's full count so far)."""
-    table = UpsertTable(clicks.sparkSession, table_path, ITEM_VIEWS, ["item", "window_start"], "replace")
+    """Keep ``(item, window_start, views)`` at ``table_path`` up to date: every micro-batch is counted on its own
+    and added. No click is too late to count, unless ``max_delay`` (such as ``2 hours``) is given: then
+    clicks received longer than that after they happened are dropped, whatever the batches look like."""
+    table = UpsertTable(clicks.sparkSession, table_path, ITEM_VIEWS, ["item", "window_start"], "sum")
+    if max_delay:
+        clicks = clicks.where(F.col("wcs_received_ts") <= F.col("wcs_click_ts") + F.expr(f"INTERVAL {max_delay}"))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch, str(epoch))
+        table.merge(item_view_windows(batch), str(epoch))
 
-    writer = item_view_windows(clicks, lateness).writeStream.foreachBatch(merge)
-    writer = writer.option("checkpointLocation", checkpoint).outputMode("update")
+    writer = clicks.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_item_views(spark: SparkSession, table_path: str) -> DataFrame:
-    return UpsertTable(spark, table_path, ITEM_VIEWS, ["item", "window_start"], "replace").read()
+    return UpsertTable(spark, table_path, ITEM_VIEWS, ["item", "window_start"], "sum").read()

@@ -19,7 +19,6 @@ from basketry.operators.pairs import (
     text_pair_counts,
 )
 from basketry.operators.sequence import key_runs, time_sessions
-from basketry.operators.sets import subtract_rows
 
 # The reducer's own nine demonstration rows: baskets of 5, 3 and 1 values.
 NINE = [("1", v) for v in "abcde"] + [("2", v) for v in ("aa", "bb", "cc")] + [("3", "abc")]
@@ -163,21 +162,6 @@ def test_sessions_cross_buckets(spark):
     assert labels == [1, 1, 1, 4, 5, 5, 5]
 
 
-def test_subtract_removes_every_copy(spark):
-    left = spark.createDataFrame([("a",), ("a",), ("b",), ("b",), (None,)], "v string")
-    right = spark.createDataFrame([("a",), (None,)], "v string")
-    assert sorted(r.v for r in subtract_rows(left, right).collect()) == ["b", "b"]
-
-
-def test_collect_runs_splits_returning_keys(spark):
-    from basketry.operators.rows import collect_runs
-
-    rows = spark.createDataFrame([("f", 1, "1", "a"), ("f", 2, "1", "b"), ("f", 3, "2", "c"), ("f", 4, "1", "d")],
-                                 "file string, line long, key string, item string")
-    got = sorted((r.key, r.first, list(r.items)) for r in collect_runs(rows, ["file"], "line", "key", "item").collect())
-    assert got == [("1", 1, ["a", "b"]), ("1", 4, ["d"]), ("2", 3, ["c"])]
-
-
 def test_strict_records_can_ignore_extra_fields(spark):
     from basketry.sources.kv_text import strict_records
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.plans import quality, reducer, sales
 from basketry.sources import tables
-from basketry.sources.sinks import write_pair_lines, write_result_table
+from basketry.sources.sinks import write_pair_lines, write_result_table, write_split
 
 
 def test_result_table_is_replaced_not_appended(spark, data_dir):
@@ -77,7 +77,7 @@ def test_sales_validation_split(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     base = tempfile.mkdtemp(prefix="validate-")
     sales_df, items = tables.store_sales(spark, folder), tables.product_dim(spark, folder)
-    quality.write_validated_sales(sales_df, items, os.path.join(base, "clean"), os.path.join(base, "bad"))
+    write_split(quality.validate_sales(sales_df, items), "status", os.path.join(base, "clean"), os.path.join(base, "bad"))
     clean = spark.read.parquet(os.path.join(base, "clean"))
     bad = spark.read.parquet(os.path.join(base, "bad"))
     assert clean.count() + bad.count() == sales_df.count()
@@ -161,3 +161,28 @@ def brute_force_reducer(files):
             s = sorted(values, key=lambda v: v.encode("utf-8"))
             out += [(s[i], s[j]) for i in range(len(s)) for j in range(i + 1, len(s))]
     return out
+
+
+def test_jobs_replace_their_result_tables(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    first, again = sales.sold_together_job(spark, folder), sales.sold_together_job(spark, folder)
+    assert again.count() == first.count() == spark.table("result_sold_together").count() > 0
+    for path in again.inputFiles():
+        rows = [tuple(map(int, line.split(","))) for line in open(path.removeprefix("file://"))]
+        assert rows == sorted(rows, key=lambda r: (r[0], r[2], r[1]))
+
+
+def test_labelled_sales_survive_shuffled_input(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    lines, items = tables.store_sales(spark, folder), tables.product_dim(spark, folder)
+    plain = quality.validate_sales(lines, items)
+    shuffled = quality.validate_sales(lines.repartition(7, F.rand()), items)
+    assert plain.count() == lines.count() and plain.exceptAll(shuffled).isEmpty()
+
+
+def test_counted_pairs_are_read_back_by_position(spark):
+    # Made-up reducer lines: padded, signed, non-numeric and tab-holding values.
+    raw = ["1\t007", "1\t 10", "1\t9", "2\tx", "2\t5", "3\t4\t8", "3\t6", "4\t99999999999999999999", "4\t3"]
+    lines = spark.createDataFrame([(i, "f", i, s) for i, s in enumerate(raw)], "line_id long, file_name string, line_no long, line string")
+    found = {(r.pid1, r.pid2): r.cnt for r in reducer.kv_pair_counts(lines).collect()}
+    assert found == {(10, 7): 1, (10, 9): 1, (7, 9): 1, (5, None): 1, (4, 8): 1, (3, None): 1}
