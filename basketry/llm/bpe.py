@@ -23,7 +23,7 @@ from .frames import map_column
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 1 << 18
 CACHED_LENGTH = 64
 
 
