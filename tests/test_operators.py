@@ -20,8 +20,8 @@ from basketry.operators.pairs import (
 )
 from basketry.operators.sequence import key_runs, time_sessions
 
-# The reducer's own nine demonstration rows: baskets of 5, 3 and 1 values.
-NINE = [("1", v) for v in "abcde"] + [("2", v) for v in ("aa", "bb", "cc")] + [("3", "abc")]
+# Made-up baskets of 6, 4 and 2 lines, with repeats, numbers as text and a basket without a number.
+LINES = [("40", v) for v in ("9", "10", "10", "2", "x", "10")] + [(None, v) for v in "bba7"] + [("5", "3"), ("5", "30")]
 
 
 def rows_df(spark, rows, basket_type="string"):
@@ -48,20 +48,20 @@ def test_negative_budget_is_rejected():
         max_basket_size(-1)
 
 
-# Total pairs of the nine rows under each policy and budget, worked out by hand.
+# Total pairs of these lines under each policy and budget, worked out by hand.
 POLICY_TOTALS = {
-    0: {"wrap": 0, "drop": 0, "generic": 0, "head": 0},
-    1: {"wrap": 1, "drop": 0, "generic": 3, "head": 2},
-    3: {"wrap": 3, "drop": 3, "generic": 3, "head": 6},
-    6: {"wrap": 3, "drop": 3, "generic": 13, "head": 9},
-    10: {"wrap": 13, "drop": 13, "generic": 13, "head": 13},
+    0: {"wrap": 0, "drop": 0, "generic": 1, "head": 0},
+    1: {"wrap": 1, "drop": 1, "generic": 1, "head": 3},
+    3: {"wrap": 2, "drop": 1, "generic": 7, "head": 7},
+    6: {"wrap": 7, "drop": 7, "generic": 7, "head": 13},
+    10: {"wrap": 7, "drop": 7, "generic": 22, "head": 17},
 }
 
 
 @pytest.mark.parametrize("budget", sorted(POLICY_TOTALS))
 @pytest.mark.parametrize("policy", ["wrap", "drop", "generic", "head"])
-def test_policies_on_the_nine_rows(spark, budget, policy):
-    rows = rows_df(spark, NINE)
+def test_policies_on_small_baskets(spark, budget, policy):
+    rows = rows_df(spark, LINES)
     kept = cap_rows(rows, budget, policy, [F.col("seq"), F.col("item")])
     counts = text_pair_counts(kept, "item")
     total = counts.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
@@ -69,9 +69,9 @@ def test_policies_on_the_nine_rows(spark, budget, policy):
 
 
 def test_wrap_keeps_the_tail(spark):
-    kept = cap_rows(rows_df(spark, NINE), 1, "wrap", [F.col("seq")])
+    kept = cap_rows(rows_df(spark, LINES), 3, "wrap", [F.col("seq")])
     pairs = {(r.pid1, r.pid2): r.cnt for r in text_pair_counts(kept, "item").collect()}
-    assert pairs == {("d", "e"): 1}
+    assert pairs == {("10", "x"): 1, ("3", "30"): 1}
 
 
 def test_text_order_and_duplicates(spark):
