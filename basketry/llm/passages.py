@@ -1,10 +1,13 @@
 """Remove passages that earlier documents already hold.
 
-A text is cut into units: lines, and within lines sentences. Each unit is normalised (lower case, white
-space aside) and hashed, the hashes of all documents are grouped, and the document with the smallest id
-keeps the unit. A run of adjacent units that earlier documents hold is cut from the text when it is long
-enough to be a copied passage rather than a stock phrase; where it was is recorded in offsets of the
-original text.
+A passage is a run of words that stands word for word, capitals and white space aside, in a document with a
+smaller id or earlier in the same text. Every run of the shortest length that counts is hashed; where a text's
+run is a repetition its words are cut, so overlapping runs add up to the whole passage, to the word at both
+ends. Where it was is recorded in offsets of the original text.
+
+Few runs repeat, so not all of them are compared. A run is marked by the smallest hash of the short word groups
+in it. Equal runs have equal marks and neighbouring runs mostly share one, so a text has far fewer marks than
+words; only runs whose mark two documents hold are grouped.
 """
 
 from __future__ import annotations
@@ -20,70 +23,94 @@ from pyspark.sql.types import ArrayType, StructType
 
 from .frames import map_column
 from .near_duplicates import stored
-from .words import Texts, Words, find_words, mix, slices
+from .words import Texts, Words, find_words, mix, slices, window_hashes
 
-SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
-#: One word in this many, picked by its hash, ends a unit as well, so that text without punctuation is cut
-#: at the same places wherever it is pasted.
-CUT_ONE_IN = 16
 MIN_WORDS = 25
+#: Most bits in the filter that tells tasks which marks are shared: 32 MB. A full filter lets more runs through
+#: to the grouping, which decides.
+MAX_FILTER_BITS = 1 << 28
 
 
-def find_units(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of ``texts``, the index of the first word of every unit, and every unit's hash."""
+def find_runs(texts: Texts, n: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of ``texts``, and for every ``n`` consecutive words of one text the run's hash, its mark and
+    the index of its first word."""
     words = find_words(texts, fold_case=True)
-    n = len(words.hashes)
-    if not n:
-        return words, np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    lines = np.zeros(len(texts.data) + 1, np.int64)
-    np.cumsum(texts.data == 10, out=lines[1:])
-    first_byte, last_byte = texts.data[words.starts], texts.data[words.ends - 1]
-    ends = np.isin(last_byte, SENTENCE_ENDS) | (words.hashes % np.uint64(CUT_ONE_IN) == 0)
-    starts = np.ones(n, bool)
-    starts[1:] = (
-        ends[:-1]
-        | ((first_byte[1:] >= 65) & (first_byte[1:] <= 90))
-        | (lines[words.starts[1:]] != lines[words.starts[:-1]])
-        | (words.text[1:] != words.text[:-1])
-    )
-    first = np.flatnonzero(starts)
-    place = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
-    return words, first, mix(np.add.reduceat(mix(words.hashes + place.astype(np.uint64)), first))
-
-
-def _distinct_units(column: pa.Array) -> list:
-    out = []
-    for texts in slices(column):
-        words, first, hashes = find_units(texts)
-        bounds = np.searchsorted(words.text[first], np.arange(len(texts) + 1))
-        out += [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
-    return [out]
+    m = len(words.hashes) - n + 1
+    if m <= 0:
+        return words, np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    size = -(-n // 3)
+    groups, _ = window_hashes(words.hashes, np.zeros(len(words.hashes), np.int8), size)
+    runs = np.zeros(m, np.uint64)
+    for k in (*range(0, n - size, size), n - size):
+        runs = mix(runs + groups[k : k + m] + np.uint64(k + 1))
+    low, span, held = groups, 1, n - size + 1
+    while 2 * span <= held:
+        low = np.minimum(low[:-span], low[span:])
+        span *= 2
+    marks = np.minimum(low[:m], low[held - span : held - span + m])
+    at = np.flatnonzero(words.text[:m] == words.text[n - 1 :])
+    return words, runs[at], marks[at], at
+
+
+def _distinct(min_words: int, wanted: np.ndarray | None = None):
+    """Distinct marks of each text; with ``wanted``, the distinct runs whose mark's bit is set there."""
+
+    def compute(column: pa.Array) -> list:
+        out = []
+        for texts in slices(column):
+            words, runs, marks, at = find_runs(texts, min_words)
+            owner = words.text[at]
+            if wanted is None:
+                runs = marks
+            else:
+                bit = marks & np.uint64(64 * len(wanted) - 1)
+                found = (wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+                runs, owner = runs[found], owner[found]
+            bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+            out += [np.unique(runs[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
+        return [out]
+
+    return compute
+
+
+def _held_twice(keys: DataFrame, label: str) -> DataFrame:
+    """``(_key, _owner)`` of every key that several documents hold, with the smallest of their ids."""
+    held = keys.groupBy("_key").agg(F.min("_id").alias("_owner"), F.max("_id").alias("_last"))
+    return stored(held.where("_owner < _last").select("_key", "_owner"), label)
+
+
+def _filter_of(marks: DataFrame) -> np.ndarray:
+    """A bit array, about 16 bits a mark, with the bit set that each mark's last binary digits number."""
+    bits = min(MAX_FILTER_BITS, max(1 << 16, 1 << (16 * marks.count()).bit_length()))
+    bit = F.col("_key").bitwiseAND(F.lit(bits - 1))
+    blocks = marks.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(_key & 63 as int))")).alias("bits")).toArrow()
+    wanted = np.zeros(bits // 64, np.uint64)
+    wanted[blocks["at"].to_numpy()] = blocks["bits"].to_numpy().view(np.uint64)
+    return wanted
 
 
 def cut_passages(texts: Texts, known: list[np.ndarray], min_words: int) -> Iterator[tuple[str, list[dict]]]:
     """Each text without its repeated passages, and the passages' places as code point offsets.
-    ``known`` has the hashes of the units that earlier texts hold. A unit that occurs again in its
-    own text counts as repeated too."""
-    words, first, hashes = find_units(texts)
-    bounds = np.searchsorted(words.text[first], np.arange(len(texts) + 1))
-    last = np.append(first[1:], len(words.hashes))
+    ``known`` has the hashes of the runs that earlier texts hold. A run that occurs again in its own text
+    counts as repeated too."""
+    words, runs, _, at = find_runs(texts, min_words)
+    bounds = np.searchsorted(words.text[at], np.arange(len(texts) + 1))
     for i in range(len(texts)):
-        lo, hi = bounds[i], bounds[i + 1]
-        own = hashes[lo:hi].view(np.int64)
-        again = np.ones(hi - lo, bool)
-        again[np.unique(own, return_index=True)[1]] = False
-        repeated = np.concatenate([[False], again | np.isin(own, known[i]), [False]])
-        edges = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2) + lo
-        text, spans, kept, at = texts.bytes_of(i), [], [], 0
-        for a, b in edges:
-            if last[b - 1] - first[a] >= min_words:
-                start, end = (int(x - texts.offsets[i]) for x in (words.starts[first[a]], words.ends[last[b - 1] - 1]))
-                spans.append((start, end))
-                kept.append(text[at:start])
-                at = end
+        own = runs[bounds[i] : bounds[i + 1]].view(np.int64)
+        repeated = np.ones(len(own), bool)
+        repeated[np.unique(own, return_index=True)[1]] = False
+        first = at[bounds[i] : bounds[i + 1]][repeated | np.isin(own, known[i])]
+        gaps = np.flatnonzero(np.diff(first) > min_words)
+        text, spans, kept, end = texts.bytes_of(i), [], [], 0
+        if len(first):
+            for a, b in zip(first[np.append(0, gaps + 1)], first[np.append(gaps, -1)] + min_words - 1):
+                start, stop = int(words.starts[a] - texts.offsets[i]), int(words.ends[b] - texts.offsets[i])
+                spans.append((start, stop))
+                kept.append(text[end:start])
+                end = stop
         points = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80) if spans else None
         count = lambda x: int(points[x - 1]) if x else 0
-        yield b"".join([*kept, text[at:]]).decode("utf-8", "replace"), [{"start": count(a), "end": count(b)} for a, b in spans]
+        yield b"".join([*kept, text[end:]]).decode("utf-8", "replace"), [{"start": count(a), "end": count(b)} for a, b in spans]
 
 
 def remove_repeated_passages(
@@ -92,18 +119,19 @@ def remove_repeated_passages(
     """``docs`` with repeated passages cut from the text, and a column ``removed`` (replacing one of that name)
     that lists their places as ``(start, end)`` in code points of the original text.
 
-    A passage stays in the document with the smallest id, at its first place there. Runs of repeated units
-    with fewer than ``min_words`` words stay everywhere. A null text stays null, with nothing removed. Rows
+    A passage stays in the document with the smallest id, at its first place there. Repetitions of fewer than
+    ``min_words`` words stay everywhere. A null text stays null, with nothing removed. Rows
     without an id are compared within themselves only. Rows that share an id count as one document to
     others, so exact repeats of a row keep the same text."""
-    units = map_column(docs.where(F.col(id_column).isNotNull()), text_column, [id_column], "units array<long>", _distinct_units)
-    units = units.select(F.col(id_column).alias("_id"), F.explode("units").alias("_unit"))
-    owners = stored(
-        units.groupBy("_unit").agg(F.min("_id").alias("_owner"), F.max("_id").alias("_last")).where("_owner < _last").select("_unit", "_owner"),
-        "repeated-units",
-    )
-    repeated = units.join(owners, "_unit").where("_owner < _id")
-    repeated = stored(repeated.groupBy("_id").agg(F.collect_set("_unit").alias("_known")), "units-by-document")
+
+    def keys(compute) -> DataFrame:
+        found = map_column(docs.where(F.col(id_column).isNotNull()), text_column, [id_column], "keys array<long>", compute)
+        return found.select(F.col(id_column).alias("_id"), F.explode("keys").alias("_key"))
+
+    shared = docs.sparkSession.sparkContext.broadcast(_filter_of(_held_twice(keys(_distinct(min_words)), "shared-marks")))
+    runs = keys(lambda column: _distinct(min_words, shared.value)(column))
+    repeated = runs.join(_held_twice(runs, "repeated-runs"), "_key").where("_owner < _id")
+    repeated = stored(repeated.groupBy("_id").agg(F.collect_set("_key").alias("_known")), "runs-by-document")
     columns = [c for c in docs.columns if c != "removed"]
     joined = docs.select(*[F.col(f"`{c}`") for c in columns]).join(repeated, F.col(f"`{id_column}`") == F.col("_id"), "left").drop("_id")
     spans = StructType.fromDDL("removed array<struct<start: long, end: long>>")

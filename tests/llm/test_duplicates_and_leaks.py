@@ -100,6 +100,14 @@ def test_passages_stay_in_the_first_document_only(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_new_text_of_known_words_stays(spark):
+    draw = random.Random(3)
+    words = prose(draw, 80).upper().split(" ")
+    texts = [" ".join(words), " ".join(draw.sample(words, 80)), " ".join(draw.sample(words, 80)).title()]
+    found = remove_repeated_passages(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {r.doc_id: (r.text, r.removed) for r in found} == {i: (t, []) for i, t in enumerate(texts)}
+
+
 QUESTIONS = {
     1: "A train leaves Boston at 40 miles per hour and Alice boards it with 3 bags; after 40 minutes how far has the train of Alice gone?",
     2: "Which of these animals sleeps longest in the winter months and why does it not need to eat anything?",
