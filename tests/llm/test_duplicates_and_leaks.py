@@ -108,6 +108,39 @@ def test_new_text_of_known_words_stays(spark):
     assert {r.doc_id: (r.text, r.removed) for r in found} == {i: (t, []) for i, t in enumerate(texts)}
 
 
+def repeated_places(texts, n):
+    """Where each text repeats ``n`` words or more of an earlier text or of its own beginning."""
+    earlier, out = set(), {}
+    for i, text in sorted(texts.items()):
+        words, own, places = list(WORD.finditer(text)), set(), []
+        lower = [w.group().lower() for w in words]
+        for k in range(len(words) - n + 1):
+            run = tuple(lower[k : k + n])
+            if run in earlier or run in own:
+                if places and places[-1][1] >= k:
+                    places[-1][1] = k + n
+                else:
+                    places.append([k, k + n])
+            own.add(run)
+        earlier |= own
+        out[i] = [(words[a].start(), words[b - 1].end()) for a, b in places]
+    return out
+
+
+@pytest.mark.parametrize("n", [7, 25])
+def test_passages_are_cut_to_the_word_at_both_ends(spark, n):
+    draw = random.Random(n)
+    plain = lambda k: prose(draw, k).lower().replace(".", "")
+    passages = [plain(k) for k in (n - 1, n, n + 1, 55, 60, 90)] + ["again and " * 40 + "again", "é à " + plain(60)]
+    texts = {i: " ".join(x for p in draw.sample(passages, 3) for x in (plain(draw.randrange(1, 50)), p)) for i in range(30)}
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in texts.items()], SCHEMA).repartition(5)
+    found = {r.doc_id: r for r in remove_repeated_passages(docs, min_words=n).collect()}
+    places = repeated_places(texts, n)
+    assert sum(map(len, places.values())) > 30
+    assert {i: [tuple(s) for s in r.removed] for i, r in found.items()} == places
+    assert all(len(r.text) == len(texts[i]) - sum(b - a for a, b in places[i]) for i, r in found.items())
+
+
 QUESTIONS = {
     1: "A train leaves Boston at 40 miles per hour and Alice boards it with 3 bags; after 40 minutes how far has the train of Alice gone?",
     2: "Which of these animals sleeps longest in the winter months and why does it not need to eat anything?",
