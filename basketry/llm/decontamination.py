@@ -3,14 +3,15 @@
 Every text becomes a template: numbers, names and units of measurement give way to typed placeholders.
 Windows of five template words are hashed and joined with the benchmark's windows. A match of placeholders
 counts only where the filled-in values are consistent: each value of the question must stand for one and
-the same value in the document throughout.
+the same value throughout an occurrence. A document may hold a question several times with different values,
+as exercise pages do, so windows are told apart by where they lie in the document and in the question.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import map_column
@@ -34,9 +35,9 @@ def _unit_hashes() -> np.ndarray:
     return find_words(next(slices(pa.array([" ".join(UNITS)])))).hashes
 
 
-def template_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, callable]:
-    """Hash and owning text of every template window, and a function that lists the filled-in values of the
-    windows at given positions.
+def template_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, callable]:
+    """Hash, owning text and place (in words) of every template window, and a function that lists the filled-in
+    values of the windows at given positions.
 
     Words are runs of letters and digits, lower-cased. A word of digits is a number; a unit is a word of
     ``UNITS`` after a number; a name starts with a capital letter inside a sentence. A text with fewer words
@@ -74,29 +75,44 @@ def template_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, callable]:
             for w in which
         ]
 
-    return windows, words.text[at] if n else at, values
+    owner = words.text[at] if n else at
+    return windows, owner, at - words.bounds(len(texts))[owner], values
 
 
 def _windows(wanted: np.ndarray | None):
-    """Distinct (window, values) of each text; with ``wanted``, only windows whose bit is set there."""
+    """Window, values and place of every window of each text; with ``wanted``, only windows whose bit is set there."""
 
     def compute(column: pa.Array) -> list:
         out = []
         for texts in slices(column):
-            windows, owner, values = template_windows(texts)
+            windows, owner, place, values = template_windows(texts)
             found = np.arange(len(windows))
             if wanted is not None:
                 bit = windows >> np.uint64(64 - FILTER_BITS)
                 found = np.flatnonzero((wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1))
-            rows = [{} for _ in range(len(texts))]
-            for w, i, filled in zip(windows[found].view(np.int64).tolist(), owner[found].tolist(), values(found)):
-                rows[i][w, tuple(filled)] = None
-            out += [[{"window": w, "filled": list(v)} for w, v in row] for row in rows]
+            rows = [[] for _ in range(len(texts))]
+            for w, i, at, filled in zip(windows[found].view(np.int64).tolist(), owner[found].tolist(), place[found].tolist(), values(found)):
+                rows[i].append({"window": w, "filled": filled, "at": at})
+            out += rows
         return [out]
 
     return compute
 
 
+def _occurrences() -> Column:
+    """The groups of windows that a match is judged in; one consistent group is enough.
+
+    Windows of one occurrence lie equally far ahead of their places in the question, or nearly so where words
+    were put in or left out; those of another occurrence are about a question's length away. Groups are: equal
+    distances; distances within half the question's length, in overlapping ranges; the whole document, for
+    questions with much text in between; and all windows with the question's own values."""
+    ahead, step = F.col("_at") - F.col("_place"), F.greatest(F.lit(1), F.floor(F.col("_windows") / 4))
+    group = lambda kind, at: F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at"))
+    near = F.floor(ahead / step)
+    same = F.when(F.col("_theirs") == F.col("_ours"), group("own values", F.lit(0)))
+    return F.array_compact(F.array(group("equal", ahead), group("near", near), group("near", near + 1), group("document", F.lit(0)), same))
+
+
 def leaked_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -107,15 +123,17 @@ def leaked_items(
     item_text_column: str = "text",
 ) -> DataFrame:
     """``(id, item, matched, windows)`` for every document that holds at least ``min_percent`` of a benchmark
-    item's distinct template windows with consistent values; ``windows`` counts the item's windows.
+    item's distinct template windows with values that are consistent in one occurrence; ``windows`` counts the
+    item's windows.
 
     Null or empty texts and rows without an id match nothing. Rows that share an id count as one text.
     A filter of fixed size, built from the benchmark, is broadcast so that only windows which may match
     leave the tasks that read the documents; the join on window hashes decides."""
-    fields = "found array<struct<window: long, filled: array<string>>>"
+    fields = "found array<struct<window: long, filled: array<string>, at: long>>"
     items = map_column(benchmark.where(F.col(item_column).isNotNull()), item_text_column, [item_column], fields, _windows(None))
     items = items.select(F.col(item_column).alias("_item"), F.explode("found").alias("_f"))
-    items = stored(items.select("_item", F.col("_f.window").alias("_window"), F.col("_f.filled").alias("_theirs")).distinct(), "benchmark-windows")
+    items = stored(items.select("_item", F.col("_f.window").alias("_window"), F.col("_f.filled").alias("_theirs"), F.col("_f.at").alias("_place")).distinct(), "benchmark-windows")
+    sizes = items.groupBy("_item").agg(F.count_distinct("_window").alias("_windows"))
     bit = F.shiftrightunsigned("_window", 64 - FILTER_BITS)
     blocks = items.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(_window, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
     wanted = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
@@ -125,19 +143,24 @@ def leaked_items(
 
     hits = map_column(docs.where(F.col(id_column).isNotNull()), text_column, [id_column], fields, lambda column: _windows(shared.value)(column))
     hits = hits.select(F.col(id_column).alias("_id"), F.explode("found").alias("_f"))
-    hits = hits.select("_id", F.col("_f.window").alias("_window"), F.col("_f.filled").alias("_ours"))
+    hits = hits.select("_id", F.col("_f.window").alias("_window"), F.col("_f.filled").alias("_ours"), F.col("_f.at").alias("_at"))
     matches = stored(hits.join(items, "_window"), "window-matches")
 
-    pairs = matches.select("_id", "_item", F.explode(F.arrays_zip("_theirs", "_ours")).alias("_p"))
-    pairs = pairs.groupBy("_id", "_item", F.col("_p._theirs").alias("_value"), F.col("_p._ours").alias("_stands_for")).count()
-    fixed = pairs.groupBy("_id", "_item", "_value").agg(F.max(F.struct("count", "_stands_for")).alias("_best"))
-    fixed = fixed.groupBy("_id", "_item").agg(F.map_from_entries(F.collect_list(F.struct("_value", "_best._stands_for"))).alias("_map"))
+    enough = F.col("matched") * 100 >= F.col("_windows") * min_percent
+    likely = matches.groupBy("_id", "_item").agg(F.count_distinct("_window").alias("matched")).join(sizes, "_item").where(enough)
+    matches = matches.join(likely.drop("matched"), ["_id", "_item"]).withColumn("_group", F.explode(_occurrences()))
+    matches = stored(matches.select("_id", "_item", "_group", "_windows", "_window", "_theirs", "_ours"), "likely-matches")
+
+    group = ["_id", "_item", "_group"]
+    pairs = matches.select(*group, F.explode(F.arrays_zip("_theirs", "_ours")).alias("_p"))
+    pairs = pairs.groupBy(*group, F.col("_p._theirs").alias("_value"), F.col("_p._ours").alias("_stands_for")).count()
+    fixed = pairs.groupBy(*group, "_value").agg(F.max(F.struct("count", "_stands_for")).alias("_best"))
+    fixed = fixed.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("_value", "_best._stands_for"))).alias("_map"))
     agree = F.forall(F.arrays_zip("_theirs", "_ours"), lambda p: F.element_at("_map", p["_theirs"]) == p["_ours"])
-    consistent = matches.join(fixed, ["_id", "_item"], "left").where((F.size("_theirs") == 0) | agree)
-    matched = consistent.groupBy("_id", "_item").agg(F.count_distinct("_window").alias("matched"))
-    sizes = items.groupBy("_item").agg(F.count_distinct("_window").alias("windows"))
-    found = matched.join(sizes, "_item").where(F.col("matched") * 100 >= F.col("windows") * min_percent)
-    return found.select(F.col("_id").alias(id_column), F.col("_item").alias(item_column), "matched", "windows")
+    consistent = matches.join(fixed, group, "left").where((F.size("_theirs") == 0) | agree)
+    matched = consistent.groupBy(*group, "_windows").agg(F.count_distinct("_window").alias("matched"))
+    found = matched.groupBy("_id", "_item", "_windows").agg(F.max("matched").alias("matched")).where(enough)
+    return found.select(F.col("_id").alias(id_column), F.col("_item").alias(item_column), "matched", F.col("_windows").alias("windows"))
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, min_percent: int = MIN_PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

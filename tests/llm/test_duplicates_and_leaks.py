@@ -163,3 +163,16 @@ def test_leaks_are_found_also_with_other_values(spark):
     assert left.columns == docs.columns and {2, 4, 5, 6, 7, None} <= {r.doc_id for r in left.collect()}
     assert leaked_items(docs, benchmark.limit(0)).count() == 0
     assert leaked_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_a_question_is_found_beside_its_variants(spark):
+    draw = random.Random(4)
+    question = "Ann has 3 apples and Bob has 8 pears, how many more pears has Bob than Ann?"
+    fill = lambda *new: re.sub("Ann|Bob|3|8", lambda m: dict(zip(("Ann", "Bob", "3", "8"), new))[m.group()], question)
+    one, two = fill("Cid", "Zoe", "5", "6"), fill("Uma", "Kim", "9", "2")
+    spread = " ".join(f"{prose(draw, 20)} {x}" for x in (two, one, fill("Zed", "Zoe", "9", "9")))
+    unlike = "Ann has 3 apples and Zoe has 6 pears, how many more pears has Cid than Uma?"
+    texts = [f"{question} {one}", f"{one} {question}", f"{one} {two}", spread, f"{prose(draw, 40)}. {unlike}"]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert {r.doc_id for r in leaked_items(docs, benchmark).collect()} == {0, 1, 2, 3}
