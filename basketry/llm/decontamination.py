@@ -5,10 +5,13 @@ Windows of five template words are hashed and joined with the benchmark's window
 counts only where the filled-in values are consistent: each value of the question must stand for one and
 the same value throughout an occurrence. A document may hold a question several times with different values,
 as exercise pages do, so windows are told apart by where they lie in the document and in the question.
+A question shorter than a window is looked for word for word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,13 +38,17 @@ def _unit_hashes() -> np.ndarray:
     return find_words(next(slices(pa.array([" ".join(UNITS)])))).hashes
 
 
-def template_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, callable]:
-    """Hash, owning text and place (in words) of every template window, and a function that lists the filled-in
-    values of the windows at given positions.
+def template_windows(
+    texts: Texts, short: Collection[int] | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, callable]:
+    """Hash, owning text, place (in words) and literal length of every window, and a function that lists the
+    filled-in values of the windows at given positions.
 
     Words are runs of letters and digits, lower-cased. A word of digits is a number; a unit is a word of
     ``UNITS`` after a number; a name starts with a capital letter inside a sentence. A text with fewer words
-    than a window is one window."""
+    than a window is one window. Literal windows hold the words themselves and no values; there is one for each
+    run of as many words as a length in ``short`` says, or by default for each text shorter than a window. Other
+    windows have literal length 0."""
     words = find_words(texts, NOT_ALPHANUMERIC, fold_case=True)
     n = len(words.hashes)
     data = texts.data
@@ -61,38 +68,44 @@ def template_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         kind[after_number & np.isin(words.hashes, _unit_hashes())] = 3
         kind[number] = 1
     template = np.choose(kind, [words.hashes, NUMBER, NAME, UNIT]) if n else words.hashes
-    windows, at = window_hashes(template, words.text, WINDOW)
-    length = np.full(len(at), WINDOW)
-    counts = np.bincount(words.text, minlength=len(texts))
-    for i in np.flatnonzero((counts > 0) & (counts < WINDOW)):
-        lo = np.searchsorted(words.text, i)
-        whole, _ = window_hashes(template[lo : lo + counts[i]], words.text[lo : lo + counts[i]], int(counts[i]))
-        windows, at, length = np.append(windows, whole), np.append(at, lo), np.append(length, counts[i])
+    bounds = words.bounds(len(texts))
+    counts = np.diff(bounds)[words.text]
+    parts = [(*window_hashes(template, words.text, WINDOW), WINDOW, 0)]
+    for size in range(1, WINDOW):
+        whole = np.flatnonzero(counts == size)
+        found, first = window_hashes(template[whole], words.text[whole], size)
+        parts.append((found, whole[first], size, 0))
+        if short is None or size in short:
+            inside = whole if short is None else np.arange(n)
+            found, first = window_hashes(words.hashes[inside], words.text[inside], size)
+            parts.append((found, inside[first], size, size))
+    windows, at = (np.concatenate([x[k] for x in parts]) for k in (0, 1))
+    length, literal = (np.repeat([x[k] for x in parts], [len(x[0]) for x in parts]) for k in (2, 3))
 
     def values(which: np.ndarray) -> list[list[str]]:
         return [
-            [data[words.starts[k] : words.ends[k]].tobytes().decode("utf-8", "replace").lower() for k in range(at[w], at[w] + length[w]) if kind[k]]
+            [data[words.starts[k] : words.ends[k]].tobytes().decode("utf-8", "replace").lower() for k in range(at[w], at[w] + length[w]) if kind[k] and not literal[w]]
             for w in which
         ]
 
     owner = words.text[at] if n else at
-    return windows, owner, at - words.bounds(len(texts))[owner], values
+    return windows, owner, at - bounds[owner], literal, values
 
 
-def _windows(wanted: np.ndarray | None):
+def _windows(wanted: np.ndarray | None = None, short: Collection[int] | None = None):
     """Window, values and place of every window of each text; with ``wanted``, only windows whose bit is set there."""
 
     def compute(column: pa.Array) -> list:
         out = []
         for texts in slices(column):
-            windows, owner, place, values = template_windows(texts)
+            windows, owner, place, literal, values = template_windows(texts, short)
             found = np.arange(len(windows))
             if wanted is not None:
                 bit = windows >> np.uint64(64 - FILTER_BITS)
                 found = np.flatnonzero((wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1))
             rows = [[] for _ in range(len(texts))]
-            for w, i, at, filled in zip(windows[found].view(np.int64).tolist(), owner[found].tolist(), place[found].tolist(), values(found)):
-                rows[i].append({"window": w, "filled": filled, "at": at})
+            for w, i, at, n, filled in zip(*(x[found].tolist() for x in (windows.view(np.int64), owner, place, literal)), values(found)):
+                rows[i].append({"window": w, "filled": filled, "at": at, "literal": n})
             out += rows
         return [out]
 
@@ -129,19 +142,20 @@ def leaked_items(
     Null or empty texts and rows without an id match nothing. Rows that share an id count as one text.
     A filter of fixed size, built from the benchmark, is broadcast so that only windows which may match
     leave the tasks that read the documents; the join on window hashes decides."""
-    fields = "found array<struct<window: long, filled: array<string>, at: long>>"
-    items = map_column(benchmark.where(F.col(item_column).isNotNull()), item_text_column, [item_column], fields, _windows(None))
+    fields = "found array<struct<window: long, filled: array<string>, at: long, literal: int>>"
+    items = map_column(benchmark.where(F.col(item_column).isNotNull()), item_text_column, [item_column], fields, _windows())
     items = items.select(F.col(item_column).alias("_item"), F.explode("found").alias("_f"))
-    items = stored(items.select("_item", F.col("_f.window").alias("_window"), F.col("_f.filled").alias("_theirs"), F.col("_f.at").alias("_place")).distinct(), "benchmark-windows")
-    sizes = items.groupBy("_item").agg(F.count_distinct("_window").alias("_windows"))
+    items = stored(items.select("_item", F.col("_f.window").alias("_window"), F.col("_f.filled").alias("_theirs"), F.col("_f.at").alias("_place"), F.col("_f.literal").alias("_literal")).distinct(), "benchmark-windows")
+    sizes = items.groupBy("_item").agg(F.count_distinct(F.when(F.col("_literal") == 0, F.col("_window"))).alias("_windows"))
     bit = F.shiftrightunsigned("_window", 64 - FILTER_BITS)
     blocks = items.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(_window, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
     wanted = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     for at, bits in blocks.toLocalIterator():
         wanted[at] = np.uint64(bits & (2**64 - 1))
+    short = {r._literal for r in items.where("_literal > 0").select("_literal").distinct().collect()}
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
-    hits = map_column(docs.where(F.col(id_column).isNotNull()), text_column, [id_column], fields, lambda column: _windows(shared.value)(column))
+    hits = map_column(docs.where(F.col(id_column).isNotNull()), text_column, [id_column], fields, lambda column: _windows(shared.value, short)(column))
     hits = hits.select(F.col(id_column).alias("_id"), F.explode("found").alias("_f"))
     hits = hits.select("_id", F.col("_f.window").alias("_window"), F.col("_f.filled").alias("_ours"), F.col("_f.at").alias("_at"))
     matches = stored(hits.join(items, "_window"), "window-matches")
@@ -159,7 +173,7 @@ def leaked_items(
     agree = F.forall(F.arrays_zip("_theirs", "_ours"), lambda p: F.element_at("_map", p["_theirs"]) == p["_ours"])
     consistent = matches.join(fixed, group, "left").where((F.size("_theirs") == 0) | agree)
     matched = consistent.groupBy(*group, "_windows").agg(F.count_distinct("_window").alias("matched"))
-    found = matched.groupBy("_id", "_item", "_windows").agg(F.max("matched").alias("matched")).where(enough)
+    found = matched.groupBy("_id", "_item", "_windows").agg(F.least(F.max("matched"), F.col("_windows")).alias("matched")).where(enough)
     return found.select(F.col("_id").alias(id_column), F.col("_item").alias(item_column), "matched", F.col("_windows").alias("windows"))
 
 

@@ -176,3 +176,12 @@ def test_a_question_is_found_beside_its_variants(spark):
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
     benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
     assert {r.doc_id for r in leaked_items(docs, benchmark).collect()} == {0, 1, 2, 3}
+
+
+def test_short_questions_are_found_inside_documents(spark):
+    draw = random.Random(5)
+    texts = [f"{prose(draw, 40)} who painted Guernica? {prose(draw, 9)}", f"{prose(draw, 40)} Who painted Olympia?", "Who painted Olympia?", "Who painted", "Who painted Guernica?"]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(1, "Who painted Guernica?"), (2, QUESTIONS[2])], "item_id long, text string")
+    found = leaked_items(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.matched, r.windows) for r in found} == {(i, 1, 1, 1) for i in (0, 2, 4)}
