@@ -29,7 +29,8 @@ REPEAT_WINDOW = 3
 class CompressionBands:
     """Allowed ratio of plain to compressed size. ``whole`` and ``chunk`` list (bytes below which the
     band applies, lowest ratio, highest ratio), shortest first; the last band has no upper length.
-    A text is rejected if its own ratio leaves its band or more than ``max_outside`` of its chunks do."""
+    A text is rejected if its own ratio leaves its band or more than ``max_outside`` of its chunks do. A last
+    chunk under half the full length counts by its length, so that a short tail alone decides nothing."""
 
     level: int = 3
     chunk_bytes: int = 4096
@@ -56,9 +57,10 @@ def compression_verdict(text: bytes, bands: CompressionBands, packer: zstandard.
         return 1.0, 0.0, True
     ratio = len(text) / len(packer.compress(text))
     chunks = [text[i : i + bands.chunk_bytes] for i in range(0, len(text), bands.chunk_bytes)]
+    weights = [1.0] * len(chunks)
     if len(chunks) > 1 and len(chunks[-1]) < bands.chunk_bytes // 2:
-        chunks.pop()
-    outside = sum(not in_band(bands.chunk, len(c), len(c) / len(packer.compress(c))) for c in chunks) / len(chunks)
+        weights[-1] = len(chunks[-1]) / bands.chunk_bytes
+    outside = sum(w for w, c in zip(weights, chunks) if not in_band(bands.chunk, len(c), len(c) / len(packer.compress(c)))) / sum(weights)
     return ratio, outside, in_band(bands.whole, len(text), ratio) and outside <= bands.max_outside
 
 

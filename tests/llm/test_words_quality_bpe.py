@@ -8,10 +8,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from basketry.llm import words as words_module
 from basketry.llm.bpe import BytePairEncoder, decode_ids, encode_texts
-from basketry.llm.quality import text_quality
+from basketry.llm.quality import CompressionBands, compression_verdict, text_quality
 from basketry.llm.words import find_words, slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -117,3 +118,11 @@ def test_documents_survive_encoding_and_decoding(odd_docs, tokenizer):
     assert all(r.decoded == (ODD_TEXTS[r.doc_id] or "") for r in both)
     none = encode_texts(odd_docs.limit(0), tokenizer)
     assert none.columns == ["doc_id", "ids"] and none.count() == 0
+
+
+def test_a_short_last_chunk_counts_by_its_length():
+    draw = random.Random(6)
+    prose = " ".join("".join(draw.choices("etaoinshr", k=draw.randrange(2, 9))) for _ in range(2000)).encode()
+    passes = lambda text: compression_verdict(text, CompressionBands(), zstandard.ZstdCompressor(level=3))[2]
+    assert passes(prose[:6000]) and passes(prose[:4096] + b"=" * 100)
+    assert not passes(prose[:4096] + b"buy now " * 238)
