@@ -1,4 +1,5 @@
-"""The operators applied to a folder of tables: ``documents``, ``pages``, ``benchmark``, ``labels`` and ``conversations``."""
+"""The operators applied to a folder of tables: ``documents``, ``pages``, ``benchmark``, ``labels``,
+``conversations`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from .bpe import decode_ids, encode_texts
 from .chat import rotate_perspectives
+from .clustering import cluster_vectors
 from .decontamination import leaked_items
 from .language import fit_languages, identify_languages
 from .near_duplicates import near_duplicate_groups
@@ -17,6 +19,7 @@ from .passages import remove_repeated_passages
 from .quality import text_quality
 from .toxicity import fit_toxicity, toxicity_scores
 from .url_filter import Rule, fit_url_model, host_and_path, judge_urls, matching_rule
+from .vector_duplicates import near_duplicate_vectors
 from .warc import mark_revisits, read_archives, write_archives
 
 URL_RULES = [
@@ -109,3 +112,13 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(docs, table(spark, folder, "labels").where(fold(5) != 0))
     found = toxicity_scores(docs, model)
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def group_near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label that point almost the same way."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster among forty, and how tight the clusters are."""
+    return cluster_vectors(table(spark, folder, "embeddings"))
