@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date, utc_week_monday
-from ..operators.pairs import distinct_pairs, pair_support
+from ..operators.pairs import blocked_self_join, distinct_pairs, frequent_items, pair_support
 from ..sources import tables
 from .clicks import product_clicks
 
@@ -152,6 +152,26 @@ def trending_pairs(sales: DataFrame, week: dt.date | str = "2026-03-02", k: int
     )
 
 
+def pair_revenue(sales: DataFrame, min_tickets: int = 2) -> DataFrame:
+    """``(pid1, pid2, tickets, revenue)``: what both products of a pair earned on the tickets that hold both.
+
+    Lines equal in every column are reloads and count once. Each product's amount is added up per ticket before
+    products are paired, so several lines of one don't multiply the other's. Returns subtract, and a line without a
+    quantity or price earns nothing. Sums are exact decimals."""
+    lines = sales.where(F.col("ss_ticket_number").isNotNull() & F.col("ss_item_sk").isNotNull()).distinct()
+    amount = F.coalesce(F.col("ss_quantity").cast("decimal(10,0)") * F.col("ss_sales_price"), F.lit(0))
+    rows = lines.groupBy(F.col("ss_ticket_number").alias("ticket"), F.col("ss_item_sk").alias("item"))
+    rows = rows.agg(F.sum(amount).cast("decimal(27,2)").alias("amount"))
+    if min_tickets > 1:
+        rows = rows.join(frequent_items(rows, "item", ["ticket"], min_tickets), "item", "left_semi")
+    pairs = blocked_self_join(rows, ["ticket"], "item", ["amount"])
+    return (
+        pairs.groupBy(F.col("l_item").alias("pid1"), F.col("r_item").alias("pid2"))
+        .agg(F.count("*").alias("tickets"), F.sum(F.col("l_amount") + F.col("r_amount")).cast("decimal(28,2)").alias("revenue"))
+        .where(F.col("tickets") >= min_tickets)
+    )
+
+
 def customer_basket_pairs(sales: DataFrame, min_customers: int = 3) -> DataFrame:
     """Pairs of products both bought by at least ``min_customers`` customers, on any tickets."""
     rows = sales.where(F.col("ss_customer_sk").isNotNull() & F.col("ss_item_sk").isNotNull()).select(
@@ -263,6 +283,10 @@ def trending_pairs_job(spark: SparkSession, root: str) -> DataFrame:
     return trending_pairs(tables.store_sales(spark, root))
 
 
+def pair_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    return pair_revenue(tables.store_sales(spark, root))
+
+
 def customer_basket_pairs_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_basket_pairs(tables.store_sales(spark, root))
 

@@ -106,3 +106,7 @@ def kv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def product_dim(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "product_dim")
+
+
+def shoppers(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "shoppers")

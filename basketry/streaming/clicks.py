@@ -5,6 +5,7 @@ Every job writes through a checkpoint, so a stopped job restarts where it left o
 repeating rows:
 
 * :func:`start_click_dedup` - each click id once (the first received copy), appended to a table;
+* :func:`start_cart_offers` - companions of every product put in a cart, appended to a table;
 * :func:`start_click_sessions` - finished sessions (thirty idle minutes close one) appended to a table;
 * :func:`start_session_pair_counts` - running counts of products viewed together per session;
 * :func:`start_item_views` - views per product and five-minute window, added up as clicks arrive.
@@ -70,6 +71,52 @@ def read_dedup_clicks(spark: SparkSession, sink: str) -> DataFrame:
     return AppendLog(spark, sink, WEB_CLICKSTREAMS).read()
 
 
+CLICKS_SEEN = T.StructType([T.StructField("wcs_click_sk", T.LongType()), T.StructField("wcs_received_ts", T.TimestampType())])
+CART_OFFERS = T.StructType(
+    [
+        T.StructField("wcs_click_sk", T.LongType()),
+        T.StructField("visitor", T.LongType()),
+        T.StructField("item", T.LongType()),
+        T.StructField("offer", T.LongType()),
+        T.StructField("rank", T.IntegerType()),
+    ]
+)
+
+
+def start_cart_offers(
+    clicks: DataFrame, companions: DataFrame, sink: str, checkpoint: str, k: int = 3, trigger: dict | None = None
+) -> StreamingQuery:
+    """Answer every product put in a cart with its ``k`` best ``companions`` (``item``, ``partner``, ``rank``),
+    appended to the Parquet table at ``sink``.
+
+    Only the copy of a click that was received first counts, whatever later copies say, so the ids of all clicks are
+    remembered for 48 hours of receive time. ``companions`` should be a stored table: every micro-batch joins it. A
+    replayed micro-batch overwrites its own offers, and no click is too late."""
+    spark = clicks.sparkSession
+    seen, offers = AppendLog(spark, f"{sink}/clicks", CLICKS_SEEN), AppendLog(spark, f"{sink}/offers", CART_OFFERS)
+    best = companions.where(F.col("rank") <= k).select("item", F.col("partner").alias("offer"), "rank")
+
+    def answer(batch: DataFrame, epoch: int) -> None:
+        firsts = dedup_clicks(batch.drop("wcs_referrer")).persist()
+        low = firsts.agg(F.min("wcs_received_ts")).first()[0]
+        if low is not None:
+            horizon = low - dt.timedelta(milliseconds=REDELIVERY_WINDOW_MS)
+            known = seen.read_before(epoch).where(F.col("wcs_received_ts") >= F.lit(horizon)).select("wcs_click_sk")
+            new = firsts.join(known, "wcs_click_sk", "left_anti")
+            carts = new.where((norm_label("wcs_action") == "cart") & F.col("wcs_item_sk").isNotNull())
+            carts = carts.select("wcs_click_sk", F.col("wcs_user_sk").alias("visitor"), F.col("wcs_item_sk").alias("item"))
+            offers.write(carts.join(best, "item").select(*CART_OFFERS.fieldNames()), epoch)
+            seen.write(new.select(*CLICKS_SEEN.fieldNames()), epoch)
+        firsts.unpersist()
+
+    writer = clicks.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_cart_offers(spark: SparkSession, sink: str) -> DataFrame:
+    return AppendLog(spark, f"{sink}/offers", CART_OFFERS).read()
+
+
 def session_stream(clicks: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Finished sessions ``(visitor, session_start, session_end, clicks, items)`` of known visitors.
 
