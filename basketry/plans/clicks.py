@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_text, max_basket_size, norm_label, pairs_of
-from ..operators.caps import basket_sizes, cap_rows
+from ..operators.caps import basket_sizes, cap_rows, keeps_small_baskets
 from ..operators.pairs import target_pair_counts, text_pair_counts
 from ..operators.sequence import CHUNK, with_position
 from ..sources import tables
@@ -37,7 +37,7 @@ def product_clicks(clicks: DataFrame) -> DataFrame:
 def capped_views(clicks: DataFrame, max_pairs: int = DEFAULT_MAX_PAIRS) -> DataFrame:
     """Visitor baskets in click order, each cut to its last ``n mod (L+1)`` rows."""
     rows = product_clicks(clicks).select("wcs_user_sk", "wcs_item_sk", "wcs_click_ts", "wcs_click_sk")
-    return cap_rows(rows, max_pairs, "wrap", click_order(), key=VISITOR)
+    return cap_rows(rows, max_pairs, "wrap", click_order(), key=VISITOR, chunk=F.date_trunc("hour", "wcs_click_ts"))
 
 
 def viewed_together(
@@ -57,7 +57,7 @@ def viewed_together(
 
 def viewed_pair_counts(clicks: DataFrame, max_pairs: int = DEFAULT_MAX_PAIRS) -> DataFrame:
     """Every text-ordered pair of the capped visitor baskets, with how often it is emitted."""
-    return text_pair_counts(capped_views(clicks, max_pairs), "wcs_item_sk", key=VISITOR, bounded=True)
+    return text_pair_counts(capped_views(clicks, max_pairs), "wcs_item_sk", key=VISITOR, bounded=keeps_small_baskets(max_pairs))
 
 
 def top_viewed_together(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date, utc_week_monday
-from ..operators.pairs import blocked_self_join, distinct_pairs, frequent_items, pair_support
+from ..operators.pairs import DEFAULT_BLOCK, blocked_self_join, distinct_pairs, frequent_items, pair_support
 from ..sources import tables
 from .clicks import product_clicks
 
@@ -186,7 +186,7 @@ def viewed_vs_sold_pairs(
 ) -> DataFrame:
     """Per pair, visitors who viewed both (visitor baskets up to ``max_items`` products) beside
     tickets that sold both; pairs where either count reaches ``min_count``."""
-    viewed = pair_support(visitor_sets(clicks, max_items), "item", ["visitor"], 1, bounded=True)
+    viewed = pair_support(visitor_sets(clicks, max_items), "item", ["visitor"], 1, bounded=max_items <= DEFAULT_BLOCK)
     sold = pair_support(ticket_sets(sales), "item", ["ticket"], 1)
     both = viewed.select("pid1", "pid2", F.col("support").alias("viewed")).join(
         sold.select("pid1", "pid2", F.col("support").alias("sold")), ["pid1", "pid2"], "full"
@@ -203,7 +203,7 @@ def item_similarity_cosine(clicks: DataFrame, min_common: int = 2, max_items: in
     """Cosine similarity of products over the visitors who clicked them."""
     baskets = visitor_sets(clicks, max_items)
     counts = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = pair_support(baskets, "item", ["visitor"], min_common, bounded=True)
+    pairs = pair_support(baskets, "item", ["visitor"], min_common, bounded=max_items <= DEFAULT_BLOCK)
     a = counts.select(F.col("item").alias("pid1"), F.col("_n").alias("_na"))
     b = counts.select(F.col("item").alias("pid2"), F.col("_n").alias("_nb"))
     return pairs.join(a, ["pid1"]).join(b, ["pid2"]).select(

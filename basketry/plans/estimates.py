@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.caps import keeps_small_baskets
 from ..operators.pairs import text_pair_contributions
 from ..operators.sketches import count_min_estimates, misra_gries_heavy_hitters
 from ..sources import tables
@@ -31,7 +32,7 @@ def approx_distinct_customers_per_pair(sales: DataFrame, items: DataFrame, rsd:
 
 def viewed_pair_contributions(clicks: DataFrame, max_pairs: int = 500) -> DataFrame:
     """What each capped visitor basket adds to each text-ordered viewed pair."""
-    return text_pair_contributions(capped_views(clicks, max_pairs), "wcs_item_sk", key=VISITOR, bounded=True)
+    return text_pair_contributions(capped_views(clicks, max_pairs), "wcs_item_sk", key=VISITOR, bounded=keeps_small_baskets(max_pairs))
 
 
 def approx_pair_counts_sketch(clicks: DataFrame, max_pairs: int = 500, epsilon: float = 1e-4) -> DataFrame:

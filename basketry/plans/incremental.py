@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import utc_date
-from ..operators.caps import cap_rows
+from ..operators.caps import cap_rows, keeps_small_baskets
 from ..operators.keys import KEY, with_basket_key
 from ..operators.pairs import text_pair_counts
 from ..session import scratch_path
 from ..sources import tables
-from .sales import ticket_order
+from .sales import ticket_chunk, ticket_order
 
 COUNTS_SCHEMA = T.StructType(
     [T.StructField("pid1", T.LongType()), T.StructField("pid2", T.LongType()), T.StructField("cnt", T.LongType())]
@@ -43,8 +43,8 @@ def daily_pair_counts_batch(sales: DataFrame, max_pairs: int = 500) -> DataFrame
         "ss_ticket_number",
     )
     key = ["_d", *KEY]
-    kept = cap_rows(rows, max_pairs, "wrap", ticket_order(), key=key)
-    return text_pair_counts(kept, "ss_item_sk", key=key, bounded=True)
+    kept = cap_rows(rows, max_pairs, "wrap", ticket_order(), key=key, chunk=ticket_chunk())
+    return text_pair_counts(kept, "ss_item_sk", key=key, bounded=keeps_small_baskets(max_pairs))
 
 
 class PairCountTable:

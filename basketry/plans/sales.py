@@ -13,11 +13,11 @@ import datetime as dt
 import time
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_text, norm_label
-from ..operators.caps import POLICIES, cap_rows
+from ..operators.caps import POLICIES, cap_rows, keeps_small_baskets
 from ..operators.keys import with_basket_key
 from ..operators.pairs import distinct_pairs, text_pair_counts
 from ..sources import tables
@@ -60,6 +60,11 @@ def ticket_order() -> list:
     return [F.col("ss_line"), as_text("ss_item_sk")]
 
 
+def ticket_chunk() -> Column:
+    """Splits a huge ticket along :func:`ticket_order`: by line number and the first digits of the item."""
+    return F.struct("ss_line", F.substring(as_text("ss_item_sk"), 1, 2))
+
+
 def sold_together(
     sales: DataFrame,
     items: DataFrame,
@@ -76,8 +81,8 @@ def sold_together(
     pair is emitted; pairs emitted more than ``count_above`` times are returned with their count.
     """
     lines = sold_lines(sales, items, categories, stores, category_names)
-    kept = cap_rows(ticket_rows(lines), max_pairs, "wrap", ticket_order())
-    counts = text_pair_counts(kept, "ss_item_sk", bounded=True)
+    kept = cap_rows(ticket_rows(lines), max_pairs, "wrap", ticket_order(), chunk=ticket_chunk())
+    counts = text_pair_counts(kept, "ss_item_sk", bounded=keeps_small_baskets(max_pairs))
     return counts.where(F.col("cnt") > F.lit(count_above)).select(*PAIR_COLUMNS)
 
 
@@ -112,9 +117,9 @@ def sold_pair_counts_by_policy(
     rows = ticket_rows(sold_lines(sales, items, categories, stores))
     kept = None
     for policy in policies:
-        part = cap_rows(rows, max_pairs, policy, ticket_order()).withColumn("policy", F.lit(policy))
+        part = cap_rows(rows, max_pairs, policy, ticket_order(), chunk=ticket_chunk()).withColumn("policy", F.lit(policy))
         kept = part if kept is None else kept.unionByName(part)
-    counts = text_pair_counts(kept, "ss_item_sk", groups=["policy"], bounded=True)
+    counts = text_pair_counts(kept, "ss_item_sk", groups=["policy"], bounded=keeps_small_baskets(max_pairs))
     return counts.where(F.col("cnt") > F.lit(count_above)).select("policy", *PAIR_COLUMNS)
 
 
@@ -132,7 +137,7 @@ def customer_pair_rows(
         F.col("ss_ticket_number").alias("ticket"), F.col("ss_item_sk").alias("item"), "ss_customer_sk"
     )
     kept = cap_rows(rows, max_pairs, "drop", key=["ticket"])
-    pairs = distinct_pairs(kept, "item", ["ticket"], bounded=True)
+    pairs = distinct_pairs(kept, "item", ["ticket"], bounded=keeps_small_baskets(max_pairs))
     buyers = kept.where(F.col("ss_customer_sk").isNotNull()).select("ticket", "ss_customer_sk").distinct()
     return pairs.join(buyers, ["ticket"]).select("pid1", "pid2", "ss_customer_sk")
 

@@ -40,11 +40,11 @@ def write_result_table(
 
 
 def publish_result(df: DataFrame, name: str, cluster_by: Sequence[str] | None = None) -> DataFrame:
-    """Fill the result table ``name`` anew and return its rows.
+    """Drop and recreate the result table ``result_<name>`` and return its rows.
 
-    Every run writes its own folder and points the catalog's table there, so a rerun replaces the result
-    and a reader of the earlier one is not disturbed."""
-    path = scratch_path(df.sparkSession, f"result-{name}")
+    The table always lies in ``results/<name>`` of the session's warehouse folder, so a rerun replaces the result
+    and a reader of that folder finds the current one only. Rows returned by an earlier run can't be read any more."""
+    path = f"{df.sparkSession.conf.get('spark.sql.warehouse.dir').rstrip('/')}/results/{name}"
     write_result_table(df, path, name=f"result_{name}", cluster_by=cluster_by)
     return df.sparkSession.read.schema(df.schema).csv(path)
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import norm_label
-from ..operators.pairs import pair_support
+from ..operators.pairs import DEFAULT_BLOCK, pair_support
 from ..plans.sessions import dedup_clicks
 from ..sources.tables import WEB_CLICKSTREAMS
 from .upsert import AppendLog, UpsertTable
@@ -172,7 +172,7 @@ def start_session_pair_counts(
     def merge(batch: DataFrame, epoch: int) -> None:
         small = batch.where(F.size("items") <= F.lit(max_items))
         rows = small.select("visitor", "session_start", F.explode("items").alias("item"))
-        delta = pair_support(rows, "item", ["visitor", "session_start"], 1, bounded=True)
+        delta = pair_support(rows, "item", ["visitor", "session_start"], 1, bounded=max_items <= DEFAULT_BLOCK)
         table.merge(delta.select("pid1", "pid2", F.col("support").alias("sessions")), str(epoch))
 
     writer = session_stream(clicks, lateness).writeStream.foreachBatch(merge)

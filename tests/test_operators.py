@@ -68,6 +68,16 @@ def test_policies_on_small_baskets(spark, budget, policy):
     assert total == POLICY_TOTALS[budget][policy]
 
 
+@pytest.mark.parametrize("policy, first, last", [("wrap", 6003, 7000), ("head", 1, 3000)])
+def test_huge_baskets_under_a_large_budget(spark, policy, first, last):
+    """Baskets over 3,000 lines are cut in chunks; null keys and smaller baskets are left alone."""
+    rows = [(None, i // 7, str(i)) for i in range(1, 7001)] + [("small", i, "a") for i in range(3000)]
+    frame = with_basket_key(spark.createDataFrame(rows, "basket string, seq long, item string").repartition(6), "basket")
+    kept = cap_rows(frame, 3000 * 2999 // 2, policy, [F.col("seq"), F.col("item").cast("long")], chunk=F.floor(F.col("seq") / 50)).collect()
+    assert sorted(int(r.item) for r in kept if r.basket is None) == list(range(first, last + 1))
+    assert sum(r.basket == "small" for r in kept) == 3000
+
+
 def test_wrap_keeps_the_tail(spark):
     kept = cap_rows(rows_df(spark, LINES), 3, "wrap", [F.col("seq")])
     pairs = {(r.pid1, r.pid2): r.cnt for r in text_pair_counts(kept, "item").collect()}

@@ -1,24 +1,34 @@
-"""Physical plans: filters reach the scan, caps limit before the shuffle, no all-pairs products."""
+"""Physical plans: filters reach the scan, caps limit before the shuffle, no all-pairs products.
+
+Jobs that write a table return what they wrote, so their plans are those of the functions below the jobs."""
 
 import os
 
 import pytest
 
+from basketry.functions.columns import DEFAULT_MAX_PAIRS
+from basketry.operators.caps import cap_rows
 from basketry.plans import baskets, clicks, cooccurrence, estimates, quality, reducer, sales, sessions
+from basketry.sources import tables
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def over(function, *names):
+    """``function`` as a job over the tables ``names``."""
+    return lambda spark, folder: function(*[tables.read_table(spark, folder, n) for n in names])
+
+
 BATCH_JOBS = {
-    "sold_together": sales.sold_together_job,
-    "viewed_together": clicks.viewed_together_job,
-    "sold_together_by_customers": sales.sold_together_by_customers_job,
-    "top_viewed_together": clicks.top_viewed_together_job,
+    "sold_together": over(sales.sold_together, "store_sales", "product_dim"),
+    "viewed_together": over(clicks.viewed_together, "web_clickstreams"),
+    "sold_together_by_customers": over(sales.sold_together_by_customers, "store_sales", "product_dim"),
+    "top_viewed_together": over(clicks.top_viewed_together, "web_clickstreams"),
     "sold_pair_counts_by_policy": sales.sold_pair_counts_by_policy_job,
     "viewed_pair_counts": clicks.viewed_pair_counts_job,
-    "reduce_kv_pairs": reducer.reduce_kv_pairs_job,
+    "reduce_kv_pairs": over(reducer.reduce_kv_pairs, "kv_lines"),
     "basket_pairs_head_capped": reducer.basket_pairs_head_capped_job,
     "kv_key_runs": reducer.kv_key_runs_job,
     "anchor_pairs": baskets.anchor_pairs_job,
@@ -33,7 +43,7 @@ BATCH_JOBS = {
     "click_sessions": sessions.click_sessions_job,
     "session_viewed_together": sessions.session_viewed_together_job,
     "view_to_buy_pairs": sessions.view_to_buy_pairs_job,
-    "store_sales_validate": quality.store_sales_validate_job,
+    "store_sales_validate": over(quality.validate_sales, "store_sales", "product_dim"),
     "approx_pair_counts_sketch": estimates.approx_pair_counts_sketch_job,
     "number_repeat_views": clicks.number_repeat_views_job,
 }
@@ -47,6 +57,7 @@ def folder(data_dir):
 @pytest.mark.parametrize("name", sorted(BATCH_JOBS))
 def test_no_all_pairs_product(spark, folder, name):
     plan = plan_of(BATCH_JOBS[name](spark, folder))
+    assert any(column in plan for column in ("ss_item_sk", "wcs_", "line_no")), "the plan must read its tables"
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
 
@@ -59,13 +70,13 @@ def test_core_jobs_stay_in_the_jvm(spark, folder, name):
 
 
 def test_filters_and_columns_reach_the_scan(spark, folder):
-    plan = plan_of(sales.sold_together_job(spark, folder))
+    plan = plan_of(BATCH_JOBS["sold_together"](spark, folder))
     assert "PushedFilters: [In(ss_store_sk" in plan or "PushedFilters: [IsNotNull(ss_item_sk), In(ss_store_sk" in plan
     assert "ReadSchema: struct<ss_ticket_number:bigint,ss_line:int,ss_item_sk:bigint,ss_store_sk:bigint>" in plan
 
 
 def test_cap_limits_before_the_shuffle(spark, folder):
-    plan = plan_of(sales.sold_together_job(spark, folder))
+    plan = plan_of(BATCH_JOBS["sold_together"](spark, folder))
     # A partial WindowGroupLimit sits below the exchange that feeds the final one.
     assert plan.count("WindowGroupLimit") >= 2
 
@@ -78,3 +89,11 @@ def test_one_basket_filter_is_pushed(spark, folder):
 def test_date_range_reaches_the_scan(spark, folder):
     plan = plan_of(sales.sold_together_over_range_job(spark, folder))
     assert "GreaterThanOrEqual(ss_sold_ts" in plan and "LessThan(ss_sold_ts" in plan
+
+
+@pytest.mark.parametrize("policy", ["wrap", "head"])
+def test_huge_budgets_sort_no_whole_basket(spark, folder, policy):
+    lines = sales.ticket_rows(tables.store_sales(spark, folder))
+    plan = plan_of(cap_rows(lines, DEFAULT_MAX_PAIRS, policy, sales.ticket_order(), chunk=sales.ticket_chunk()))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("_c#" in line for line in windows)

@@ -165,8 +165,11 @@ def brute_force_reducer(files):
 
 def test_jobs_replace_their_result_tables(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    first, again = sales.sold_together_job(spark, folder), sales.sold_together_job(spark, folder)
-    assert again.count() == first.count() == spark.table("result_sold_together").count() > 0
+    first = sales.sold_together_job(spark, folder)
+    rows, place = first.count(), {os.path.dirname(path) for path in first.inputFiles()}
+    again = sales.sold_together_job(spark, folder)
+    assert again.count() == rows == spark.table("result_sold_together").count() > 0
+    assert {os.path.dirname(path) for path in again.inputFiles()} == place and len(place) == 1
     for path in again.inputFiles():
         rows = [tuple(map(int, line.split(","))) for line in open(path.removeprefix("file://"))]
         assert rows == sorted(rows, key=lambda r: (r[0], r[2], r[1]))
