@@ -1,7 +1,10 @@
 """Find documents that hold benchmark questions, also with other numbers, names or units filled in.
 
 Every text becomes a template: numbers, names and units of measurement give way to typed placeholders.
-Windows of five template words are hashed and joined with the benchmark's windows. A match of placeholders
+Windows of five template words are hashed and joined with the benchmark's windows. Capitals mark a name only where
+most words around are in lower case, so a window with names is looked for with the names as they stand too, and
+a question is found in capitals as well. A window must hold a word of its own: one of placeholders alone would fit
+any list of numbers or names, and is compared word for word. A match of placeholders
 counts only where the filled-in values are consistent: each value of the question must stand for one and
 the same value throughout an occurrence. A document may hold a question several times with different values,
 as exercise pages do, so windows are told apart by where they lie in the document and in the question.
@@ -10,7 +13,7 @@ A question shorter than a window is looked for word for word.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +22,11 @@ from pyspark.sql import functions as F
 
 from .frames import map_column
 from .near_duplicates import stored
-from .words import NOT_ALPHANUMERIC, Texts, find_words, mix, slices, window_hashes
+from .words import NOT_ALPHANUMERIC, Texts, Words, find_words, mix, slices, window_hashes
 
 WINDOW = 5
+#: Words on either side of a capital letter that tell whether it marks a name.
+AROUND = 4
 MIN_PERCENT = 80
 #: Units of measurement and currency that follow a number.
 UNITS = (
@@ -38,58 +43,83 @@ def _unit_hashes() -> np.ndarray:
     return find_words(next(slices(pa.array([" ".join(UNITS)])))).hashes
 
 
-def template_windows(
-    texts: Texts, short: Collection[int] | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, callable]:
-    """Hash, owning text, place (in words) and literal length of every window, and a function that lists the
-    filled-in values of the windows at given positions.
+def word_kinds(texts: Texts, words: Words) -> np.ndarray:
+    """1 for a number, 2 for a name, 3 for a unit of measurement, 0 for any other word.
 
-    Words are runs of letters and digits, lower-cased. A word of digits is a number; a unit is a word of
-    ``UNITS`` after a number; a name starts with a capital letter inside a sentence. A text with fewer words
-    than a window is one window. Literal windows hold the words themselves and no values; there is one for each
-    run of as many words as a length in ``short`` says, or by default for each text shorter than a window. Other
-    windows have literal length 0."""
-    words = find_words(texts, NOT_ALPHANUMERIC, fold_case=True)
-    n = len(words.hashes)
-    data = texts.data
+    A word of digits is a number, and a unit is a word of ``UNITS`` after a number. A name starts with a capital
+    letter inside a sentence, while at most half of the ``AROUND`` words on either side do."""
+    n, data = len(words.hashes), texts.data
+    kind = np.zeros(n, np.int8)
+    if not n:
+        return kind
     digits = np.zeros(len(data) + 1, np.int64)
     np.cumsum((data >= 48) & (data <= 57), out=digits[1:])
     stops = np.zeros(len(data) + 1, np.int64)
     np.cumsum(np.isin(data, np.frombuffer(b".!?:\n\"", np.uint8)), out=stops[1:])
-    kind = np.zeros(n, np.int8)
-    if n:
-        number = digits[words.ends] - digits[words.starts] == words.ends - words.starts
-        capital = (data[words.starts] >= 65) & (data[words.starts] <= 90)
-        follows = np.zeros(n, bool)
-        follows[1:] = (words.text[1:] == words.text[:-1]) & (stops[words.starts[1:]] == stops[words.ends[:-1]])
-        after_number = np.zeros(n, bool)
-        after_number[1:] = number[:-1] & (words.text[1:] == words.text[:-1])
-        kind[capital & follows] = 2
-        kind[after_number & np.isin(words.hashes, _unit_hashes())] = 3
-        kind[number] = 1
-    template = np.choose(kind, [words.hashes, NUMBER, NAME, UNIT]) if n else words.hashes
+    number = digits[words.ends] - digits[words.starts] == words.ends - words.starts
+    capital = (data[words.starts] >= 65) & (data[words.starts] <= 90)
+    follows = np.zeros(n, bool)
+    follows[1:] = (words.text[1:] == words.text[:-1]) & (stops[words.starts[1:]] == stops[words.ends[:-1]])
+    capitals, bounds, at = np.append(0, np.cumsum(capital)), words.bounds(len(texts)), np.arange(n)
+    low = np.maximum(at - AROUND, bounds[words.text])
+    high = np.minimum(at + AROUND + 1, bounds[words.text + 1])
+    mostly_lower = 2 * (capitals[high] - capitals[low] - capital) <= high - low - 1
+    after_number = np.zeros(n, bool)
+    after_number[1:] = number[:-1] & (words.text[1:] == words.text[:-1])
+    kind[capital & follows & mostly_lower] = 2
+    kind[after_number & np.isin(words.hashes, _unit_hashes())] = 3
+    kind[number] = 1
+    return kind
+
+
+def template_windows(texts: Texts, short: Collection[int] | None = None) -> tuple[dict[str, np.ndarray], Callable]:
+    """Every window, and a function that lists the filled-in values of the windows at given positions.
+
+    For each window: its hash, the hash of the ``template`` that counts as one window of a question however it is
+    written, its text, its place there (in words), and its ``literal`` length. Words are runs of letters and digits,
+    lower-cased. A text with fewer words than a window is one window. Literal windows hold the words themselves and
+    no values; there is one for each run of as many words as a length in ``short`` says, or by default for each text
+    shorter than a window. Other windows have literal length 0."""
+    words = find_words(texts, NOT_ALPHANUMERIC, fold_case=True)
+    n, data = len(words.hashes), texts.data
+    kind = word_kinds(texts, words)
     bounds = words.bounds(len(texts))
     counts = np.diff(bounds)[words.text]
-    parts = [(*window_hashes(template, words.text, WINDOW), WINDOW, 0)]
+    # The words as they are, with numbers and units replaced, and with names replaced too.
+    written = [words.hashes, *(np.choose(k, [words.hashes, NUMBER, NAME, UNIT]) if n else words.hashes for k in (kind * (kind != 2), kind))]
+    held = np.append(0, np.cumsum(kind > 0)), np.append(0, np.cumsum(kind == 2))
+    parts = []
+
+    def add(which: np.ndarray, size: int, literal: int = 0) -> None:
+        """Windows of ``size`` words from the words ``which``."""
+        forms = [window_hashes(form[which], words.text[which], size) for form in written]
+        first = which[forms[0][1]]
+        if literal:
+            return parts.append((forms[0][0], forms[0][0], first, np.zeros(len(first), int), size, size))
+        alone = held[0][first + size] - held[0][first] == size
+        template = np.where(alone, forms[0][0], forms[2][0])
+        parts.append((template, template, first, np.where(alone, 0, 2), size, 0))
+        named = ~alone & (held[1][first + size] > held[1][first])
+        parts.append((forms[1][0][named], template[named], first[named], np.ones(named.sum(), int), size, 0))
+
+    add(np.arange(n), WINDOW)
     for size in range(1, WINDOW):
         whole = np.flatnonzero(counts == size)
-        found, first = window_hashes(template[whole], words.text[whole], size)
-        parts.append((found, whole[first], size, 0))
+        add(whole, size)
         if short is None or size in short:
-            inside = whole if short is None else np.arange(n)
-            found, first = window_hashes(words.hashes[inside], words.text[inside], size)
-            parts.append((found, inside[first], size, size))
-    windows, at = (np.concatenate([x[k] for x in parts]) for k in (0, 1))
-    length, literal = (np.repeat([x[k] for x in parts], [len(x[0]) for x in parts]) for k in (2, 3))
+            add(whole if short is None else np.arange(n), size, size)
+    hashes, template, at, form = (np.concatenate([x[k] for x in parts]) for k in range(4))
+    length, literal = (np.repeat([x[k] for x in parts], [len(x[0]) for x in parts]) for k in (4, 5))
+    replaced = [(), (1, 3), (1, 2, 3)]
 
     def values(which: np.ndarray) -> list[list[str]]:
         return [
-            [data[words.starts[k] : words.ends[k]].tobytes().decode("utf-8", "replace").lower() for k in range(at[w], at[w] + length[w]) if kind[k] and not literal[w]]
+            [data[words.starts[k] : words.ends[k]].tobytes().decode("utf-8", "replace").lower() for k in range(at[w], at[w] + length[w]) if kind[k] in replaced[form[w]]]
             for w in which
         ]
 
     owner = words.text[at] if n else at
-    return windows, owner, at - bounds[owner], literal, values
+    return {"window": hashes, "template": template, "text": owner, "at": at - bounds[owner], "literal": literal}, values
 
 
 def _windows(wanted: np.ndarray | None = None, short: Collection[int] | None = None):
@@ -98,14 +128,16 @@ def _windows(wanted: np.ndarray | None = None, short: Collection[int] | None = N
     def compute(column: pa.Array) -> list:
         out = []
         for texts in slices(column):
-            windows, owner, place, literal, values = template_windows(texts, short)
-            found = np.arange(len(windows))
+            windows, values = template_windows(texts, short)
+            found = np.arange(len(windows["window"]))
             if wanted is not None:
-                bit = windows >> np.uint64(64 - FILTER_BITS)
+                bit = windows["window"] >> np.uint64(64 - FILTER_BITS)
                 found = np.flatnonzero((wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1))
             rows = [[] for _ in range(len(texts))]
-            for w, i, at, n, filled in zip(*(x[found].tolist() for x in (windows.view(np.int64), owner, place, literal)), values(found)):
-                rows[i].append({"window": w, "filled": filled, "at": at, "literal": n})
+            columns = [windows[c][found] for c in ("text", "window", "template", "at", "literal")]
+            columns[1:3] = [c.view(np.int64) for c in columns[1:3]]
+            for i, w, template, at, n, filled in zip(*(c.tolist() for c in columns), values(found)):
+                rows[i].append({"window": w, "template": template, "filled": filled, "at": at, "literal": n})
             out += rows
         return [out]
 
@@ -142,13 +174,14 @@ def leaked_items(
     Null or empty texts and rows without an id match nothing. Rows that share an id count as one text.
     A filter of fixed size, built from the benchmark, is broadcast so that only windows which may match
     leave the tasks that read the documents; the join on window hashes decides."""
-    fields = "found array<struct<window: long, filled: array<string>, at: long, literal: int>>"
+    fields = "found array<struct<window: long, template: long, filled: array<string>, at: long, literal: int>>"
     items = map_column(benchmark.where(F.col(item_column).isNotNull()), item_text_column, [item_column], fields, _windows())
     items = items.select(F.col(item_column).alias("_item"), F.explode("found").alias("_f"))
-    items = stored(items.select("_item", F.col("_f.window").alias("_window"), F.col("_f.filled").alias("_theirs"), F.col("_f.at").alias("_place"), F.col("_f.literal").alias("_literal")).distinct(), "benchmark-windows")
+    names = {"window": "_written", "template": "_window", "filled": "_theirs", "at": "_place", "literal": "_literal"}
+    items = stored(items.select("_item", *[F.col(f"_f.{c}").alias(name) for c, name in names.items()]).distinct(), "benchmark-windows")
     sizes = items.groupBy("_item").agg(F.count_distinct(F.when(F.col("_literal") == 0, F.col("_window"))).alias("_windows"))
-    bit = F.shiftrightunsigned("_window", 64 - FILTER_BITS)
-    blocks = items.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(_window, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
+    bit = F.shiftrightunsigned("_written", 64 - FILTER_BITS)
+    blocks = items.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(_written, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
     wanted = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     for at, bits in blocks.toLocalIterator():
         wanted[at] = np.uint64(bits & (2**64 - 1))
@@ -157,8 +190,8 @@ def leaked_items(
 
     hits = map_column(docs.where(F.col(id_column).isNotNull()), text_column, [id_column], fields, lambda column: _windows(shared.value, short)(column))
     hits = hits.select(F.col(id_column).alias("_id"), F.explode("found").alias("_f"))
-    hits = hits.select("_id", F.col("_f.window").alias("_window"), F.col("_f.filled").alias("_ours"), F.col("_f.at").alias("_at"))
-    matches = stored(hits.join(items, "_window"), "window-matches")
+    hits = hits.select("_id", F.col("_f.window").alias("_written"), F.col("_f.filled").alias("_ours"), F.col("_f.at").alias("_at"))
+    matches = stored(hits.join(items, "_written"), "window-matches")
 
     enough = F.col("matched") * 100 >= F.col("_windows") * min_percent
     likely = matches.groupBy("_id", "_item").agg(F.count_distinct("_window").alias("matched")).join(sizes, "_item").where(enough)

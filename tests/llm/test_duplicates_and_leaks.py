@@ -185,3 +185,45 @@ def test_short_questions_are_found_inside_documents(spark):
     benchmark = spark.createDataFrame([(1, "Who painted Guernica?"), (2, QUESTIONS[2])], "item_id long, text string")
     found = leaked_items(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id, r.matched, r.windows) for r in found} == {(i, 1, 1, 1) for i in (0, 2, 4)}
+
+
+def holds_question(text, question):
+    """Whether four fifths of the question's five-word windows stand in the text at one distance, each name or number
+    of the question replaced by one and the same value throughout. Names are those of the test's questions."""
+    split = lambda t: re.findall("[a-z0-9]+", t.lower())
+    ours, theirs = split(text), split(question)
+    values = {w.lower() for w in re.findall("(?<=[a-z] )[A-Z][a-z]+|[0-9]+", question)}
+    windows = {tuple("*" if w in values else w for w in theirs[k : k + 5]): k for k in range(len(theirs) - 4)}
+    for shift in range(-len(theirs), len(ours)):
+        stands_for, found = {}, 0
+        for k in sorted(windows.values()):
+            pairs = list(zip(theirs[k : k + 5], ours[k + shift : k + shift + 5])) if k + shift >= 0 else []
+            same = len(pairs) == 5 and all(a == b or a in values and a.isdigit() == b.isdigit() for a, b in pairs)
+            found += same and all(stands_for.setdefault(a, b) == b for a, b in pairs if a in values)
+        if 5 * found >= 4 * len(windows):
+            return True
+    return False
+
+
+def test_capitals_make_no_leaks_and_hide_none(spark):
+    draw = random.Random(6)
+    questions = {i: " ".join(prose(draw, 25).lower().replace(".", "").split() + ["and", "so", "Ann", "had", str(i + 3), "left"]) for i in range(20)}
+    benchmark = {i: q if i % 4 else q.title() for i, q in questions.items()}
+    texts = []
+    for i, question in questions.items():
+        around = [prose(draw, 40), prose(draw, 30)]
+        for text in (question, prose(draw, 30), question.replace("Ann", "Cleo").replace(str(i + 3), "99")):
+            texts += [f"{around[0]} {text} {around[1]}", f"{around[0]} {text} {around[1]}".upper(), f"{around[0]} {text} {around[1]}".title()]
+    texts += [" ".join(draw.choices(["Ann", "Bob", "7", "12"], k=300)), " ".join(map(str, range(300)))]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA).repartition(4)
+    found = {(r.doc_id, r.item_id) for r in leaked_items(docs, spark.createDataFrame(list(benchmark.items()), "item_id long, text string")).collect()}
+    assert found == {(d, i) for d, t in enumerate(texts) for i, q in questions.items() if holds_question(t, q)}
+    assert len(found) == 120
+
+
+def test_many_texts_in_capitals_take_no_longer(spark):
+    """No window of names or numbers alone meets all others: matches stay fewer than documents."""
+    draw = random.Random(7)
+    benchmark = spark.createDataFrame([(i, prose(draw, 30).title()) for i in range(40)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, prose(draw, 300).upper(), None, None) for i in range(1000)], SCHEMA).repartition(8)
+    assert leaked_items(docs, benchmark).count() == 0
