@@ -5,6 +5,10 @@ each bin keeps its smallest. Empty bins borrow from a bin picked by a fixed rand
 densification), so short texts keep their similarity too. Documents that agree in a whole band of bins
 share a bucket; inside a bucket only links to one centre are checked, so a bucket of ``n`` documents
 gives ``n - 1`` candidates, and every candidate is confirmed on the full shingle sets.
+
+Two copies may resemble each other but not the centre. Documents that candidates connect form a family; where its
+members did not all end in one group, those outside the family's largest group are compared with every other
+member, in blocks of bounded size that return one link per document and not the pairs.
 """
 
 from __future__ import annotations
@@ -19,12 +23,17 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from ..session import scratch_path
+from .blocks import groups_within
 from .frames import map_column
 from .words import find_words, mix, slices, window_hashes
 
 BANDS = 24
 BAND_BINS = 4
 BINS = BANDS * BAND_BINS
+#: Shingles in one block of a family comparison (8 MB of hashes, and about as much text).
+BLOCK_SHINGLES = 1 << 20
+#: Shingles whose holders are counted at once.
+COLUMNS = 8192
 EDGES = np.array([-(-(i << 64) // BINS) for i in range(BINS)], np.uint64)
 #: For every bin, the order in which it looks for a filled bin to borrow from.
 BORROW_ORDER = np.argsort(np.random.default_rng(20).random((BINS, BINS)), 1).argsort(1)
@@ -100,16 +109,88 @@ def candidate_links(members: DataFrame) -> DataFrame:
     shared = stored(rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     rows = stored(rows.join(shared, "bucket"), "bucket-members")
     company = stored(rows.groupBy("node").agg(F.sum("size").alias("company")), "company")
-    hubs = rows.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", -F.col("node"))).alias("best"))
-    hubs = stored(hubs.select("bucket", (-F.col("best.col2")).alias("hub")), "hubs")
+    hubs = rows.join(company, "node").groupBy("bucket").agg(F.min(F.struct(-F.col("company"), F.col("node").alias("hub"))).alias("best"))
+    hubs = stored(hubs.select("bucket", "best.hub"), "hubs")
     return rows.join(hubs, "bucket").where("node <> hub").select("node", "hub").distinct()
 
 
+def texts_of(nodes: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``(_id, _text)``, repeated rows once, of the documents that ``nodes`` names; no other text is shuffled."""
+    texts = docs.select(F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text_column}`").alias("_text"))
+    return texts.join(nodes.toDF("_id").distinct(), "_id", "left_semi").distinct()
+
+
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each of ``right``."""
+    sides = [(np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)) for sets in (left, right)]
+    common = np.intersect1d(*(hashes for _, hashes in sides))
+    held = []
+    for rows, hashes in sides:
+        place = np.searchsorted(common, hashes)
+        known = common[np.minimum(place, len(common) - 1)] == hashes if len(common) else np.zeros(len(hashes), bool)
+        order = np.argsort(place[known], kind="stable")
+        held.append((rows[known][order], place[known][order]))
+    shared = np.zeros((len(left), len(right)))
+    for start in range(0, len(common), COLUMNS):
+        tables = []
+        for (rows, place), sets in zip(held, (left, right)):
+            part = slice(*np.searchsorted(place, [start, start + COLUMNS]))
+            table = np.zeros((len(sets), COLUMNS), np.float32)
+            table[rows[part], place[part] - start] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return shared
+
+
+def links_in_families(
+    candidates: DataFrame, groups: DataFrame, sizes: DataFrame, docs: DataFrame, shingle_words: int, percent: int, id_column: str, text_column: str
+) -> DataFrame:
+    """``(node, hub)`` links between different ``groups`` of one family of ``candidates``. ``sizes`` has each node's
+    ``n_shingles``."""
+    families = connected_components(candidates, "node", "hub").withColumnRenamed("component", "family")
+    members = families.join(groups, "node", "left").join(sizes, "node")
+    members = stored(members.select("node", "family", F.coalesce("component", "node").alias("component"), "n_shingles"), "family-members")
+    parts = members.groupBy("family", "component").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
+    # The centre was compared with everyone already, so a family of two has nothing left to find.
+    open_families = parts.groupBy("family").agg(
+        F.max(F.struct("members", "component")).alias("largest"), F.count("*").alias("groups"), F.sum("members").alias("all"), F.sum("shingles").alias("shingles")
+    ).where("groups > 1 and all > 2")
+    blocks = F.ceil(F.col("shingles") / BLOCK_SHINGLES)
+    open_families = open_families.select("family", F.col("largest.component").alias("_largest"), blocks.alias("_blocks"))
+    rows = members.join(open_families, "family").withColumn("outside", F.col("component") != F.col("_largest"))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), "_blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)
+    right = rows.withColumn("left", F.explode(every)).select("family", "left", F.col("block").alias("right"), "node", "component", F.lit(False).alias("outside"))
+    left = rows.where("outside").withColumn("right", F.explode(every)).select("family", F.col("block").alias("left"), "right", "node", "component", "outside")
+    rows = stored(left.unionByName(right), "family-blocks")
+    texts = stored(texts_of(rows.select("node"), docs, id_column, text_column), "family-texts")
+
+    def compare(table: pa.Table) -> pa.Table:
+        outside = table.column("outside").to_numpy()
+        sides = [table.filter(pa.array(outside)).combine_chunks(), table.filter(pa.array(~outside)).combine_chunks()]
+        if not all(side.num_rows for side in sides):
+            return pa.table({"node": table.column("node")[:0], "hub": table.column("node")[:0]})
+        sets = [list(shingle_sets(side.column("_text").chunk(0), shingle_words)) for side in sides]
+        shared = shared_shingles(*sets)
+        total = np.add.outer(*(np.array([len(s) for s in side]) for side in sets))
+        parts = [side.column("component").to_numpy(zero_copy_only=False) for side in sides]
+        linked = (100 * shared >= percent * (total - shared)) & (parts[0][:, None] != parts[1][None])
+        rows, columns = groups_within(linked)
+        found, joined = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+        nodes, hubs = sides[0].column("node").take(pa.array(found)), sides[1].column("node")
+        node = pa.chunked_array([*nodes.chunks, *hubs.take(pa.array(joined)).chunks], nodes.type)
+        return pa.table({"node": node, "hub": hubs.take(pa.array(np.append(rows[found], columns[joined])))})
+
+    kind = members.schema["node"].dataType.simpleString()
+    pairs = rows.join(texts, F.col("node") == F.col("_id")).drop("_id")
+    return pairs.groupBy("family", "left", "right").applyInArrow(compare, f"node {kind}, hub {kind}").where("node <> hub").distinct()
+
+
 def confirmed_links(
     links: DataFrame, docs: DataFrame, shingle_words: int, percent: int, id_column: str, text_column: str
 ) -> DataFrame:
     """The links whose full shingle sets have a Jaccard similarity of ``percent`` or more."""
-    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
+    texts = texts_of(links.select("node").union(links.select("hub")), docs, id_column, text_column)
     near = links.join(texts, F.col("node") == F.col("_id")).select("node", "hub", F.col("_text").alias("_mine"))
     pairs = near.join(texts, F.col("hub") == F.col("_id")).select("node", "hub", "_mine", "_text")
 
@@ -142,9 +223,14 @@ def near_duplicate_groups(
     worded = rows.where("n_shingles > 0 and id is not null")
     classes = stored(worded.groupBy("set_key").agg(F.min("id").alias("node")), "classes")
     members = worded.join(classes, (worded["set_key"] == classes["set_key"]) & (F.col("id") == F.col("node"))).select("node", "bands")
-    links = stored(candidate_links(members), "candidates")
-    links = confirmed_links(links, docs, shingle_words, percent, id_column, text_column)
+    candidates = stored(candidate_links(members), "candidates")
+    links = stored(confirmed_links(candidates, docs, shingle_words, percent, id_column, text_column), "links")
     groups = stored(connected_components(links, "node", "hub"), "groups")
+    sizes = worded.groupBy(F.col("id").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
+    more = links_in_families(candidates, groups, sizes, docs, shingle_words, percent, id_column, text_column)
+    more = stored(more, "links-in-families")
+    if not more.isEmpty():
+        groups = stored(connected_components(links.unionByName(more), "node", "hub"), "all-groups")
     classes = classes.join(groups, "node", "left").select(
         F.col("set_key").alias("_key"), F.coalesce("component", "node").alias("_component")
     )

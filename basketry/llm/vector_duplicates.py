@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
+from .blocks import groups_within
 from .near_duplicates import stored
 
 #: Vectors in one block of a comparison; a task holds two blocks and their products (36 MB).
@@ -117,19 +118,6 @@ def in_blocks(placed: DataFrame) -> DataFrame:
     return rows.select(*place, "meeting.left", "meeting.right", "block", "first", "second", "node", "copies", "vector")
 
 
-def groups_within(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the rows and columns of a boolean matrix, the smallest column that links reach from each."""
-    columns = np.arange(linked.shape[1])
-    none = linked.shape[1]
-    while True:
-        rows = np.where(linked, columns, none).min(1, initial=none)
-        reached = np.minimum(columns, np.where(linked, rows[:, None], none).min(0, initial=none))
-        reached = reached[reached]
-        if (reached == columns).all():
-            return rows, columns
-        columns = reached
-
-
 def compare(table: pa.Table, threshold: float) -> pa.Table:
     """Links of one comparison: per vector that has any, their number and one member of its local group."""
     table = table.combine_chunks()
