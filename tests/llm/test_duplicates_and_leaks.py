@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from basketry.llm import near_duplicates
 from basketry.llm.decontamination import drop_leaked, leaked_items
 from basketry.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 from basketry.llm.passages import remove_repeated_passages
@@ -65,6 +66,26 @@ def test_groups_equal_brute_force(spark, n):
     assert all(r.kept == (i == group[i]) for i, r in found.items())
 
 
+@pytest.mark.parametrize("share", [0.04, 0.05, 0.06, 0.08])
+@pytest.mark.parametrize("block", [1 << 20, 9000])
+def test_copies_of_an_absent_text_equal_brute_force(spark, monkeypatch, share, block):
+    """No copy is at the centre of the others, and links between them are few. Also with several blocks a family."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    draw = random.Random(int(100 * share))
+    source = prose(draw, 120)
+    texts = {i: edited(draw, source, share) for i in range(400)}
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in texts.items()], SCHEMA).repartition(5)
+    group, _ = brute_force_groups(texts, 2)
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs, shingle_words=2).collect()} == group
+
+
+def test_groups_of_text_ids(spark):
+    text = "some words that are the same in every one of these rows"
+    docs = spark.createDataFrame([("b", text + " here"), ("a", text + " there"), ("c", text), ("d", "something else")], "doc_id string, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, shingle_words=2).collect()}
+    assert found == {"a": "a", "b": "a", "c": "a", "d": "d"}
+
+
 def test_groups_of_odd_rows(spark):
     text = "some words that are the same in every one of these rows"
     rows = [(None, text, "x", "y"), (5, text, "x", "y"), (5, text, "x", "y"), (2, text, None, None), (7, None, None, None)]
@@ -108,22 +129,25 @@ def test_new_text_of_known_words_stays(spark):
     assert {r.doc_id: (r.text, r.removed) for r in found} == {i: (t, []) for i, t in enumerate(texts)}
 
 
-def repeated_places(texts, n):
-    """Where each text repeats ``n`` words or more of an earlier text or of its own beginning."""
+def repeated_places(texts, n, line_words):
+    """Where each text repeats ``n`` words, or a line of ``line_words`` or more, of an earlier text or of its own
+    beginning. The first occurrence in a text of what repeats there is kept."""
     earlier, out = set(), {}
     for i, text in sorted(texts.items()):
-        words, own, places = list(WORD.finditer(text)), set(), []
+        words = list(WORD.finditer(text))
         lower = [w.group().lower() for w in words]
-        for k in range(len(words) - n + 1):
-            run = tuple(lower[k : k + n])
-            if run in earlier or run in own:
-                if places and places[-1][1] >= k:
-                    places[-1][1] = k + n
-                else:
-                    places.append([k, k + n])
-            own.add(run)
-        earlier |= own
-        out[i] = [(words[a].start(), words[b - 1].end()) for a, b in places]
+        units = [("run", k, k + n) for k in range(len(words) - n + 1)]
+        at = [text.count("\n", 0, w.start()) for w in words]
+        units += [("line", at.index(line), len(at) - at[::-1].index(line)) for line in sorted(set(at)) if at.count(line) >= line_words]
+        places = {}
+        for kind, a, b in units:
+            places.setdefault((kind, tuple(lower[a:b])), []).append(range(a, b))
+        old = {w for unit, spans in places.items() if unit in earlier for span in spans for w in span}
+        own = [spans for unit, spans in places.items() if unit not in earlier and len(spans) > 1]
+        cut = sorted(old | ({w for spans in own for span in spans[1:] for w in span} - {w for spans in own for w in spans[0]}))
+        starts = [w for w in cut if w - 1 not in cut]
+        out[i] = [(words[a].start(), words[next(b for b in range(a, len(words) + 1) if b not in cut) - 1].end()) for a in starts]
+        earlier |= set(places)
     return out
 
 
@@ -132,15 +156,27 @@ def test_passages_are_cut_to_the_word_at_both_ends(spark, n):
     draw = random.Random(n)
     plain = lambda k: prose(draw, k).lower().replace(".", "")
     passages = [plain(k) for k in (n - 1, n, n + 1, 55, 60, 90)] + ["again and " * 40 + "again", "é à " + plain(60)]
-    texts = {i: " ".join(x for p in draw.sample(passages, 3) for x in (plain(draw.randrange(1, 50)), p)) for i in range(30)}
+    lines = [plain(k) for k in (9, 10, 14, 24)]
+    texts = {}
+    for i in range(30):
+        parts = [x for p in draw.sample(passages, 3) for x in (plain(draw.randrange(1, 50)), p)]
+        texts[i] = " ".join(parts) + "\n" + " \n\t".join(draw.choices([*lines, lines[2].upper().replace(" ", "  "), plain(12)], k=5))
     docs = spark.createDataFrame([(i, t, None, None) for i, t in texts.items()], SCHEMA).repartition(5)
     found = {r.doc_id: r for r in remove_repeated_passages(docs, min_words=n).collect()}
-    places = repeated_places(texts, n)
+    places = repeated_places(texts, n, 10)
     assert sum(map(len, places.values())) > 30
     assert {i: [tuple(s) for s in r.removed] for i, r in found.items()} == places
     assert all(len(r.text) == len(texts[i]) - sum(b - a for a, b in places[i]) for i, r in found.items())
 
 
+def test_what_a_text_repeats_stays_once(spark):
+    """A text of two words over and over, and another that quotes it; also with columns named like the join's."""
+    rows = [(2, "as he said: " + "again and " * 30, 1, "x"), (1, "again and " * 30, 2, "y"), (3, None, None, None)]
+    found = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, _id long, _known string")).collect()}
+    assert found[1].text.split() == ["again", "and"] * 13 and found[2].text.split() == ["as", "he", "said:"]
+    assert [found[i]._id for i in (1, 2, 3)] == [2, 1, None] and found[1]._known == "y" and found[3].text is None
+
+
 QUESTIONS = {
     1: "A train leaves Boston at 40 miles per hour and Alice boards it with 3 bags; after 40 minutes how far has the train of Alice gone?",
     2: "Which of these animals sleeps longest in the winter months and why does it not need to eat anything?",
