@@ -6,9 +6,9 @@ densification), so short texts keep their similarity too. Documents that agree i
 share a bucket; inside a bucket only links to one centre are checked, so a bucket of ``n`` documents
 gives ``n - 1`` candidates, and every candidate is confirmed on the full shingle sets.
 
-Two copies may resemble each other but not the centre. Documents that candidates connect form a family; where its
-members did not all end in one group, those outside the family's largest group are compared with every other
-member, in blocks of bounded size that return one link per document and not the pairs.
+Two copies may resemble each other but not the centre. Where the documents around a centre did not all end in one
+group, those outside the largest group there are compared with all others, in blocks of bounded size that return
+one link per document and not the pairs.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ from .words import find_words, mix, slices, window_hashes
 BANDS = 24
 BAND_BINS = 4
 BINS = BANDS * BAND_BINS
-#: Shingles in one block of a family comparison (8 MB of hashes, and about as much text).
+#: Shingles (8 MB of hashes, and about as much text) and documents in one block of a comparison around a centre.
 BLOCK_SHINGLES = 1 << 20
+BLOCK_DOCUMENTS = 512
 #: Shingles whose holders are counted at once.
 COLUMNS = 8192
 EDGES = np.array([-(-(i << 64) // BINS) for i in range(BINS)], np.uint64)
@@ -142,28 +143,26 @@ def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarr
     return shared
 
 
-def links_in_families(
+def links_around_centres(
     candidates: DataFrame, groups: DataFrame, sizes: DataFrame, docs: DataFrame, shingle_words: int, percent: int, id_column: str, text_column: str
 ) -> DataFrame:
-    """``(node, hub)`` links between different ``groups`` of one family of ``candidates``. ``sizes`` has each node's
-    ``n_shingles``."""
-    families = connected_components(candidates, "node", "hub").withColumnRenamed("component", "family")
-    members = families.join(groups, "node", "left").join(sizes, "node")
-    members = stored(members.select("node", "family", F.coalesce("component", "node").alias("component"), "n_shingles"), "family-members")
-    parts = members.groupBy("family", "component").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
-    # The centre was compared with everyone already, so a family of two has nothing left to find.
-    open_families = parts.groupBy("family").agg(
-        F.max(F.struct("members", "component")).alias("largest"), F.count("*").alias("groups"), F.sum("members").alias("all"), F.sum("shingles").alias("shingles")
-    ).where("groups > 1 and all > 2")
-    blocks = F.ceil(F.col("shingles") / BLOCK_SHINGLES)
-    open_families = open_families.select("family", F.col("largest.component").alias("_largest"), blocks.alias("_blocks"))
-    rows = members.join(open_families, "family").withColumn("outside", F.col("component") != F.col("_largest"))
+    """``(node, hub)`` links between documents of different ``groups`` that share a centre among ``candidates``.
+    ``sizes`` has each node's ``n_shingles``. Documents of one bucket share its centre, so no two are missed."""
+    members = candidates.select(F.col("hub").alias("centre"), "node").join(groups, "node", "left").join(sizes, "node")
+    members = stored(members.select("node", "centre", F.coalesce("component", "node").alias("component"), "n_shingles"), "around-centres")
+    parts = members.groupBy("centre", "component").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
+    apart = parts.groupBy("centre").agg(
+        F.max(F.struct("members", "component")).alias("largest"), F.count("*").alias("groups"), F.sum("members").alias("members"), F.sum("shingles").alias("shingles")
+    ).where("groups > 1")
+    blocks = F.greatest(F.ceil(F.col("shingles") / BLOCK_SHINGLES), F.ceil(F.col("members") / BLOCK_DOCUMENTS))
+    apart = apart.select("centre", F.col("largest.component").alias("_largest"), blocks.alias("_blocks"))
+    rows = members.join(apart, "centre").withColumn("outside", F.col("component") != F.col("_largest"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), "_blocks"))
     every = F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)
-    right = rows.withColumn("left", F.explode(every)).select("family", "left", F.col("block").alias("right"), "node", "component", F.lit(False).alias("outside"))
-    left = rows.where("outside").withColumn("right", F.explode(every)).select("family", F.col("block").alias("left"), "right", "node", "component", "outside")
-    rows = stored(left.unionByName(right), "family-blocks")
-    texts = stored(texts_of(rows.select("node"), docs, id_column, text_column), "family-texts")
+    right = rows.withColumn("left", F.explode(every)).select("centre", "left", F.col("block").alias("right"), "node", "component", F.lit(False).alias("outside"))
+    left = rows.where("outside").withColumn("right", F.explode(every)).select("centre", F.col("block").alias("left"), "right", "node", "component", "outside")
+    rows = stored(left.unionByName(right), "blocks-around-centres")
+    texts = stored(texts_of(rows.select("node"), docs, id_column, text_column), "texts-around-centres")
 
     def compare(table: pa.Table) -> pa.Table:
         outside = table.column("outside").to_numpy()
@@ -183,7 +182,20 @@ def links_in_families(
 
     kind = members.schema["node"].dataType.simpleString()
     pairs = rows.join(texts, F.col("node") == F.col("_id")).drop("_id")
-    return pairs.groupBy("family", "left", "right").applyInArrow(compare, f"node {kind}, hub {kind}").where("node <> hub").distinct()
+    return pairs.groupBy("centre", "left", "right").applyInArrow(compare, f"node {kind}, hub {kind}").where("node <> hub").distinct()
+
+
+def joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after further ``links``, which may also name nodes without a group."""
+    for side in ("node", "hub"):
+        named = groups.select(F.col("node").alias(side), F.col("component").alias("_c"))
+        links = links.join(named, side, "left").withColumn(f"_{side}", F.coalesce("_c", side)).drop("_c")
+    links = stored(links, "links-between-groups")
+    if links.isEmpty():
+        return groups
+    merged = connected_components(links, "_node", "_hub").select(F.col("node").alias("component"), F.col("component").alias("_joined"))
+    nodes = links.select("node", F.col("_node").alias("component")).union(links.select("hub", "_hub")).union(groups.select("node", "component")).distinct()
+    return nodes.join(merged, "component", "left").select("node", F.coalesce("_joined", "component").alias("component"))
 
 
 def confirmed_links(
@@ -227,10 +239,8 @@ def near_duplicate_groups(
     links = stored(confirmed_links(candidates, docs, shingle_words, percent, id_column, text_column), "links")
     groups = stored(connected_components(links, "node", "hub"), "groups")
     sizes = worded.groupBy(F.col("id").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
-    more = links_in_families(candidates, groups, sizes, docs, shingle_words, percent, id_column, text_column)
-    more = stored(more, "links-in-families")
-    if not more.isEmpty():
-        groups = stored(connected_components(links.unionByName(more), "node", "hub"), "all-groups")
+    more = links_around_centres(candidates, groups, sizes, docs, shingle_words, percent, id_column, text_column)
+    groups = stored(joined_groups(groups, stored(more, "links-around-centres")), "joined-groups")
     classes = classes.join(groups, "node", "left").select(
         F.col("set_key").alias("_key"), F.coalesce("component", "node").alias("_component")
     )

@@ -132,6 +132,9 @@ def cut_passages(texts: Texts, known: list[np.ndarray], min_words: int, min_line
     for i in range(len(texts)):
         low, n = bounds[i], bounds[i + 1] - bounds[i]
         r, l = slice(by_run[i], by_run[i + 1]), slice(by_line[i], by_line[i + 1])
+        if not len(known[i]) and all(len(np.unique(units)) == len(units) for units in (runs[r], lines[l])):
+            yield texts.bytes_of(i).decode("utf-8", "replace"), []
+            continue
         covered = [
             repeated_words(runs[r], at[r] - low, np.full(r.stop - r.start, min_words), known[i], n),
             repeated_words(lines[l], first[l] - low, length[l], known[i], n),

@@ -67,10 +67,10 @@ def test_groups_equal_brute_force(spark, n):
 
 
 @pytest.mark.parametrize("share", [0.04, 0.05, 0.06, 0.08])
-@pytest.mark.parametrize("block", [1 << 20, 9000])
+@pytest.mark.parametrize("block", [512, 70])
 def test_copies_of_an_absent_text_equal_brute_force(spark, monkeypatch, share, block):
-    """No copy is at the centre of the others, and links between them are few. Also with several blocks a family."""
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    """No copy is at the centre of the others, and links between them are few. Also with several blocks around a centre."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block)
     draw = random.Random(int(100 * share))
     source = prose(draw, 120)
     texts = {i: edited(draw, source, share) for i in range(400)}
