@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..operators.graph import connected_components
 from ..session import scratch_path
 from .blocks import groups_within
-from .frames import map_column
+from .frames import key_filter, map_column, passing
 from .words import find_words, mix, slices, window_hashes
 
 BANDS = 24
@@ -116,9 +116,17 @@ def candidate_links(members: DataFrame) -> DataFrame:
 
 
 def texts_of(nodes: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``(_id, _text)``, repeated rows once, of the documents that ``nodes`` names; no other text is shuffled."""
-    texts = docs.select(F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text_column}`").alias("_text"))
-    return texts.join(nodes.toDF("_id").distinct(), "_id", "left_semi").distinct()
+    """``(_id, _text)``, repeated rows once, of the documents that ``nodes`` names. A filter of the ids' hashes is
+    broadcast, so that hardly any other text is shuffled."""
+    ids = stored(nodes.toDF("_id").distinct(), "named-documents")
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(ids.select(F.xxhash64("_id").alias("_key"))))
+    texts = docs.select(F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text_column}`").alias("_text"), F.xxhash64(F.col(f"`{id_column}`")).alias("_key"))
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passing(shared.value, batch.column("_key").to_numpy().view(np.uint64)))).select(["_id", "_text"])
+
+    return texts.mapInArrow(named, texts.drop("_key").schema).join(ids, "_id", "left_semi").distinct()
 
 
 def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -202,7 +210,7 @@ def confirmed_links(
     links: DataFrame, docs: DataFrame, shingle_words: int, percent: int, id_column: str, text_column: str
 ) -> DataFrame:
     """The links whose full shingle sets have a Jaccard similarity of ``percent`` or more."""
-    texts = texts_of(links.select("node").union(links.select("hub")), docs, id_column, text_column)
+    texts = stored(texts_of(links.select("node").union(links.select("hub")), docs, id_column, text_column), "candidate-texts")
     near = links.join(texts, F.col("node") == F.col("_id")).select("node", "hub", F.col("_text").alias("_mine"))
     pairs = near.join(texts, F.col("hub") == F.col("_id")).select("node", "hub", "_mine", "_text")
 

@@ -20,17 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from .frames import map_column
+from .frames import key_filter, map_column, passing
 from .near_duplicates import stored
 from .words import Texts, Words, find_words, mix, slices, window_hashes
 
 MIN_WORDS = 25
 MIN_LINE_WORDS = 10
-#: Most bits in the filter that tells tasks which marks are shared: 32 MB. A full filter lets more runs through
-#: to the grouping, which decides.
-MAX_FILTER_BITS = 1 << 28
 
 
 def find_runs(texts: Texts, n: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -80,8 +77,7 @@ def _distinct(min_words: int, min_line_words: int, wanted: np.ndarray | None = N
             if wanted is None:
                 units = keys
             else:
-                bit = keys & np.uint64(64 * len(wanted) - 1)
-                found = (wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+                found = passing(wanted, keys)
                 units, owner = units[found], owner[found]
             order = np.argsort(owner, kind="stable")
             bounds = np.searchsorted(owner[order], np.arange(len(texts) + 1))
@@ -97,16 +93,6 @@ def _held_twice(keys: DataFrame, label: str) -> DataFrame:
     return stored(held.where("_owner < _last").select("_key", "_owner"), label)
 
 
-def _filter_of(marks: DataFrame) -> np.ndarray:
-    """A bit array, about 16 bits a mark, with the bit set that each mark's last binary digits number."""
-    bits = min(MAX_FILTER_BITS, max(1 << 16, 1 << (16 * marks.count()).bit_length()))
-    bit = F.col("_key").bitwiseAND(F.lit(bits - 1))
-    blocks = marks.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(_key & 63 as int))")).alias("bits")).toArrow()
-    wanted = np.zeros(bits // 64, np.uint64)
-    wanted[blocks["at"].to_numpy()] = blocks["bits"].to_numpy().view(np.uint64)
-    return wanted
-
-
 def repeated_words(units: np.ndarray, first: np.ndarray, length: np.ndarray, known: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which of a text's ``n`` words are in units that earlier texts hold, in units that stand earlier in this text,
     and in the first occurrence of the latter. A unit covers ``length`` words from ``first``."""
@@ -171,7 +157,7 @@ def remove_repeated_passages(
         found = map_column(docs.where(F.col(id_column).isNotNull()), text_column, [id_column], "keys array<long>", compute)
         return found.select(F.col(id_column).alias("_id"), F.explode("keys").alias("_key"))
 
-    shared = docs.sparkSession.sparkContext.broadcast(_filter_of(_held_twice(keys(_distinct(min_words, min_line_words)), "shared-marks")))
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(_held_twice(keys(_distinct(min_words, min_line_words)), "shared-marks")))
     runs = keys(lambda column: _distinct(min_words, min_line_words, shared.value)(column))
     repeated = runs.join(_held_twice(runs, "repeated-runs"), "_key").where("_owner < _id")
     repeated = stored(repeated.groupBy("_id").agg(F.collect_set("_key").alias("_known")), "runs-by-document")
