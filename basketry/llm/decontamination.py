@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from .frames import map_column
 from .near_duplicates import stored
-from .words import NOT_ALPHANUMERIC, Texts, Words, find_words, mix, slices, window_hashes
+from .words import NOT_ALPHANUMERIC, SMALL_SLICE_BYTES, Texts, Words, find_words, mix, slices, window_hashes
 
 WINDOW = 5
 #: Words on either side of a capital letter that tell whether it marks a name.
@@ -127,7 +127,7 @@ def _windows(wanted: np.ndarray | None = None, short: Collection[int] | None = N
 
     def compute(column: pa.Array) -> list:
         out = []
-        for texts in slices(column):
+        for texts in slices(column, SMALL_SLICE_BYTES):
             windows, values = template_windows(texts, short)
             found = np.arange(len(windows["window"]))
             if wanted is not None:

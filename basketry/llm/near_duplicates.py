@@ -25,16 +25,16 @@ from ..operators.graph import connected_components
 from ..session import scratch_path
 from .blocks import groups_within
 from .frames import key_filter, map_column, passing
-from .words import find_words, mix, slices, window_hashes
+from .words import SMALL_SLICE_BYTES, find_words, mix, slices, window_hashes
 
 BANDS = 24
 BAND_BINS = 4
 BINS = BANDS * BAND_BINS
-#: Shingles (8 MB of hashes, and about as much text) and documents in one block of a comparison around a centre.
-BLOCK_SHINGLES = 1 << 20
-BLOCK_DOCUMENTS = 512
+#: Shingles (2 MB of hashes, and about as much text) and documents in one block of a comparison around a centre.
+BLOCK_SHINGLES = 1 << 18
+BLOCK_DOCUMENTS = 256
 #: Shingles whose holders are counted at once.
-COLUMNS = 8192
+COLUMNS = 2048
 EDGES = np.array([-(-(i << 64) // BINS) for i in range(BINS)], np.uint64)
 #: For every bin, the order in which it looks for a filled bin to borrow from.
 BORROW_ORDER = np.argsort(np.random.default_rng(20).random((BINS, BINS)), 1).argsort(1)
@@ -43,7 +43,7 @@ BORROW_ORDER = np.argsort(np.random.default_rng(20).random((BINS, BINS)), 1).arg
 def shingle_sets(column: pa.Array, shingle_words: int):
     """The sorted distinct shingle hashes of each text. Words are lower-cased (A-Z) runs without ASCII white
     space. A text with fewer words than a shingle has one shingle, its whole sequence; without words none."""
-    for texts in slices(column):
+    for texts in slices(column, SMALL_SLICE_BYTES):
         words = find_words(texts, fold_case=True)
         bounds = words.bounds(len(texts))
         windows, at = window_hashes(words.hashes, words.text, shingle_words)

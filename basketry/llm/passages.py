@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from .frames import key_filter, map_column, passing
 from .near_duplicates import stored
-from .words import Texts, Words, find_words, mix, slices, window_hashes
+from .words import SMALL_SLICE_BYTES, Texts, Words, find_words, mix, slices, window_hashes
 
 MIN_WORDS = 25
 MIN_LINE_WORDS = 10
@@ -70,7 +70,7 @@ def _distinct(min_words: int, min_line_words: int, wanted: np.ndarray | None = N
 
     def compute(column: pa.Array) -> list:
         out = []
-        for texts in slices(column):
+        for texts in slices(column, SMALL_SLICE_BYTES):
             words, runs, marks, at = find_runs(texts, min_words)
             lines, first, _ = find_lines(texts, words, min_line_words)
             units, keys, owner = np.append(lines, runs), np.append(lines, marks), np.append(words.text[first], words.text[at])
@@ -173,7 +173,7 @@ def remove_repeated_passages(
         types = to_arrow_schema(schema).types
         for batch in batches:
             text, known = batch.column(place), [x.values.to_numpy() if x.is_valid else np.zeros(0, np.int64) for x in batch.column(len(columns))]
-            done = [x for texts in slices(text) for x in cut_passages(texts, known[texts.first : texts.first + len(texts)], min_words, min_line_words)]
+            done = [x for texts in slices(text, SMALL_SLICE_BYTES) for x in cut_passages(texts, known[texts.first : texts.first + len(texts)], min_words, min_line_words)]
             out = list(batch.columns)
             out[place] = pa.array([t if v else None for (t, _), v in zip(done, text.is_valid().to_pylist())], types[place])
             out[-1] = pa.array([s for _, s in done], types[-1])

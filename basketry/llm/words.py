@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+#: For operators that hold many arrays with one entry per word.
+SMALL_SLICE_BYTES = 1 << 18
 BLOCK_BYTES = 1 << 20
 WHITE_SPACE = bytes([9, 10, 11, 12, 13, 32])
 #: ASCII characters that are neither letters nor digits.
