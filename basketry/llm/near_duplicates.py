@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..operators.graph import connected_components
 from ..session import scratch_path
 from .blocks import groups_within
-from .frames import key_filter, map_column, passing
+from .frames import MAX_FILTER_BITS, map_column
 from .words import SMALL_SLICE_BYTES, find_words, mix, slices, window_hashes
 
 BANDS = 24
@@ -90,14 +90,15 @@ def signatures(docs: DataFrame, shingle_words: int, id_column: str = "doc_id", t
     band keys (none for an empty set)."""
 
     def compute(column: pa.Array) -> list:
-        sets = list(shingle_sets(column, shingle_words))
-        digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-        full = [i for i, s in enumerate(sets) if len(s)]
-        keys = [np.zeros(0, np.int64)] * len(sets)
-        if full:
-            for i, k in zip(full, band_keys(np.stack([signature(sets[i]) for i in full]))):
-                keys[i] = k
-        return [np.array([len(s) for s in sets]), digests, keys]
+        sizes, digests, found = [], [], []
+        # One text's shingles at a time: together they would take more memory than the texts.
+        for shingles in shingle_sets(column, shingle_words):
+            sizes.append(len(shingles))
+            digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+            if len(shingles):
+                found.append(signature(shingles))
+        keys = iter(band_keys(np.stack(found)) if found else ())
+        return [np.array(sizes, np.int64), digests, [next(keys) if n else np.zeros(0, np.int64) for n in sizes]]
 
     return map_column(docs, text_column, [id_column], "n_shingles long, set_key binary, bands array<long>", compute)
 
@@ -116,17 +117,17 @@ def candidate_links(members: DataFrame) -> DataFrame:
 
 
 def texts_of(nodes: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``(_id, _text)``, repeated rows once, of the documents that ``nodes`` names. A filter of the ids' hashes is
-    broadcast, so that hardly any other text is shuffled."""
+    """``(_id, _text)``, repeated rows once, of the documents that ``nodes`` names. A filter of the ids' hashes (at
+    most ``MAX_FILTER_BITS``, in rows of 64) is broadcast, so that hardly any other text is shuffled."""
     ids = stored(nodes.toDF("_id").distinct(), "named-documents")
-    shared = docs.sparkSession.sparkContext.broadcast(key_filter(ids.select(F.xxhash64("_id").alias("_key"))))
-    texts = docs.select(F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text_column}`").alias("_text"), F.xxhash64(F.col(f"`{id_column}`")).alias("_key"))
-
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(passing(shared.value, batch.column("_key").to_numpy().view(np.uint64)))).select(["_id", "_text"])
-
-    return texts.mapInArrow(named, texts.drop("_key").schema).join(ids, "_id", "left_semi").distinct()
+    bits = min(MAX_FILTER_BITS, max(1 << 16, 1 << (16 * ids.count()).bit_length()))
+    key = F.xxhash64("_id").bitwiseAND(F.lit(bits - 1))
+    rows = ids.select(key.alias("_key")).groupBy(F.shiftright("_key", 6).alias("_row"))
+    rows = rows.agg(F.bit_or(F.expr("shiftleft(1L, cast(_key & 63 as int))")).alias("_bits"))
+    texts = docs.select(F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text_column}`").alias("_text"))
+    texts = texts.withColumn("_key", key).withColumn("_row", F.shiftright("_key", 6)).join(F.broadcast(rows), "_row")
+    texts = texts.where("(shiftright(_bits, cast(_key & 63 as int)) & 1) = 1").select("_id", "_text")
+    return texts.join(ids, "_id", "left_semi").distinct()
 
 
 def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:

@@ -172,11 +172,13 @@ def remove_repeated_passages(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = to_arrow_schema(schema).types
         for batch in batches:
-            text, known = batch.column(place), [x.values.to_numpy() if x.is_valid else np.zeros(0, np.int64) for x in batch.column(len(columns))]
-            done = [x for texts in slices(text, SMALL_SLICE_BYTES) for x in cut_passages(texts, known[texts.first : texts.first + len(texts)], min_words, min_line_words)]
-            out = list(batch.columns)
-            out[place] = pa.array([t if v else None for (t, _), v in zip(done, text.is_valid().to_pylist())], types[place])
-            out[-1] = pa.array([s for _, s in done], types[-1])
-            yield pa.RecordBatch.from_arrays(out, schema.names)
+            for texts in slices(batch.column(place), SMALL_SLICE_BYTES):
+                part = batch.slice(texts.first, len(texts))
+                known = [x.values.to_numpy() if x.is_valid else np.zeros(0, np.int64) for x in part.column(len(columns))]
+                done = list(cut_passages(texts, known, min_words, min_line_words))
+                out = list(part.columns)
+                out[place] = pa.array([t if v else None for (t, _), v in zip(done, out[place].is_valid().to_pylist())], types[place])
+                out[-1] = pa.array([s for _, s in done], types[-1])
+                yield pa.RecordBatch.from_arrays(out, schema.names)
 
     return joined.mapInArrow(run, schema)
