@@ -2,22 +2,17 @@
 
 Each UTC sale date is a batch: that date's lines per ticket form baskets (a ticket spanning midnight
 makes two), capped by the *wrap* policy and paired in text order exactly as ``sold_together`` does, with
-no category or store filter. Merging adds a batch's counts to the table (an upsert by ``(pid1, pid2)``)
-and records the date, so merging a date again, or rerunning after a crash, changes nothing.
-
-Storage is plain Parquet under one folder. Every merge writes a complete new version (counts and merged
-dates) and only then appends a one-row commit record; readers use the newest committed version, so an
-interrupted merge leaves the previous version in force.
+no category or store filter. The table is partitioned by sale date. Merging a date writes that date's
+partition and nothing else, so the partitions tell which dates are merged, and merging one again, or after
+a crash, changes nothing. Reading adds the dates up.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.columns import utc_date
 from ..operators.caps import cap_rows, keeps_small_baskets
@@ -27,93 +22,40 @@ from ..session import scratch_path
 from ..sources import tables
 from .sales import ticket_chunk, ticket_order
 
-COUNTS_SCHEMA = T.StructType(
-    [T.StructField("pid1", T.LongType()), T.StructField("pid2", T.LongType()), T.StructField("cnt", T.LongType())]
-)
-DATES_SCHEMA = T.StructType([T.StructField("sale_date", T.DateType())])
-COMMITS_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+DATED_COUNTS = "pid1 long, pid2 long, cnt long, sale_date date"
 
 
-def daily_pair_counts_batch(sales: DataFrame, max_pairs: int = 500) -> DataFrame:
-    """Text-ordered pair counts of the given sales lines with each (date, ticket) as a basket."""
+def pair_counts_by_date(sales: DataFrame, max_pairs: int = 500) -> DataFrame:
+    """``(sale_date, pid1, pid2, cnt)``: text-ordered pair counts with each (date, ticket) as a basket."""
     rows = with_basket_key(
         sales.where(F.col("ss_item_sk").isNotNull()).select(
-            utc_date("ss_sold_ts").alias("_d"), "ss_ticket_number", "ss_line", "ss_item_sk"
+            utc_date("ss_sold_ts").alias("sale_date"), "ss_ticket_number", "ss_line", "ss_item_sk"
         ),
         "ss_ticket_number",
     )
-    key = ["_d", *KEY]
-    kept = cap_rows(rows, max_pairs, "wrap", ticket_order(), key=key, chunk=ticket_chunk())
-    return text_pair_counts(kept, "ss_item_sk", key=key, bounded=keeps_small_baskets(max_pairs))
-
-
-class PairCountTable:
-    """The versioned pair count table at ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _version(self) -> int | None:
-        try:
-            got = self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.path}/commits").agg(F.max("version")).first()
-        except Exception as err:  # no commit yet: the folder does not exist
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return None if got is None or got[0] is None else int(got[0])
-
-    def counts(self) -> DataFrame:
-        v = self._version()
-        if v is None:
-            return self.spark.createDataFrame([], COUNTS_SCHEMA)
-        return self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.path}/v{v}/counts")
+    kept = cap_rows(rows, max_pairs, "wrap", ticket_order(), key=["sale_date", *KEY], chunk=ticket_chunk())
+    return text_pair_counts(kept, "ss_item_sk", groups=["sale_date"], bounded=keeps_small_baskets(max_pairs))
 
-    def merged_dates(self) -> set[dt.date]:
-        v = self._version()
-        if v is None:
-            return set()
-        rows = self.spark.read.schema(DATES_SCHEMA).parquet(f"{self.path}/v{v}/dates").collect()
-        return {r.sale_date for r in rows}
 
-    def merge(self, sales: DataFrame, dates: Iterable[dt.date] | None = None, max_pairs: int = 500) -> DataFrame:
-        """Merge the given dates (default: every date present in ``sales``) not merged before."""
-        done = self.merged_dates()
-        stamped = sales.withColumn("_d", utc_date("ss_sold_ts"))
-        if dates is None:
-            dates = [r._d for r in stamped.select("_d").distinct().collect()]
-        todo = sorted(set(dates) - done)
-        if not todo:
-            return self.counts()
-        batch_rows = stamped.where(F.col("_d").isin(todo)).drop("_d")
-        batch = daily_pair_counts_batch(batch_rows, max_pairs).select("pid1", "pid2", F.col("cnt").alias("_add"))
-        merged = (
-            self.counts()
-            .join(batch, ["pid1", "pid2"], "full")
-            .select(
-                "pid1",
-                "pid2",
-                (F.coalesce(F.col("cnt"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).cast("long").alias("cnt"),
-            )
-        )
-        version = (self._version() or 0) + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/v{version}/counts")
-        all_dates = sorted(done | set(todo))
-        self.spark.createDataFrame([(d,) for d in all_dates], DATES_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path}/v{version}/dates"
-        )
-        self.spark.createDataFrame([(version,)], COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/commits"
-        )
-        return self.counts()
+def merge_sales(sales: DataFrame, path: str, day: dt.date | None = None, max_pairs: int = 500) -> None:
+    """Merge one UTC ``day`` of sales, or every day in ``sales``, into the table at ``path``. ``sales`` must hold
+    all lines of a day that it merges."""
+    if day is not None:
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        sold = F.col("ss_sold_ts")
+        sales = sales.where((sold >= F.lit(start)) & (sold < F.lit(start + dt.timedelta(days=1))))
+    counts = pair_counts_by_date(sales, max_pairs).hint("rebalance", F.col("sale_date"))
+    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sale_date").parquet(path)
 
 
-def merge_day(spark: SparkSession, sales: DataFrame, path: str, day: dt.date, max_pairs: int = 500) -> DataFrame:
-    """Merge one UTC date of sales into the table at ``path``; a date merged before is a no-op."""
-    return PairCountTable(spark, path).merge(sales, [day], max_pairs)
+def merged_pair_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``(pid1, pid2, cnt)`` over all merged dates."""
+    parts = spark.read.schema(DATED_COUNTS).parquet(path)
+    return parts.groupBy("pid1", "pid2").agg(F.sum("cnt").alias("cnt"))
 
 
 def pair_counts_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every sale date into a fresh table in the session's checkpoint folder and return it."""
-    table = PairCountTable(spark, scratch_path(spark, "pair-counts"))
-    return table.merge(tables.store_sales(spark, root))
+    """Merge every sale date into a fresh table in the session's checkpoint folder and return its counts."""
+    path = scratch_path(spark, "pair-counts")
+    merge_sales(tables.store_sales(spark, root), path)
+    return merged_pair_counts(spark, path)

@@ -6,12 +6,11 @@ repeating rows:
 
 * :func:`start_click_dedup` - each click id once (the first received copy), appended to a table;
 * :func:`start_cart_offers` - companions of every product put in a cart, appended to a table;
-* :func:`start_click_sessions` - finished sessions (thirty idle minutes close one) appended to a table;
+* :func:`start_click_sessions` - browsing sessions (thirty idle minutes close one), however late clicks arrive;
 * :func:`start_session_pair_counts` - running counts of products viewed together per session;
 * :func:`start_item_views` - views per product and five-minute window, added up as clicks arrive.
 
-Copies are remembered for 48 hours of receive time; sessions wait ``lateness`` for late clicks before they
-are final.
+Click ids are remembered for 48 hours of receive time, as copies arrive within that time of the first.
 """
 
 from __future__ import annotations
@@ -25,13 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import norm_label
 from ..operators.pairs import DEFAULT_BLOCK, pair_support
-from ..plans.sessions import dedup_clicks
+from ..operators.sequence import CHUNK, segments
+from ..plans.sessions import SESSION_GAP_SECONDS, dedup_clicks
 from ..sources.tables import WEB_CLICKSTREAMS
-from .upsert import AppendLog, UpsertTable
+from .batches import AppendLog
 
 REDELIVERY_WINDOW_MS = 48 * 3600 * 1000
-SESSION_GAP = "30 minutes"
-DEFAULT_LATENESS = "72 hours"
+SLOT_SECONDS = 300
 
 
 def click_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -43,6 +42,18 @@ def click_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
     )
 
 
+CLICKS_SEEN = T.StructType([T.StructField("wcs_click_sk", T.LongType()), T.StructField("wcs_received_ts", T.TimestampType())])
+
+
+def recent_ids(clicks: DataFrame, log: AppendLog, epoch: int) -> DataFrame:
+    """Ids of the clicks that earlier micro-batches wrote to ``log`` and that ``clicks`` may hold copies of."""
+    earlier = log.read_before(epoch)
+    low = clicks.agg(F.min("wcs_received_ts")).first()[0]
+    if low is not None:
+        earlier = earlier.where(F.col("wcs_received_ts") >= F.lit(low - dt.timedelta(milliseconds=REDELIVERY_WINDOW_MS)))
+    return earlier.select("wcs_click_sk")
+
+
 def start_click_dedup(clicks: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each click id once to the Parquet table at ``sink`` (one folder per micro-batch).
 
@@ -56,11 +67,8 @@ def start_click_dedup(clicks: DataFrame, sink: str, checkpoint: str, trigger: di
 
     def merge(batch: DataFrame, epoch: int) -> None:
         firsts = dedup_clicks(batch).persist()
-        low = firsts.agg(F.min("wcs_received_ts")).first()[0]
-        if low is not None:
-            horizon = low - dt.timedelta(milliseconds=REDELIVERY_WINDOW_MS)
-            seen = out.read_before(epoch).where(F.col("wcs_received_ts") >= F.lit(horizon)).select("wcs_click_sk")
-            out.write(firsts.join(seen, ["wcs_click_sk"], "left_anti").select(*WEB_CLICKSTREAMS.fieldNames()), epoch)
+        new = firsts.join(recent_ids(firsts, out, epoch), "wcs_click_sk", "left_anti")
+        out.write(new.select(*WEB_CLICKSTREAMS.fieldNames()), epoch)
         firsts.unpersist()
 
     writer = clicks.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -71,7 +79,6 @@ def read_dedup_clicks(spark: SparkSession, sink: str) -> DataFrame:
     return AppendLog(spark, sink, WEB_CLICKSTREAMS).read()
 
 
-CLICKS_SEEN = T.StructType([T.StructField("wcs_click_sk", T.LongType()), T.StructField("wcs_received_ts", T.TimestampType())])
 CART_OFFERS = T.StructType(
     [
         T.StructField("wcs_click_sk", T.LongType()),
@@ -98,15 +105,11 @@ def start_cart_offers(
 
     def answer(batch: DataFrame, epoch: int) -> None:
         firsts = dedup_clicks(batch.drop("wcs_referrer")).persist()
-        low = firsts.agg(F.min("wcs_received_ts")).first()[0]
-        if low is not None:
-            horizon = low - dt.timedelta(milliseconds=REDELIVERY_WINDOW_MS)
-            known = seen.read_before(epoch).where(F.col("wcs_received_ts") >= F.lit(horizon)).select("wcs_click_sk")
-            new = firsts.join(known, "wcs_click_sk", "left_anti")
-            carts = new.where((norm_label("wcs_action") == "cart") & F.col("wcs_item_sk").isNotNull())
-            carts = carts.select("wcs_click_sk", F.col("wcs_user_sk").alias("visitor"), F.col("wcs_item_sk").alias("item"))
-            offers.write(carts.join(best, "item").select(*CART_OFFERS.fieldNames()), epoch)
-            seen.write(new.select(*CLICKS_SEEN.fieldNames()), epoch)
+        new = firsts.join(recent_ids(firsts, seen, epoch), "wcs_click_sk", "left_anti")
+        carts = new.where((norm_label("wcs_action") == "cart") & F.col("wcs_item_sk").isNotNull())
+        carts = carts.select("wcs_click_sk", F.col("wcs_user_sk").alias("visitor"), F.col("wcs_item_sk").alias("item"))
+        offers.write(carts.join(best, "item").select(*CART_OFFERS.fieldNames()), epoch)
+        seen.write(new.select(*CLICKS_SEEN.fieldNames()), epoch)
         firsts.unpersist()
 
     writer = clicks.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
@@ -117,73 +120,123 @@ def read_cart_offers(spark: SparkSession, sink: str) -> DataFrame:
     return AppendLog(spark, f"{sink}/offers", CART_OFFERS).read()
 
 
-def session_stream(clicks: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Finished sessions ``(visitor, session_start, session_end, clicks, items)`` of known visitors.
-
-    Copies of a click id count once (the first one seen; feed the output of
-    :func:`start_click_dedup` to make that the earliest received). A session is emitted once the
-    watermark (latest click time minus ``lateness``) passes its end, so clicks up to ``lateness`` late
-    still join their session."""
-    # Filter after the stateful de-duplication: a filter pushed into the scan would also hide rows
-    # that only move event time forward.
-    known = (
-        clicks.withWatermark("wcs_click_ts", lateness)
-        .withColumn("_known", F.col("wcs_user_sk").isNotNull())  # an anonymous copy must not replace a known visitor's
-        .dropDuplicatesWithinWatermark(["wcs_click_sk", "_known"])
-        .where("_known")
+VISITS = T.StructType(
+    [
+        T.StructField("visitor", T.LongType()),
+        T.StructField("slot", T.LongType()),
+        T.StructField("first", T.TimestampType()),
+        T.StructField("last", T.TimestampType()),
+        T.StructField("clicks", T.LongType()),
+        T.StructField("items", T.ArrayType(T.LongType())),
+    ]
+)
+SESSION = ["visitor", "session_start"]
+
+
+def sessions_of(visits: DataFrame) -> DataFrame:
+    """``(visitor, session_start, session_end, clicks, items)`` from the visits of any number of micro-batches.
+
+    A visit is what one batch saw of a visitor in one five-minute slot. Clicks of a slot are never in different
+    sessions, so slots are put together first, and then split wherever more than thirty minutes passed."""
+    union = F.array_distinct(F.flatten(F.collect_list("items")))
+    slots = visits.groupBy("visitor", "slot").agg(
+        F.struct(F.min("first").alias("first"), F.max("last").alias("last")).alias("_span"), F.sum("clicks").alias("clicks"), union.alias("items")
     )
-    return known.groupBy(
-        F.col("wcs_user_sk").alias("visitor"), F.session_window("wcs_click_ts", SESSION_GAP).alias("_sw")
-    ).agg(
-        F.min("wcs_click_ts").alias("session_start"),
-        F.max("wcs_click_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("clicks"),
-        F.array_sort(F.collect_set("wcs_item_sk")).alias("items"),
-    ).select("visitor", "session_start", "session_end", "clicks", "items")
-
-
-def start_click_sessions(
-    clicks: DataFrame, sink: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, trigger: dict | None = None
-) -> StreamingQuery:
-    """Append finished sessions to the Parquet table at ``sink``."""
-    writer = session_stream(clicks, lateness).writeStream.format("parquet").option("path", sink)
-    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+    gap = F.lit(SESSION_GAP_SECONDS * 1_000_000)
+    idle = lambda before, now: F.unix_micros(now["first"]) - F.unix_micros(before["last"]) > gap
+    by_day = slots.withColumn(CHUNK, F.floor(F.col("slot") * SLOT_SECONDS / 86_400))
+    return (
+        segments(by_day, ["visitor"], ["slot"], "_span", idle)
+        .groupBy("visitor", "_seg")
+        .agg(
+            F.min("_span.first").alias("session_start"),
+            F.max("_span.last").alias("session_end"),
+            F.sum("clicks").alias("clicks"),
+            F.array_sort(union).alias("items"),
+        )
+        .drop("_seg")
+    )
+
+
+class VisitLog:
+    """The visits of known visitors under ``path``, one part per micro-batch, and the click ids behind them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.visits = AppendLog(spark, f"{path}/visits", VISITS)
+        self.seen = AppendLog(spark, f"{path}/clicks", CLICKS_SEEN)
+
+    def add(self, batch: DataFrame, epoch: int) -> None:
+        """Write the visits among the clicks of ``batch`` that no earlier batch held."""
+        firsts = dedup_clicks(batch.where(F.col("wcs_user_sk").isNotNull()).drop("wcs_referrer")).persist()
+        new = firsts.join(recent_ids(firsts, self.seen, epoch), "wcs_click_sk", "left_anti")
+        slot = F.floor(F.unix_micros("wcs_click_ts") / (SLOT_SECONDS * 1_000_000))
+        visits = new.groupBy(F.col("wcs_user_sk").alias("visitor"), slot.alias("slot")).agg(
+            F.min("wcs_click_ts").alias("first"),
+            F.max("wcs_click_ts").alias("last"),
+            F.count(F.lit(1)).alias("clicks"),
+            F.collect_set("wcs_item_sk").alias("items"),
+        )
+        self.visits.write(visits, epoch)
+        self.seen.write(new.select(*CLICKS_SEEN.fieldNames()), epoch)
+        firsts.unpersist()
+
+
+def start_click_sessions(clicks: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the browsing sessions of known visitors at ``sink`` up to date; :func:`read_click_sessions` reads them.
+
+    Every micro-batch appends what it saw, and sessions are put together on reading. No click is too late: it
+    joins its session, or joins two sessions into one, whenever it arrives. Of the copies of a click the one received
+    first counts, provided that files arrive in receive order."""
+    log = VisitLog(clicks.sparkSession, sink)
+    writer = clicks.writeStream.foreachBatch(log.add).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def read_click_sessions(spark: SparkSession, sink: str, idle_since: dt.datetime | None = None) -> DataFrame:
+    """All sessions so far or, given a time, those that are finished: no click in the thirty minutes before it."""
+    sessions = sessions_of(VisitLog(spark, sink).visits.read())
+    if idle_since is None:
+        return sessions
+    return sessions.where(F.col("session_end") < F.lit(idle_since - dt.timedelta(seconds=SESSION_GAP_SECONDS)))
+
+
 PAIR_SESSIONS = T.StructType(
     [T.StructField("pid1", T.LongType()), T.StructField("pid2", T.LongType()), T.StructField("sessions", T.LongType())]
 )
 
 
 def start_session_pair_counts(
-    clicks: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    max_items: int = 40,
-    lateness: str = DEFAULT_LATENESS,
-    trigger: dict | None = None,
+    clicks: DataFrame, sink: str, checkpoint: str, max_items: int = 40, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep ``(pid1, pid2, sessions)`` up to date: each micro-batch of finished sessions with at most
-    ``max_items`` products adds one to every pair ``pid1 < pid2`` it holds (an upsert per batch)."""
+    """Keep ``(pid1, pid2, sessions)`` at ``sink`` up to date: how many sessions with at most ``max_items`` products
+    hold both.
+
+    A micro-batch starts sessions and changes earlier ones. It appends the pairs of the sessions as they are now,
+    and takes back those of the sessions that they replace. Only sessions of the batch's visitors are looked at."""
     spark = clicks.sparkSession
-    table = UpsertTable(spark, table_path, PAIR_SESSIONS, ["pid1", "pid2"], "sum")
+    log, counts = VisitLog(spark, sink), AppendLog(spark, f"{sink}/pairs", PAIR_SESSIONS)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        small = batch.where(F.size("items") <= F.lit(max_items))
-        rows = small.select("visitor", "session_start", F.explode("items").alias("item"))
-        delta = pair_support(rows, "item", ["visitor", "session_start"], 1, bounded=max_items <= DEFAULT_BLOCK)
-        table.merge(delta.select("pid1", "pid2", F.col("support").alias("sessions")), str(epoch))
+        log.add(batch, epoch)
+        now = log.visits.read_part(epoch)
+        before = log.visits.read_before(epoch).join(now.select("visitor").distinct(), "visitor", "left_semi")
+        signed = sessions_of(before.unionByName(now)).withColumn("sign", F.lit(1)).unionByName(
+            sessions_of(before).withColumn("sign", F.lit(-1))
+        )
+        changed = signed.where(F.size("items") <= max_items).groupBy(*SESSION, "items").agg(F.sum("sign").alias("sign"))
+        rows = changed.where("sign != 0").select("sign", *SESSION, F.explode("items").alias("item"))
+        pairs = pair_support(rows, "item", ["sign", *SESSION], groups=["sign"], bounded=max_items <= DEFAULT_BLOCK)
+        delta = pairs.groupBy("pid1", "pid2").agg(F.sum(F.col("sign") * F.col("support")).alias("sessions"))
+        counts.write(delta.where("sessions != 0"), epoch)
 
-    writer = session_stream(clicks, lateness).writeStream.foreachBatch(merge)
-    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+    writer = clicks.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_session_pair_counts(spark: SparkSession, table_path: str, min_sessions: int = 2) -> DataFrame:
+def read_session_pair_counts(spark: SparkSession, sink: str, min_sessions: int = 2) -> DataFrame:
     """The maintained pair counts with at least ``min_sessions`` sessions."""
-    table = UpsertTable(spark, table_path, PAIR_SESSIONS, ["pid1", "pid2"], "sum")
-    return table.read().where(F.col("sessions") >= F.lit(min_sessions))
+    counts = AppendLog(spark, f"{sink}/pairs", PAIR_SESSIONS).totals(["pid1", "pid2"])
+    return counts.where(F.col("sessions") >= F.lit(min_sessions))
 
 
 ITEM_VIEWS = T.StructType(
@@ -214,16 +267,16 @@ def start_item_views(
     """Keep ``(item, window_start, views)`` at ``table_path`` up to date: every micro-batch is counted on its own
     and added. No click is too late to count, unless ``max_delay`` (such as ``2 hours``) is given: then
     clicks received longer than that after they happened are dropped, whatever the batches look like."""
-    table = UpsertTable(clicks.sparkSession, table_path, ITEM_VIEWS, ["item", "window_start"], "sum")
+    table = AppendLog(clicks.sparkSession, table_path, ITEM_VIEWS)
     if max_delay:
         clicks = clicks.where(F.col("wcs_received_ts") <= F.col("wcs_click_ts") + F.expr(f"INTERVAL {max_delay}"))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        table.merge(item_view_windows(batch), str(epoch))
+        table.write(item_view_windows(batch), epoch)
 
     writer = clicks.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_item_views(spark: SparkSession, table_path: str) -> DataFrame:
-    return UpsertTable(spark, table_path, ITEM_VIEWS, ["item", "window_start"], "sum").read()
+    return AppendLog(spark, table_path, ITEM_VIEWS).totals(["item", "window_start"])

@@ -3,8 +3,8 @@
 A ticket's lines may arrive in several micro-batches. Each batch adds exactly the pairs its lines
 create: the pairs among the new lines of a ticket, plus every pair of one new and one earlier line of
 that ticket. Earlier lines are kept as per-ticket item multiplicities in an append log, one part per
-micro-batch, so a replayed batch overwrites its own part and reads only the parts before it. Counts are
-upserted into a versioned table tagged by batch, so a replay never counts twice.
+micro-batch, so a replayed batch overwrites its own part and reads only the parts before it. The counts a
+batch adds are a part of their own too, and reading adds the parts up, so a replay never counts twice.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.columns import as_text
 from ..operators.pairs import multiplicity_contributions
 from ..sources.tables import STORE_SALES
-from .upsert import AppendLog, UpsertTable
+from .batches import AppendLog
 
 PAIR_COUNTS = T.StructType(
     [T.StructField("pid1", T.LongType()), T.StructField("pid2", T.LongType()), T.StructField("cnt", T.LongType())]
@@ -52,10 +52,10 @@ def new_pair_counts(new: DataFrame, earlier: DataFrame) -> DataFrame:
 def start_sold_pair_counts(
     sales: DataFrame, table_path: str, lines_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Upsert text-ordered pair counts of whole tickets (non-null ticket and item, uncapped,
-    unfiltered) into the table at ``table_path`` as lines arrive."""
+    """Add text-ordered pair counts of whole tickets (non-null ticket and item, uncapped,
+    unfiltered) to the table at ``table_path`` as lines arrive."""
     spark = sales.sparkSession
-    table = UpsertTable(spark, table_path, PAIR_COUNTS, ["pid1", "pid2"], "sum")
+    table = AppendLog(spark, table_path, PAIR_COUNTS)
     seen = AppendLog(spark, lines_path, TICKET_ITEMS)
 
     def merge(batch: DataFrame, epoch: int) -> None:
@@ -65,11 +65,11 @@ def start_sold_pair_counts(
         )
         seen.write(new, epoch)
         written = seen.read_part(epoch)
-        table.merge(new_pair_counts(written, seen.read_before(epoch)), str(epoch))
+        table.write(new_pair_counts(written, seen.read_before(epoch)), epoch)
 
     writer = sales.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_sold_pair_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return UpsertTable(spark, table_path, PAIR_COUNTS, ["pid1", "pid2"], "sum").read()
+    return AppendLog(spark, table_path, PAIR_COUNTS).totals(["pid1", "pid2"])
