@@ -9,12 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.sequence import CHUNK, with_position
+
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS_PER_BLOCK = 64
 SYSTEM_ROLE = "system"
 UNNAMED = "unknown"
 
 
+def _header_name(name: Column) -> Column:
+    """A name on one header line, without control marks; different names stay different."""
+    for old, new in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("<|", "<\\|")):
+        name = F.replace(name, F.lit(old), F.lit(new))
+    return name
+
+
 def _defused(text: Column) -> Column:
     """Control marks inside a turn lose their meaning: a space splits their first two characters."""
     return F.replace(text, F.lit("<|"), F.lit("< |"))
@@ -33,39 +42,47 @@ def rotate_perspectives(
 
     ``text`` holds the turns in order, each as a header line with the role (``assistant``, ``user name=...``
     or ``system``), its text and an end mark. ``learned`` lists the parts of ``text`` to learn, as
-    ``(start, end)`` code point offsets: the assistant's texts with their end marks. A dialogue's turns
-    ``0-63``, ``64-127`` and so on form one block each, so that no dialogue, however long, has to fit in one
-    task; blocks follow one another by number.
+    ``(start, end)`` code point offsets: the assistant's texts with their end marks. Every 64 turns of a dialogue
+    form a block, so that no dialogue, however long, has to fit in one task; blocks follow one another by number.
 
-    System turns set the scene and are nobody's perspective. A speaker without a name is called ``unknown``.
-    A null text is an empty turn, and an exactly repeated turn counts once. Turns without a number come last
-    (block null), ordered by speaker and text. Rows without a conversation id are left out."""
+    System turns set the scene and are nobody's perspective. A speaker without a name is called ``unknown``;
+    spaces around a name don't count. A null text is an empty turn. Turns without a number come last, ordered by
+    speaker and text, and all of them count; a row that repeats a numbered turn exactly is a copy and counts
+    once. Rows without a conversation id are left out."""
     name = F.coalesce(F.nullif(F.trim(F.col(speaker_column)), F.lit("")), F.lit(UNNAMED))
-    rows = (
+    copies = (
         turns.where(F.col(conversation_column).isNotNull())
-        .select(
+        .groupBy(
             F.col(conversation_column).alias("_conversation"),
             F.col(turn_column).alias("_turn"),
-            _defused(F.regexp_replace(name, r"\s+", "_")).alias("_speaker"),
-            _defused(F.coalesce(F.col(text_column), F.lit(""))).alias("_text"),
+            name.alias("_speaker"),
+            F.coalesce(F.col(text_column), F.lit("")).alias("_text"),
         )
-        .distinct()
+        .agg(F.count("*").alias("_n"))
+    )
+    each = F.explode(F.sequence(F.lit(1), F.when(F.col("_turn").isNull(), F.col("_n")).otherwise(1)))
+    # Numbered turns are ordered in pieces of equal turn ranges, the others in pieces of equal first letters.
+    piece = F.struct(
+        F.col("_turn").isNull().alias("last"),
+        F.floor(F.col("_turn") / turns_per_block).alias("range"),
+        F.when(F.col("_turn").isNull(), F.struct("_speaker", F.substring("_text", 1, 2).alias("begin"))).alias("words"),
+    )
+    rows = with_position(
+        copies.select("*", each.alias("_copy")).withColumn(CHUNK, piece), ["_conversation"], ["_turn", "_speaker", "_text", "_copy"], "_at"
     )
     speakers = rows.where(F.col("_speaker") != SYSTEM_ROLE).select("_conversation", F.col("_speaker").alias("_assistant")).distinct()
     own = F.col("_speaker") == F.col("_assistant")
-    role = F.when(own, "assistant").when(F.col("_speaker") == SYSTEM_ROLE, SYSTEM_ROLE).otherwise(F.concat(F.lit("user name="), "_speaker"))
+    role = F.when(own, "assistant").when(F.col("_speaker") == SYSTEM_ROLE, SYSTEM_ROLE).otherwise(F.concat(F.lit("user name="), _header_name(F.col("_speaker"))))
     turn = F.struct(
-        "_turn",
-        "_speaker",
+        "_at",
         F.concat(F.lit(START), role, F.lit("\n")).alias("head"),
-        F.concat("_text", F.lit(END)).alias("body"),
+        F.concat(_defused(F.col("_text")), F.lit(END)).alias("body"),
         own.alias("own"),
     )
-    block = F.floor(F.col("_turn") / turns_per_block)
+    block = F.floor((F.col("_at") - 1) / turns_per_block)
     blocks = rows.join(speakers, "_conversation").groupBy("_conversation", "_assistant", block.alias("block")).agg(
         F.sort_array(F.collect_list(turn)).alias("_turns")
     )
-    # Turns without a number sort first in an array of structs, but they have a block of their own.
     begin = F.aggregate(
         "_turns",
         F.array(F.lit(0)),

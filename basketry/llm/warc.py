@@ -4,7 +4,8 @@ Records of one crawl resemble each other, but compressed one by one they can't r
 archive file therefore begins with a dictionary built from its own records, in a skippable frame that
 readers without need of it pass over, and each record is compressed with it on its own, so any record can be
 read without its neighbours. Spark's text writer commits the files: a record is one line, and the line
-separator is an empty skippable frame, which is valid between any two frames.
+separator is an empty skippable frame, which is valid between any two frames. A file is closed after so many
+lines; an archive that reaches its size limit earlier is filled up with empty lines.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice, repeat
 
 import pyarrow as pa
 import zstandard
@@ -28,6 +29,9 @@ SEPARATOR = bytes.fromhex("502a4d18") + bytes(4)
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_BYTES = 1 << 21
 LEVEL = 3
+#: An archive file holds at most this many frames and ends with the frame that reaches this many bytes.
+FILE_FRAMES = 10_000
+FILE_BYTES = 1 << 26
 RECORD_FIELDS = "record_id long, uri string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -58,10 +62,14 @@ def format_record(record_id: int, uri: str | None, payload: bytes, refers_to: in
 
 
 def parse_record(record: bytes) -> dict:
-    """The fields of ``RECORD_FIELDS`` from one uncompressed record; a revisit has no payload."""
+    """The fields of ``RECORD_FIELDS`` from one uncompressed record; a revisit has no payload. A payload that doesn't
+    fit its digest is an error."""
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
+    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] == "response" and payload_digest(payload) != digest:
+        raise ValueError(f"damaged archive: the payload of {fields['WARC-Record-ID']} doesn't fit its digest")
     number = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
     return {
         "record_id": number("WARC-Record-ID"),
@@ -69,7 +77,7 @@ def parse_record(record: bytes) -> dict:
         "record_type": fields["WARC-Type"],
         "refers_to": number("WARC-Refers-To"),
         "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+        "payload_digest": digest,
         "payload": payload if fields["WARC-Type"] == "response" else None,
     }
 
@@ -82,22 +90,32 @@ def build_dictionary(records: list[bytes]) -> bytes:
         return b"".join(records)[-DICTIONARY_BYTES:]
 
 
-def archive_frames(records: Iterator[bytes]) -> Iterator[bytes]:
-    """The frames of one archive file: the dictionary, then one frame per record. The dictionary is built from
-    the first ``SAMPLE_BYTES`` of records, the most that waits in memory."""
-    sample, size = [], 0
-    for record in records:
-        sample.append(record)
-        size += len(record)
-        if size >= SAMPLE_BYTES:
-            break
-    if not sample:
-        return
-    content = build_dictionary(sample)
-    yield DICTIONARY_MAGIC + len(content).to_bytes(4, "little") + content
-    packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(content))
-    for record in chain(sample, records):
-        yield packer.compress(record)
+def archive_frames(records: Iterator[bytes], file_frames: int = FILE_FRAMES, file_bytes: int = FILE_BYTES) -> Iterator[bytes]:
+    """The frames of one archive after another, each ``file_frames`` long but for the last: the dictionary, then one
+    frame per record, then empty frames if the archive reached ``file_bytes`` before. The dictionary is built from
+    the archive's first ``SAMPLE_BYTES`` of records, the most that waits in memory."""
+    while True:
+        sample, size = [], 0
+        for record in islice(records, file_frames - 1):
+            sample.append(record)
+            size += len(record)
+            if size >= SAMPLE_BYTES:
+                break
+        if not sample:
+            return
+        content = build_dictionary(sample)
+        yield DICTIONARY_MAGIC + len(content).to_bytes(4, "little") + content
+        packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(content))
+        frames, written = 1, 0
+        # Records of the sample are in memory already and always go into the archive that they began.
+        for record in chain(sample, islice(records, file_frames - 1 - len(sample))):
+            frame = packer.compress(record)
+            yield frame
+            frames, written = frames + 1, written + len(frame)
+            if written >= file_bytes and frames > len(sample):
+                break
+        if frames < file_frames and written >= file_bytes:
+            yield from repeat(b"", file_frames - frames)
 
 
 def frame_end(data: memoryview, at: int) -> int:
@@ -142,23 +160,25 @@ def mark_revisits(pages: DataFrame, id_column: str = "page_id", url_column: str
     return rows.join(last, "_digest", "left").select("record_id", "uri", "payload", refers_to.alias("refers_to"))
 
 
-def write_archives(records: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write ``(record_id, uri, payload, refers_to)`` rows into one archive file per task under the new folder
+def write_archives(
+    records: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", file_frames: int = FILE_FRAMES, file_bytes: int = FILE_BYTES
+) -> None:
+    """Write ``(record_id, uri, payload, refers_to)`` rows into archive files of limited size under the new folder
     ``path``. ``date`` is the capture date noted in the records."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(x.as_py() for x in row) for batch in batches for row in zip(*batch.columns))
-        for frame in archive_frames(format_record(*row, date) for row in rows):
+        for frame in archive_frames((format_record(*row, date) for row in rows), file_frames, file_bytes):
             yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["frame"])
 
     frames = records.select("record_id", "uri", "payload", "refers_to").mapInArrow(run, "frame binary")
     lines = frames.select(F.col("frame").cast("string"))
-    lines.write.option("lineSep", SEPARATOR.decode("ascii")).option("maxRecordsPerFile", 0).text(path)
+    lines.write.option("lineSep", SEPARATOR.decode("ascii")).option("maxRecordsPerFile", file_frames).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archive files in ``path`` (columns: ``RECORD_FIELDS``). A file is read whole, so it
-    should stay well below executor memory."""
+    """One row per record of the archive files in ``path`` (columns: ``RECORD_FIELDS``). A file is read whole;
+    :func:`write_archives` limits their size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("record_id", pa.int64()), ("uri", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])

@@ -2,13 +2,25 @@
 
 import base64
 import hashlib
+import random
 import re
 
 import pytest
 
 from basketry.llm.chat import rotate_perspectives
 from basketry.llm.url_filter import Rule, fit_url_model, judge_urls
-from basketry.llm.warc import build_dictionary, mark_revisits, read_archives, read_frames, write_archives
+from basketry.llm.warc import (
+    DICTIONARY_MAGIC,
+    SAMPLE_BYTES,
+    archive_frames,
+    build_dictionary,
+    format_record,
+    mark_revisits,
+    parse_record,
+    read_archives,
+    read_frames,
+    write_archives,
+)
 
 PAGES = "page_id long, url string, html string, payload string, path string"
 
@@ -49,6 +61,23 @@ def test_archive_files_are_ordinary_zstandard(spark, tmp_path):
     assert build_dictionary([b"tiny"]) == b"tiny"
 
 
+def test_archives_roll_over_and_damage_is_noticed(spark, tmp_path):
+    path = tmp_path / "archives"
+    texts = {i: f"<p>{i}</p>" + random.Random(i).randbytes(1500).hex() for i in range(100)}
+    pages = spark.createDataFrame([(i, "http://a.example", t, None, None) for i, t in texts.items()], PAGES)
+    write_archives(mark_revisits(pages).coalesce(1), str(path), file_frames=30, file_bytes=10**9)
+    assert len(list(path.glob("part-*"))) == 4
+    assert {r.record_id: r.payload.decode() for r in read_archives(spark, str(path)).collect()} == texts
+    big = [random.Random(i).randbytes(SAMPLE_BYTES // 2) for i in range(9)]
+    frames = list(archive_frames(iter(big), 8, SAMPLE_BYTES * 5 // 4))  # three of them fill an archive
+    assert [i for i, f in enumerate(frames) if f[:4] == DICTIONARY_MAGIC] == [0, 8, 16]
+    assert [r for i in range(0, 24, 8) for r in read_frames(memoryview(b"".join(frames[i : i + 8])))] == big
+    record = format_record(1, None, b"as written", None, "1970-01-01T00:00:00Z")
+    assert parse_record(record)["payload"] == b"as written"
+    with pytest.raises(ValueError, match="urn:page:1"):
+        parse_record(record.replace(b"as written", b"as damaged"[:10]))
+
+
 RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1")]
 
 
@@ -77,7 +106,7 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     frame = spark.createDataFrame(turns + odd, "conv_id string, turn long, role string, text string").repartition(6)
     rows = rotate_perspectives(frame).collect()
     assert {(r.conv_id, r.assistant, r.block) for r in rows} == {("c", s, b) for s in ("ann", "bob", "cy") for b in range(3)} | {
-        ("d", s, b) for s in ("unknown", "eve") for b in (0, None)
+        ("d", s, 0) for s in ("unknown", "eve")
     }
     for speaker in ("ann", "bob", "cy"):
         text, learned = "", []
@@ -87,4 +116,31 @@ def test_every_speaker_becomes_the_assistant_once(spark):
         assert re.findall(r"line (\d+)", text) == [str(k) for k in range(150)]
         assert learned == [f"line {k} < |im_end|><|im_end|>" for k, s in enumerate(["ann", "bob", "cy"] * 50) if s == speaker]
     (first,) = [r for r in rows if r.conv_id == "d" and r.assistant == "eve" and r.block == 0]
-    assert first.text == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n" and first.learned == []
+    scene = "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n<|im_start|>assistant\n"
+    assert first.text == scene + "late<|im_end|>\n" and [tuple(s) for s in first.learned] == [(len(scene), len(scene) + 14)]
+
+
+def rendered(turns, assistant):
+    """The whole dialogue from one speaker's point of view, written plainly."""
+    copies, out = set(), []
+    for turn, name, text in sorted(turns, key=lambda t: (t[0] is None, t[0] or 0, t[1], t[2])):
+        if turn is None or (turn, name, text) not in copies:
+            copies.add((turn, name, text))
+            out.append(f"<|im_start|>{'assistant' if name == assistant else 'user name=' + name}\n{text}<|im_end|>\n")
+    return "".join(out)
+
+
+def test_unnumbered_turns_and_similar_names_are_kept(spark):
+    # Made-up turns: many without a number, some said twice, and names that differ in one character.
+    draw, names = random.Random(5), ["ann b", "ann_b", "ann  b"]
+    turns = [(draw.choice([None, None, *range(40)]), draw.choice(names), draw.choice(["yes", "no", "", "yes, well", "ünder"])) for _ in range(400)]
+    frame = spark.createDataFrame([(1, *t) for t in turns], "conv_id long, turn long, role string, text string").repartition(5)
+    rows = rotate_perspectives(frame).collect()
+    for name in names:
+        mine = sorted((r for r in rows if r.assistant == name), key=lambda r: r.block)
+        assert "".join(r.text for r in mine) == rendered(turns, name)
+        assert [r.n_turns for r in mine[:-1]] == [64] * (len(mine) - 1)
+    slashed = spark.createDataFrame([(1, 0, "a\nb", "x"), (1, 1, "a\\nb", "y"), (1, 2, "c", "z")], frame.schema)
+    (text,) = [r.text for r in rotate_perspectives(slashed).collect() if r.assistant == "c"]
+    assert "name=a\\nb\nx" in text and "name=a\\\\nb\ny" in text
+    assert rotate_perspectives(frame.limit(0)).count() == 0
