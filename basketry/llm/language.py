@@ -1,29 +1,31 @@
 """Language identification by a bidirectional gated recurrent network over bytes.
 
-The network reads every run of letters forwards and backwards, one byte at a time, and gives each byte
-position a probability per language; a document's probabilities are the mean over all its positions. It is
-trained here in numpy by backpropagation through time. Equal words get equal answers, so each task runs the
-network once per distinct word and weighs the answer by how often the word occurs.
+The network reads a text forwards and backwards, one byte at a time, spaces and digits included, and gives every
+byte position a probability per language; a document's probabilities are the mean over all its positions. It
+is trained here in numpy by backpropagation through time.
+
+Texts are read in pieces, many at once. The network enters a piece from either side with the state that it reaches
+over the sixteen bytes before, so words cut by a piece's ends are still read whole.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .frames import map_column
-from .words import UPPER_TO_LOWER, Texts, find_words, slices
-
-#: ASCII characters that aren't letters; bytes of other alphabets' letters are never separators.
-NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
-HIDDEN = 16
-#: Longer runs of letters are read in pieces of this many bytes.
-PIECE_BYTES = 24
-MAX_TRAINING_ROWS = 3000
-WORDS_PER_TRAINING_ROW = 60
-CACHED_WORDS = 1 << 20
+from .words import UPPER_TO_LOWER, Texts, slices
+
+HIDDEN = 12
+PIECE_BYTES = 128
+#: Bytes on either side of a piece that the network reads to reach its state there.
+CONTEXT_BYTES = 16
+PIECES_AT_ONCE = 1024
+MAX_TRAINING_ROWS = 800
+WINDOWS_PER_TRAINING_ROW = 24
+TRAINING_BYTES = 48
 UNDETERMINED = "und"
 
 
@@ -44,31 +46,38 @@ class ByteTagger:
             self.weights[way + "h"] = draw.normal(0, HIDDEN**-0.5, (HIDDEN, 3 * HIDDEN)).astype(np.float32)
             self.weights[way + "o"] = draw.normal(0, HIDDEN**-0.5, (HIDDEN, len(languages))).astype(np.float32)
 
-    def _run(self, way: str, pieces: np.ndarray) -> tuple[list, list]:
-        """States after each byte and what each step needs on the way back, in reading order."""
-        into, across = self.weights[way + "x"], self.weights[way + "h"]
-        state, states, steps = np.zeros((len(pieces), HIDDEN), np.float32), [], []
-        for column in pieces.T if way == "f" else pieces.T[::-1]:
-            x, h = into[column], state @ across
-            gates = sigmoid(x[:, : 2 * HIDDEN] + h[:, : 2 * HIDDEN])
+    def _run(self, way: str, pieces: np.ndarray, steps: list | None = None) -> list[np.ndarray]:
+        """States after each byte, in reading order; ``steps`` receives what each step needs on the way back."""
+        split = lambda name: map(np.ascontiguousarray, np.split(self.weights[way + name], [2 * HIDDEN], 1))
+        (gates_in, candidate_in), (gates_across, candidate_across) = split("x"), split("h")
+        columns = np.ascontiguousarray(pieces.T, np.intp)
+        state, states = np.zeros((len(pieces), HIDDEN), np.float32), []
+        for column in columns if way == "f" else columns[::-1]:
+            gates = sigmoid(gates_in.take(column, 0) + state @ gates_across)
             update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            candidate = np.tanh(x[:, 2 * HIDDEN :] + reset * h[:, 2 * HIDDEN :])
-            steps.append((column, state, update, reset, h[:, 2 * HIDDEN :], candidate))
+            h = state @ candidate_across
+            candidate = np.tanh(candidate_in.take(column, 0) + reset * h)
+            if steps is not None:
+                steps.append((column, state, update, reset, h, candidate))
             state = candidate + update * (state - candidate)
             states.append(state)
-        return states, steps
-
-    def probabilities(self, pieces: np.ndarray) -> np.ndarray:
-        """For equally long pieces of bytes (rows): probability by row, position and language."""
-        forwards, backwards = self._run("f", pieces)[0], self._run("b", pieces)[0][::-1]
-        raw = np.stack(forwards, 1) @ self.weights["fo"] + np.stack(backwards, 1) @ self.weights["bo"] + self.weights["b"]
-        raw = np.exp(raw - raw.max(2, keepdims=True))
-        return raw / raw.sum(2, keepdims=True)
+        return states
+
+    def probabilities(self, pieces: np.ndarray, context: int = 0) -> np.ndarray:
+        """For equally long pieces of bytes (rows): probability by row, position and language. The first and last
+        ``context`` bytes only lead up to the positions between them."""
+        size = pieces.shape[1]
+        forwards = np.stack(self._run("f", pieces[:, : size - context])[context:])
+        backwards = np.stack(self._run("b", pieces[:, context:])[context:][::-1])
+        raw = forwards @ self.weights["fo"] + backwards @ self.weights["bo"] + self.weights["b"]
+        raw = np.exp(raw.clip(-40, 40))
+        return (raw / (raw @ np.ones((raw.shape[2], 1), raw.dtype))).swapaxes(0, 1)
 
     def gradients(self, pieces: np.ndarray, labels: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean log loss over all positions and its gradient, by backpropagation through time."""
-        runs = {way: self._run(way, pieces) for way in "fb"}
-        states = {"f": np.stack(runs["f"][0], 1), "b": np.stack(runs["b"][0][::-1], 1)}
+        steps = {"f": [], "b": []}
+        states = {way: np.stack(self._run(way, pieces, steps[way]), 1) for way in "fb"}
+        states["b"] = states["b"][:, ::-1]
         raw = states["f"] @ self.weights["fo"] + states["b"] @ self.weights["bo"] + self.weights["b"]
         raw = np.exp(raw - raw.max(2, keepdims=True))
         error = raw / raw.sum(2, keepdims=True)
@@ -85,7 +94,7 @@ class ByteTagger:
             from_above = from_above if way == "f" else from_above[:, ::-1]
             later = np.zeros((len(pieces), HIDDEN), np.float32)
             for t in range(pieces.shape[1] - 1, -1, -1):
-                column, state, update, reset, h, candidate = runs[way][1][t]
+                column, state, update, reset, h, candidate = steps[way][t]
                 slope = from_above[:, t] + later
                 d_candidate = slope * (1 - update) * (1 - candidate**2)
                 d_update = slope * (state - candidate) * update * (1 - update)
@@ -97,18 +106,18 @@ class ByteTagger:
             out[way + "x"], out[way + "h"] = into, back
         return loss, out
 
-    def fit(self, words: list[bytes], labels: np.ndarray, steps: int = 900, batch: int = 192, rate: float = 0.01, seed: int = 4) -> ByteTagger:
-        """Train with Adam on batches of equally long words, short and long ones in proportion to their number."""
-        words = [w[:PIECE_BYTES] for w in words]
-        lengths = np.array([len(w) for w in words])
-        groups = [np.flatnonzero(lengths == n) for n in np.unique(lengths)]
-        draw, share = np.random.default_rng(seed), np.array([len(g) for g in groups]) / len(words)
+    def fit(self, pieces: np.ndarray, labels: np.ndarray, steps: int = 500, batch: int = 128, rate: float = 0.01, seed: int = 4) -> ByteTagger:
+        """Train with Adam on random batches of equally long pieces. A quarter of them are cut to a few bytes among
+        spaces, as very short texts look."""
+        draw, at = np.random.default_rng(seed), np.arange(pieces.shape[1])
+        first = len(at) // 3
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, steps + 1):
-            chosen = draw.choice(groups[draw.choice(len(groups), p=share)], batch)
-            pieces = np.frombuffer(b"".join(words[i] for i in chosen), np.uint8).reshape(batch, -1)
-            _, slopes = self.gradients(pieces, labels[chosen])
+            chosen = draw.integers(0, len(pieces), batch)
+            end = np.where(draw.random(batch) < 0.25, first + draw.integers(2, first + 1, batch), 0)[:, None]
+            shown = np.where((end == 0) | ((at >= first) & (at < end)), pieces[chosen], np.uint8(32))
+            _, slopes = self.gradients(shown, labels[chosen])
             now = rate * min(1, 2 * (1 - step / (steps + 1)))
             for k, slope in slopes.items():
                 mean[k] += 0.1 * (slope - mean[k])
@@ -117,45 +126,28 @@ class ByteTagger:
         return self
 
 
-class WordAnswers:
-    """What the network says about each word, added up over the word's positions; remembers words seen before."""
-
-    def __init__(self, model: ByteTagger):
-        self.model = model
-        self.known = np.zeros(0, np.uint64)
-        self.answers = np.zeros((0, len(model.languages)), np.float32)
-
-    def __call__(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """One row per word; ``hashes`` must be sorted and distinct."""
-        at = np.searchsorted(self.known, hashes)
-        new = np.ones(len(hashes), bool)
-        inside = at < len(self.known)
-        new[inside] = self.known[at[inside]] != hashes[inside]
-        out = np.empty((len(hashes), len(self.model.languages)), np.float32)
-        out[~new] = self.answers[at[~new]]
-        fresh = np.flatnonzero(new)
-        out[fresh] = self._read(data, starts[fresh], ends[fresh])
-        if len(self.known) + len(fresh) > CACHED_WORDS:
-            self.known, self.answers, at = self.known[:0], self.answers[:0], np.zeros_like(at)
-        if len(fresh) <= CACHED_WORDS:
-            self.known = np.insert(self.known, at[fresh], hashes[fresh])
-            self.answers = np.insert(self.answers, at[fresh], out[fresh], 0)
-        return out
-
-    def _read(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(starts), len(self.model.languages)), np.float32)
-        word, at = np.arange(len(starts)), starts
-        while len(word):
-            length = np.minimum(ends[word] - at, PIECE_BYTES)
-            order = np.argsort(length, kind="stable")
-            for own in np.split(order, np.flatnonzero(np.diff(length[order])) + 1):
-                for part in np.array_split(own, len(own) // 4096 + 1):
-                    pieces = UPPER_TO_LOWER[data[at[part, None] + np.arange(length[own[0]])]]
-                    out[word[part]] += self.model.probabilities(pieces).sum(1)
-            at = at + length
-            left = at < ends[word]
-            word, at = word[left], at[left]
-        return out
+def bytes_around(texts: Texts, which: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """One row of ``size`` bytes for each start, in lower case, from the text that ``which`` names; spaces beyond its ends."""
+    at = starts[:, None] + np.arange(size)
+    inside = (at >= texts.offsets[which, None]) & (at < texts.offsets[which + 1, None])
+    return np.where(inside, UPPER_TO_LOWER[texts.data[at.clip(0, len(texts.data) - 1)]], np.uint8(32))
+
+
+def language_totals(model: ByteTagger, texts: Texts) -> np.ndarray:
+    """The probabilities of each text's languages, added up over all its positions."""
+    lengths = np.diff(texts.offsets)
+    pieces = -(-lengths // PIECE_BYTES)
+    which = np.repeat(np.arange(len(texts)), pieces)
+    number = np.arange(len(which)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = texts.offsets[which] + number * PIECE_BYTES
+    total = np.zeros((len(texts), len(model.languages)))
+    for lo in range(0, len(which), PIECES_AT_ONCE):
+        own, begin = which[lo : lo + PIECES_AT_ONCE], starts[lo : lo + PIECES_AT_ONCE]
+        around = bytes_around(texts, own, begin - CONTEXT_BYTES, PIECE_BYTES + 2 * CONTEXT_BYTES)
+        each = model.probabilities(around, CONTEXT_BYTES)
+        each *= (begin[:, None] + np.arange(PIECE_BYTES) < texts.offsets[own + 1, None])[:, :, None]
+        np.add.at(total, own, each.sum(1, dtype=np.float64))
+    return total
 
 
 def _has_letter(texts: Texts, i: int) -> bool:
@@ -169,30 +161,31 @@ def fit_languages(
     language_column: str = "lang",
     max_rows: int = MAX_TRAINING_ROWS,
 ) -> ByteTagger | None:
-    """Train on words of at most ``max_rows`` documents with a known language, picked by a hash of their id:
-    ``WORDS_PER_TRAINING_ROW`` words of each, evenly spread over the text. None without such documents."""
-    rows = docs.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull()).select(
+    """Train on at most ``max_rows`` documents of each language, picked by a hash of their id:
+    ``WINDOWS_PER_TRAINING_ROW`` stretches of each, evenly spread over the text. None without such documents."""
+    rows = docs.where(F.col(language_column).isNotNull() & (F.length(text_column) > 0)).select(
         F.col(id_column).alias("_id"), F.col(language_column).alias("_lang"), F.col(text_column).alias("_text")
     )
-    chosen = rows.select("_id").orderBy(F.xxhash64("_id"), "_id").limit(max_rows).distinct()
+    place = F.row_number().over(Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id"))
+    chosen = rows.select("_id", "_lang").withColumn("_place", place).where(F.col("_place") <= max_rows).select("_id", "_lang").distinct()
 
     def compute(column: pa.Array) -> list:
         out = []
         for texts in slices(column):
-            words = find_words(texts, NOT_LETTERS)
-            for a, b in np.lib.stride_tricks.sliding_window_view(words.bounds(len(texts)), 2):
-                picked = np.unique(np.linspace(a, b - 1, WORDS_PER_TRAINING_ROW).astype(int)) if b > a else []
-                out.append([UPPER_TO_LOWER[texts.data[words.starts[k] : words.ends[k]]].tobytes() for k in picked])
+            for i, (a, b) in enumerate(np.lib.stride_tricks.sliding_window_view(texts.offsets, 2)):
+                starts = np.unique(np.linspace(a, max(a, b - TRAINING_BYTES), WINDOWS_PER_TRAINING_ROW).astype(int))
+                out.append([w.tobytes() for w in bytes_around(texts, np.full(len(starts), i), starts, TRAINING_BYTES)])
         return [out]
 
-    sample = rows.join(F.broadcast(chosen), "_id")
-    got = map_column(sample, "_text", ["_id", "_lang"], "words array<binary>", compute).toArrow().sort_by([("_id", "ascending"), ("_lang", "ascending")])
-    pairs = [(w, lang) for lang, words in zip(got["_lang"].to_pylist(), got["words"].to_pylist()) for w in words]
+    known = F.col("_id").eqNullSafe(F.col("_chosen_id")) & (F.col("_lang") == F.col("_chosen_lang"))
+    sample = rows.join(F.broadcast(chosen.toDF("_chosen_id", "_chosen_lang")), known, "left_semi")
+    got = map_column(sample, "_text", ["_id", "_lang"], "pieces array<binary>", compute).toArrow()
+    pairs = sorted((lang, piece) for lang, pieces in zip(got["_lang"].to_pylist(), got["pieces"].to_pylist()) for piece in pieces)
     if not pairs:
         return None
-    languages = sorted({lang for _, lang in pairs})
-    place = {lang: i for i, lang in enumerate(languages)}
-    return ByteTagger(languages).fit([w for w, _ in pairs], np.array([place[lang] for _, lang in pairs]))
+    languages, labels = np.unique([lang for lang, _ in pairs], return_inverse=True)
+    pieces = np.frombuffer(b"".join(piece for _, piece in pairs), np.uint8).reshape(len(pairs), -1)
+    return ByteTagger(languages.tolist()).fit(pieces, labels)
 
 
 def identify_languages(
@@ -206,35 +199,20 @@ def identify_languages(
         model = shared.value
         if model is None:
             return [[UNDETERMINED] * len(column), np.zeros(len(column))]
-        answers = _answers_of(model)
         names, scores = [], []
         for texts in slices(column):
-            words = find_words(texts, NOT_LETTERS, fold_case=True)
-            distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            each = answers(texts.data, distinct, words.starts[first], words.ends[first])
-            total = np.stack([np.bincount(words.text, a[which], len(texts)) for a in each.T], 1)
-            letters = np.bincount(words.text, words.ends - words.starts, len(texts))
+            total, size = language_totals(model, texts), np.diff(texts.offsets)
             ascii_letter = np.zeros(len(texts.data) + 1, np.int64)
             np.cumsum(((texts.data | 32) >= 97) & ((texts.data | 32) <= 122), out=ascii_letter[1:])
             plain = ascii_letter[texts.offsets[1:]] > ascii_letter[texts.offsets[:-1]]
             for i in range(len(texts)):
-                if letters[i] and (plain[i] or _has_letter(texts, i)):
+                if plain[i] or _has_letter(texts, i):
                     best = int(total[i].argmax())
                     names.append(model.languages[best])
-                    scores.append(min(1.0, total[i, best] / letters[i]))
+                    scores.append(min(1.0, float(total[i, best]) / size[i]))
                 else:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
         return [names, np.array(scores)]
 
     return map_column(docs, text_column, [id_column], "lang_pred string, score double", compute)
-
-
-_ANSWERS: list[WordAnswers] = []
-
-
-def _answers_of(model: ByteTagger) -> WordAnswers:
-    """The answers remembered in this process for ``model``."""
-    if not _ANSWERS or _ANSWERS[0].model is not model:
-        _ANSWERS[:] = [WordAnswers(model)]
-    return _ANSWERS[0]

@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from basketry.llm.language import ByteTagger, fit_languages, identify_languages
+from basketry.llm.language import HIDDEN, ByteTagger, fit_languages, identify_languages, language_totals
 from basketry.llm.toxicity import drop_toxic, fit, fit_toxicity, toxicity_scores
+from basketry.llm.words import slices
 
 SOUNDS = {"xx": ("ka ti mo su", 11), "yy": ("blen strag üß orp", 12), "zz": ("éla oui çan vré", 13)}
 
@@ -31,6 +33,43 @@ def test_gradients_equal_differences():
         assert slopes[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-4, rel=1e-3)
 
 
+def read_plainly(model, text, skip=16):
+    """Probabilities added up over the bytes of a text but for the first ``skip`` and the last sixteen, read one byte at a time."""
+    weights, states = model.weights, {}
+    for way in "fb":
+        state, out = np.zeros(HIDDEN), []
+        for byte in text if way == "f" else text[::-1]:
+            x, h = weights[way + "x"][byte], state @ weights[way + "h"]
+            update, reset = np.split(1 / (1 + np.exp(-x[: 2 * HIDDEN] - h[: 2 * HIDDEN])), 2)
+            state = update * state + (1 - update) * np.tanh(x[2 * HIDDEN :] + reset * h[2 * HIDDEN :])
+            out.append(state @ weights[way + "o"])
+        states[way] = out if way == "f" else out[::-1]
+    raw = np.exp(np.array(states["f"]) + np.array(states["b"]) + weights["b"])
+    return (raw / raw.sum(1, keepdims=True))[skip:-16].sum(0)
+
+
+def test_every_byte_of_a_text_counts_wherever_pieces_begin():
+    draw = random.Random(2)
+    known = [(lang, sentence(draw, lang, 60).encode()[:48]) for lang in list(SOUNDS) * 100]
+    model = ByteTagger(list(SOUNDS)).fit(np.stack([np.frombuffer(t, np.uint8) for _, t in known]), np.tile(np.arange(3), 100), steps=150)
+    texts = [" 12, 7! ".join(sentence(draw, lang, 6) for lang in draw.choices(list(SOUNDS), k=n)) for n in (1, 2, 9, 30)] + ["", "x"]
+    (packed,) = slices(pa.array(texts))
+    found = language_totals(model, packed)
+    for text, got in zip(texts, found):
+        size = len(text.encode())
+        assert got.sum() == pytest.approx(size, abs=1e-3 * size)
+        padded = b" " * 16 + text.encode() + b" " * 144
+        parts = [read_plainly(model, padded[at : at + 160]) for at in range(0, size - 127, 128)]
+        if rest := size % 128:
+            # The last piece: its own bytes, then the spaces after the text, which don't count.
+            begin = size - rest
+            whole = read_plainly(model, padded[begin : begin + 160])
+            parts.append(whole - read_plainly(model, padded[begin : begin + 160], skip=16 + rest))
+        assert got == pytest.approx(sum(parts, np.zeros(3)), abs=1e-3 * size)
+    alone = [language_totals(model, next(slices(pa.array([t]))))[0] for t in texts if t]
+    assert np.allclose(alone, found[[0, 1, 2, 3, 5]], atol=1e-2)
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(8)
     rows = [(i, sentence(draw, lang, draw.randint(3, 60)), lang, 0.5) for i, lang in enumerate(list(SOUNDS) * 60)]
