@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .frames import map_column
 from .words import UPPER_TO_LOWER, Texts, slices
 
-HIDDEN = 12
+HIDDEN = 8
 PIECE_BYTES = 128
 #: Bytes on either side of a piece that the network reads to reach its state there.
 CONTEXT_BYTES = 16
