@@ -126,6 +126,38 @@ def test_blocked_self_join_spreads_a_hot_basket(spark):
     assert joined.where(F.col("l_v") >= F.col("r_v")).count() == 0
 
 
+@pytest.mark.parametrize("block", [16, 1000])
+def test_pairs_decide_the_number_of_tasks(spark, monkeypatch, block):
+    monkeypatch.setattr("basketry.operators.pairs.PAIRS_PER_TASK", 1000)
+    rows = spark.range(0, 2000).select((F.col("id") % 50).alias("k"), F.col("id").alias("v"))
+    made = blocked_self_join(rows, ["k"], "v", block=block).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in made) == 50 * 40 * 39 // 2
+    assert max(r["count"] for r in made) < 6000
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_the_largest_basket_is_looked_up(spark, seed):
+    rnd = random.Random(seed)
+    rows = [(0, i) for i in range(0, 40, 1 + seed)] + [(rnd.randrange(1, 60), rnd.randrange(45)) for _ in range(250)]
+    df, sets = spark.createDataFrame(rows, "ticket long, item long"), {}
+    for t, i in rows:
+        sets.setdefault(t, set()).add(i)
+    expected = Counter(p for s in sets.values() for p in itertools.combinations(sorted(s), 2))
+    found = pair_support(df, "item", ["ticket"], 2, block=16)
+    assert {(r.pid1, r.pid2): r.support for r in found.collect()} == {k: v for k, v in expected.items() if v >= 2}
+    found = {(r.pid1, r.pid2): r.support for r in pair_support(df, "item", ["ticket"], best=3, block=16).collect()}
+    assert len(found) < len(expected) and found.items() <= expected.items()
+
+    def best(pairs):
+        partners = {}
+        for (a, b), n in pairs.items():
+            partners.setdefault(a, []).append((-n, b))
+            partners.setdefault(b, []).append((-n, a))
+        return {i: sorted(p)[:3] for i, p in partners.items()}
+
+    assert best(found) == best(expected)
+
+
 def test_targets_miss_partners_that_sort_before(spark):
     rows = rows_df(spark, [("u", "10"), ("u", "42"), ("u", "9")])
     rows = rows.withColumn("item", F.col("item").cast("long"))
