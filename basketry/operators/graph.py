@@ -20,38 +20,43 @@ def _both_ways(edges: DataFrame, src: str, dst: str, extra: list[str] | None = N
     )
 
 
+def _roots(parents: DataFrame) -> DataFrame:
+    """``(node, label)`` with every chain of labels followed to its end, in steps of doubling length."""
+    while True:
+        above = parents.select(F.col("node").alias("label"), F.col("label").alias("_above"))
+        step = parents.join(above, "label").select("node", F.col("_above").alias("label"), (F.col("_above") != F.col("label")).alias("_moved"))
+        step = step.checkpoint()
+        parents = step.select("node", "label")
+        if step.where("_moved").isEmpty():
+            return parents
+
+
 def connected_components(
     edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000
 ) -> DataFrame:
     """``(node, component)`` with ``component`` the smallest node id reachable from ``node``.
 
-    Min-label propagation with pointer jumping: each round every node takes the smallest label among
-    itself and its neighbours, then the label of that label, which halves path lengths. Stops when no
-    label changes. Each round's labels are checkpointed, so the convergence test and the next round
-    read them back instead of replaying earlier rounds."""
+    Each round every node joins its smallest neighbour, if that is smaller than itself. What joined becomes one
+    node, named by its smallest, and only edges between different nodes are kept for the next round. So all edges are
+    read in the first round alone. Stops when no edge is left. Each round's edges and labels are checkpointed, so the
+    next round reads them back instead of replaying earlier ones."""
     checkpoint_root(edges.sparkSession)
-    adj = _both_ways(edges, src, dst).distinct().checkpoint()
-    labels = adj.select(F.col("_u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for rnd in range(1, max_rounds + 1):
-        seen = adj.join(labels.select(F.col("node").alias("_v"), F.col("label").alias("_l")), ["_v"])
-        best = seen.groupBy(F.col("_u").alias("node")).agg(F.min("_l").alias("_m"))
-        step = labels.join(best, ["node"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
-        )
-        jumped = step.join(
-            step.select(F.col("node").alias("label"), F.col("label").alias("_ll")), ["label"], "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.select("node", F.col("label").alias("_old")), ["node"]).where(
-            F.col("label") != F.col("_old")
-        )
-        done = changed.isEmpty()
-        labels = jumped
-        if done:
-            break
-    else:
-        raise RuntimeError(f"components still changed after {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    left = _both_ways(edges, src, dst).distinct().checkpoint()
+    labels = None
+    for _ in range(max_rounds):
+        nearest = left.groupBy(F.col("_u").alias("node")).agg(F.min("_v").alias("_m"))
+        roots = _roots(nearest.select("node", F.least("node", "_m").alias("label")).checkpoint())
+        if labels is None:
+            labels = roots
+        else:
+            moved = roots.select(F.col("node").alias("label"), F.col("label").alias("_root"))
+            labels = labels.join(moved, "label", "left").select("node", F.coalesce("_root", "label").alias("label")).checkpoint()
+        ends = [roots.select(F.col("node").alias(c), F.col("label").alias(f"{c}_root")) for c in ("_u", "_v")]
+        left = left.join(ends[0], "_u").join(ends[1], "_v").where("_u_root <> _v_root")
+        left = left.select(F.col("_u_root").alias("_u"), F.col("_v_root").alias("_v")).distinct().checkpoint()
+        if left.isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+    raise RuntimeError(f"components still changed after {max_rounds} rounds")
 
 
 def weighted_pagerank(

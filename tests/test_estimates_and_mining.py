@@ -101,6 +101,23 @@ def test_graph_algorithms_on_made_up_edges(spark):
         assert ranks[v] == pytest.approx(exact[ix[v]], rel=1e-6)
 
 
+def test_components_read_all_edges_once(spark, monkeypatch):
+    chain = [(i, i + 1) for i in range(100, 130)] + [(7, 129), (50, 7), (50, 60), (300, 200), (200, 250)]
+    frame = type(spark.range(0))
+    sizes, keep = [], frame.checkpoint
+
+    def checkpoint(df, *args):
+        kept = keep(df, *args)
+        if kept.columns == ["_u", "_v"]:
+            sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    comps = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "src long, dst long")).collect()}
+    assert comps == {i: 7 for i in [7, 50, 60, *range(100, 131)]} | {i: 200 for i in (200, 250, 300)}
+    assert sizes[0] == 2 * len(chain) and sum(sizes[1:]) < sizes[0] / 2 and sizes[-1] == 0
+
+
 def test_sampled_support_accuracy(spark, folder):
     s = tables.store_sales(spark, folder)
     exact = {(r.pid1, r.pid2): r.support for r in cooccurrence.ticket_pair_support(s, 1).collect()}
