@@ -1,6 +1,6 @@
 """The pair reducer applied to raw text files as they land in a folder.
 
-Each arriving file (a Parquet part holding one source file's lines with their line numbers) is reduced
+Each arriving file (in Parquet, its lines with their line numbers) is reduced
 exactly as the batch reducer does. The file source records which files it has processed in the
 checkpoint, so each file is reduced once; a micro-batch replayed after a restart overwrites its own
 output folder instead of adding to it.
@@ -16,14 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.columns import DEFAULT_MAX_PAIRS
 from ..plans.reducer import reduce_kv_file_pairs
 from ..sources.tables import KV_LINES
+from .batches import arriving_files
 
 FILE_PAIRS = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("pid1", T.StringType()), T.StructField("pid2", T.StringType())]
 )
 
 
-def kv_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(KV_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def kv_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Lines of text files arriving as Parquet parts in ``folder``. All lines of a text file must come in one
+    micro-batch: in one part or, with ``files_per_batch`` None, in any number of parts that arrive together."""
+    return arriving_files(spark, folder, KV_LINES, files_per_batch)
 
 
 def start_kv_file_reduce(

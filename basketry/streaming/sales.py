@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.columns import as_text
 from ..operators.pairs import multiplicity_contributions
 from ..sources.tables import STORE_SALES
-from .batches import AppendLog
+from .batches import AppendLog, arriving_files
 
 PAIR_COUNTS = T.StructType(
     [T.StructField("pid1", T.LongType()), T.StructField("pid2", T.LongType()), T.StructField("cnt", T.LongType())]
@@ -27,9 +27,9 @@ TICKET_ITEMS = T.StructType(
 )
 
 
-def sales_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def sales_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
     """Sales lines arriving as Parquet files in ``folder``, read with the declared schema."""
-    return spark.readStream.schema(STORE_SALES).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return arriving_files(spark, folder, STORE_SALES, files_per_batch)
 
 
 def new_pair_counts(new: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -50,6 +50,15 @@ def test_pair_counts_follow_sessions_that_change(spark, tmp_path):
     assert sorted(found.collect()) == sorted(session_viewed_together(clicks, 1, 2).collect()) == [(10, 11, 1)]
 
 
+def test_a_batch_takes_all_files_that_arrived(spark, tmp_path):
+    rows = [r for part in BATCHES for r in part]
+    spark.createDataFrame(rows, WEB_CLICKSTREAMS).repartition(3, "wcs_click_sk").write.parquet(str(tmp_path / "in" / "0"))
+    clicks = streams.click_stream(spark, str(tmp_path / "in" / "*"), None)
+    streams.start_click_dedup(clicks, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    assert len(list((tmp_path / "in" / "0").glob("*.parquet"))) > 1
+    assert [p.name for p in (tmp_path / "out").glob("part=*")] == ["part=0"]
+
+
 def test_merging_a_day_again_changes_nothing(spark, tmp_path):
     def sale(ticket, line, item, day):
         row = {"ss_ticket_number": ticket, "ss_line": line, "ss_item_sk": item, "ss_sold_ts": DAY + dt.timedelta(days=day)}
