@@ -1,9 +1,11 @@
 """Streams over small made-up clicks, and the pair count table merged day by day."""
 
 import datetime as dt
+import itertools
+import random
 
 from basketry.plans.incremental import merge_sales, merged_pair_counts
-from basketry.plans.sessions import click_sessions, session_viewed_together
+from basketry.plans.sessions import click_sessions, session_conversion_pairs, session_viewed_together
 from basketry.sources.tables import STORE_SALES, WEB_CLICKSTREAMS
 from basketry.streaming import clicks as streams
 
@@ -59,6 +61,26 @@ def test_a_batch_takes_all_files_that_arrived(spark, tmp_path):
     assert [p.name for p in (tmp_path / "out").glob("part=*")] == ["part=0"]
 
 
+def test_sessions_convert_alike_whatever_their_size(spark):
+    rnd, rows = random.Random(3), []
+    for number in range(400):
+        visitor = rnd.choice([1, 1, 2, 3, 4, 5, 6, 7, 8])
+        row = list(click(number, visitor, rnd.randrange(25), rnd.randrange(6) * 100 + rnd.randrange(20), number))
+        row[WEB_CLICKSTREAMS.fieldNames().index("wcs_action")] = rnd.choice(["view", "view", "view", "buy"])
+        rows.append(tuple(row))
+    clicks, sessions, expected = spark.createDataFrame(rows, WEB_CLICKSTREAMS), {}, {}
+    for r in clicks.collect():
+        held = sessions.setdefault((r.wcs_user_sk, (r.wcs_click_ts - DAY.replace(tzinfo=None)).total_seconds() // 6000), {})
+        held[r.wcs_item_sk] = held.get(r.wcs_item_sk, False) or r.wcs_action == "buy"
+    for held in sessions.values():
+        for a, b in itertools.combinations(sorted(held), 2):
+            counts = expected.setdefault((a, b), [0, 0])
+            counts[not (held[a] or held[b])] += 1
+    expected = {(*pair, *counts) for pair, counts in expected.items() if counts[0]}
+    for block in (4, 8, 2048):
+        assert {tuple(r)[:4] for r in session_conversion_pairs(clicks, block).collect()} == expected
+
+
 def test_merging_a_day_again_changes_nothing(spark, tmp_path):
     def sale(ticket, line, item, day):
         row = {"ss_ticket_number": ticket, "ss_line": line, "ss_item_sk": item, "ss_sold_ts": DAY + dt.timedelta(days=day)}
