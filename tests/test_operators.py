@@ -135,6 +135,16 @@ def test_pairs_decide_the_number_of_tasks(spark, monkeypatch, block):
     assert max(r["count"] for r in made) < 6000
 
 
+@pytest.mark.parametrize("options", [{}, {"min_support": 2}, {"best": 3}, {"groups": ["k"]}])
+def test_pairs_decide_the_number_of_tasks_that_count_them(spark, monkeypatch, options):
+    monkeypatch.setattr("basketry.operators.pairs.PAIRS_PER_TASK", 1000)
+    # Baskets k and k + 50 hold the same 40 items.
+    rows = spark.range(0, 4000).select((F.col("id") % 100).alias("k"), (F.col("id") % 50 * 100 + F.floor(F.col("id") / 100)).alias("v"))
+    made = pair_support(rows, "v", ["k"], **options).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in made) == 50 * 40 * 39 // 2 * (2 if "groups" in options else 1)
+    assert len(made) > 30 and max(r["count"] for r in made) < 3000
+
+
 @pytest.mark.parametrize("seed", range(2))
 def test_the_largest_basket_is_looked_up(spark, seed):
     rnd = random.Random(seed)
