@@ -1,4 +1,4 @@
-"""Pair jobs over small made-up sales that hold one very large ticket."""
+"""Pair jobs over small made-up sales and clicks that hold one very large ticket."""
 
 import itertools
 import random
@@ -7,8 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from basketry.plans.cooccurrence import pair_revenue
-from basketry.sources.tables import STORE_SALES
+from basketry.plans.cooccurrence import pair_revenue, viewed_vs_sold_pairs
+from basketry.sources.tables import STORE_SALES, WEB_CLICKSTREAMS
 
 
 def rows_of(schema, rows):
@@ -41,3 +41,17 @@ def test_revenue_includes_the_largest_ticket(spark, seed, least):
             expected[a, b] = n + 1, revenue + amounts[a] + amounts[b]
     found = pair_revenue(spark.createDataFrame(rows_of(STORE_SALES, sales), STORE_SALES), least, block=16)
     assert {(r.pid1, r.pid2): (r.tickets, r.revenue) for r in found.collect()} == {p: v for p, v in expected.items() if v[0] >= least}
+
+
+@pytest.mark.parametrize("seed,least", [(0, 2), (1, 2), (1, 1)])
+def test_views_are_compared_with_the_largest_ticket(spark, seed, least):
+    rnd, sales = random.Random(seed), random_sales(seed)
+    clicks = [{"wcs_click_sk": n, "wcs_user_sk": rnd.randrange(50), "wcs_item_sk": rnd.randrange(45)} for n in range(200)]
+    visitors = {}
+    for row in clicks:
+        visitors.setdefault(row["wcs_user_sk"], set()).add(row["wcs_item_sk"])
+    viewed = Counter(p for s in visitors.values() if len(s) <= 6 for p in itertools.combinations(sorted(s), 2))
+    sold = Counter(p for s in tickets_of(sales).values() for p in itertools.combinations(sorted(s), 2))
+    frames = [spark.createDataFrame(rows_of(s, rows), s) for s, rows in ((WEB_CLICKSTREAMS, clicks), (STORE_SALES, sales))]
+    found = {(r.pid1, r.pid2): (r.viewed, r.sold) for r in viewed_vs_sold_pairs(*frames, least, max_items=6, block=16).collect()}
+    assert found == {p: (viewed[p], sold[p]) for p in viewed.keys() | sold.keys() if viewed[p] >= least or sold[p] >= least}
