@@ -38,12 +38,12 @@ def new_pair_counts(new: DataFrame, earlier: DataFrame) -> DataFrame:
     within = multiplicity_contributions(new, "item", ["ticket"], mult="m").select(
         "pid1", "pid2", F.col("_w").alias("cnt")
     )
-    old = earlier.join(new.select("ticket").distinct(), ["ticket"], "left_semi")
     a = new.select("ticket", F.col("item").alias("_a"), F.col("m").alias("_ma"))
-    b = old.select("ticket", F.col("item").alias("_b"), F.col("m").alias("_mb"))
+    b = earlier.select("ticket", F.col("item").alias("_b"), F.col("m").alias("_mb"))
     first = F.when(as_text("_a") <= as_text("_b"), F.col("_a")).otherwise(F.col("_b"))
     second = F.when(as_text("_a") <= as_text("_b"), F.col("_b")).otherwise(F.col("_a"))
-    across = a.join(b, ["ticket"]).select(
+    # Both sides grow with the sales, so neither is gathered for a broadcast.
+    across = a.join(b.hint("merge"), ["ticket"]).select(
         first.alias("pid1"), second.alias("pid2"), (F.col("_ma") * F.col("_mb")).alias("cnt")
     )
     return within.unionByName(across).groupBy("pid1", "pid2").agg(F.sum("cnt").cast("long").alias("cnt"))

@@ -8,6 +8,7 @@ from basketry.plans.incremental import merge_sales, merged_pair_counts
 from basketry.plans.sessions import click_sessions, session_conversion_pairs, session_viewed_together
 from basketry.sources.tables import STORE_SALES, WEB_CLICKSTREAMS
 from basketry.streaming import clicks as streams
+from basketry.streaming.sales import new_pair_counts
 
 DAY = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -52,6 +53,14 @@ def test_pair_counts_follow_sessions_that_change(spark, tmp_path):
     assert sorted(found.collect()) == sorted(session_viewed_together(clicks, 1, 2).collect()) == [(10, 11, 1)]
 
 
+def test_pairs_with_earlier_lines_are_formed_without_a_broadcast(spark, tmp_path):
+    for name, rows in {"new": [(1, 5, 1), (1, 30, 2)], "earlier": [(1, 4, 1), (2, 5, 1), (1, 5, 1)]}.items():
+        spark.createDataFrame(rows, "ticket long, item long, m long").write.parquet(str(tmp_path / name))
+    added = new_pair_counts(*[spark.read.parquet(str(tmp_path / name)) for name in ("new", "earlier")])
+    assert "Broadcast" not in added._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, added.collect())) == [(4, 5, 1), (5, 5, 1), (30, 4, 2), (30, 5, 4), (30, 30, 1)]
+
+
 def test_a_batch_takes_all_files_that_arrived(spark, tmp_path):
     rows = [r for part in BATCHES for r in part]
     spark.createDataFrame(rows, WEB_CLICKSTREAMS).repartition(3, "wcs_click_sk").write.parquet(str(tmp_path / "in" / "0"))
