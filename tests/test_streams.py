@@ -53,6 +53,21 @@ def test_pair_counts_follow_sessions_that_change(spark, tmp_path):
     assert sorted(found.collect()) == sorted(session_viewed_together(clicks, 1, 2).collect()) == [(10, 11, 1)]
 
 
+def test_pair_counts_keep_only_sessions_that_change(spark, tmp_path):
+    rnd, folder = random.Random(5), str(tmp_path / "in" / "*")
+    rows = [click(n, rnd.randrange(4), rnd.randrange(9), minute := rnd.randrange(4000), minute + rnd.choice([1, 1, 1, 900])) for n in range(400)]
+    rows.sort(key=lambda r: r[WEB_CLICKSTREAMS.fieldNames().index("wcs_received_ts")])
+    for i in range(4):
+        spark.createDataFrame(rows[i * 100 : i * 100 + 100], WEB_CLICKSTREAMS).coalesce(1).write.parquet(str(tmp_path / "in" / str(i)))
+        streams.start_session_pair_counts(streams.click_stream(spark, folder), str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    clicks = spark.createDataFrame(rows, WEB_CLICKSTREAMS)
+    found = streams.read_session_pair_counts(spark, str(tmp_path / "out"), 1)
+    assert sorted(found.collect()) == sorted(session_viewed_together(clicks, 1).collect())
+    kept = spark.read.parquet(str(tmp_path / "out" / "sessions")).groupBy("visitor", "session_start", "session_end", "items").agg({"sign": "sum"})
+    kept = kept.where("`sum(sign)` != 0").drop("sum(sign)")
+    assert sorted(kept.collect()) == sorted(click_sessions(clicks).select(*kept.columns).collect())
+
+
 def test_pairs_with_earlier_lines_are_formed_without_a_broadcast(spark, tmp_path):
     for name, rows in {"new": [(1, 5, 1), (1, 30, 2)], "earlier": [(1, 4, 1), (2, 5, 1), (1, 5, 1)]}.items():
         spark.createDataFrame(rows, "ticket long, item long, m long").write.parquet(str(tmp_path / name))
