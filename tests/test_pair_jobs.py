@@ -6,8 +6,10 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from basketry.plans.cooccurrence import pair_revenue, viewed_vs_sold_pairs
+from basketry.operators.pairs import join_items
+from basketry.plans.cooccurrence import pair_association_rules, pair_revenue, viewed_vs_sold_pairs
 from basketry.sources.tables import STORE_SALES, WEB_CLICKSTREAMS
 
 
@@ -55,3 +57,26 @@ def test_views_are_compared_with_the_largest_ticket(spark, seed, least):
     frames = [spark.createDataFrame(rows_of(s, rows), s) for s, rows in ((WEB_CLICKSTREAMS, clicks), (STORE_SALES, sales))]
     found = {(r.pid1, r.pid2): (r.viewed, r.sold) for r in viewed_vs_sold_pairs(*frames, least, max_items=6, block=16).collect()}
     assert found == {p: (viewed[p], sold[p]) for p in viewed.keys() | sold.keys() if viewed[p] >= least or sold[p] >= least}
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_no_task_gets_all_rows_of_a_common_item(spark, monkeypatch, how):
+    monkeypatch.setattr("basketry.operators.pairs.PAIRS_PER_TASK", 1000)
+    # Half of the rows hold item 0.
+    rows = spark.range(0, 8000, 1, 8).select("id", (F.col("id") % 2 * F.col("id")).alias("item"))
+    side = spark.range(0, 4000).select(F.col("id").alias("item"), *[F.lit(1).alias("known")] * (how != "left_semi"))
+    found = join_items(rows, side, "item", how)
+    assert found.exceptAll(rows.join(side, "item", how).select(found.columns)).count() == 0
+    assert found.count() == (8000 if how == "left" else 6000)
+    assert max(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
+@pytest.mark.parametrize("job", [pair_association_rules])
+def test_pairs_decide_the_number_of_tasks_of_the_last_step(spark, monkeypatch, job):
+    monkeypatch.setattr("basketry.operators.pairs.PAIRS_PER_TASK", 1000)
+    # Tickets k and k + 50 hold the same 40 items, and every line has its own customer.
+    k, item = F.col("id") % 100, F.col("id") % 50 * 100 + F.floor(F.col("id") / 100)
+    sales = spark.range(0, 4000).select(k.alias("ss_ticket_number"), item.alias("ss_item_sk"), F.col("id").alias("ss_customer_sk"))
+    made = job(sales).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in made) == {pair_association_rules: 78000}[job]
+    assert len(made) > 30
