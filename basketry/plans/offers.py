@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import norm_label
+from ..operators.pairs import distinct_baskets, join_items, spread_groups
 from ..sources import tables
 from ..sources.sinks import stored_rows
 from .clicks import product_clicks
@@ -23,17 +24,23 @@ DEFAULT_SPLIT = "2026-03-01"
 
 def owned_products(sales: DataFrame) -> DataFrame:
     """Distinct ``(customer, item)`` of all lines that name both, whatever the ticket."""
-    known = sales.where(F.col("ss_customer_sk").isNotNull() & F.col("ss_item_sk").isNotNull())
-    return known.select(F.col("ss_customer_sk").alias("customer"), F.col("ss_item_sk").alias("item")).distinct()
+    lines = sales.select(F.col("ss_customer_sk").alias("customer"), F.col("ss_item_sk").alias("item"))
+    return stored_rows(distinct_baskets(lines, "item", ["customer"]), "owned")
 
 
 def offers_from_companions(owned: DataFrame, companions: DataFrame, k: int) -> DataFrame:
     """The ``k`` best companions per customer that they don't own: by ``votes`` (owned products they are a companion
     of), then ``support`` summed over these, then the smaller product."""
-    votes = owned.join(companions.select("item", "partner", "support"), "item").groupBy("customer", F.col("partner").alias("item"))
-    votes = votes.agg(F.count("*").alias("votes"), F.sum("support").alias("support"))
+    companions = stored_rows(companions.select("item", "partner", "support"), "companions")
+    most = companions.groupBy("item").count().agg(F.max("count")).first()[0] or 0
+    votes = join_items(owned, companions, "item", "inner")
+    votes = votes.select("customer", F.col("partner").alias("item"), "support", F.lit(1).alias("vote"))
+    known = owned.select("customer", "item", F.lit(None).cast("long").alias("support"), F.lit(None).cast("int").alias("vote"))
+    # An owned product votes for all its companions, so votes need more tasks than products.
+    votes = spread_groups(votes.unionByName(known), owned.count() * (most + 1), ["customer"]).groupBy("customer", "item")
+    votes = votes.agg(F.count("vote").alias("votes"), F.sum("support").alias("support"), F.count("*").alias("rows"))
     best = Window.partitionBy("customer").orderBy(F.desc("votes"), F.desc("support"), "item")
-    ranked = votes.join(owned, ["customer", "item"], "left_anti").withColumn("rank", F.row_number().over(best))
+    ranked = votes.where(F.col("rows") == F.col("votes")).withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).select("customer", "item", "votes", "support", "rank")
 
 

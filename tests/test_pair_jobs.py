@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.pairs import join_items
 from basketry.plans.cooccurrence import cross_sell_top_k, pair_association_rules, pair_revenue, viewed_vs_sold_pairs
+from basketry.plans.offers import customer_offers
 from basketry.sources.tables import STORE_SALES, WEB_CLICKSTREAMS
 
 
@@ -71,12 +72,12 @@ def test_no_task_gets_all_rows_of_a_common_item(spark, monkeypatch, how):
     assert max(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()) < 2000
 
 
-@pytest.mark.parametrize("job", [cross_sell_top_k, pair_association_rules])
+@pytest.mark.parametrize("job", [cross_sell_top_k, customer_offers, pair_association_rules])
 def test_pairs_decide_the_number_of_tasks_of_the_last_step(spark, monkeypatch, job):
     monkeypatch.setattr("basketry.operators.pairs.PAIRS_PER_TASK", 1000)
     # Tickets k and k + 50 hold the same 40 items, and every line has its own customer.
     k, item = F.col("id") % 100, F.col("id") % 50 * 100 + F.floor(F.col("id") / 100)
     sales = spark.range(0, 4000).select(k.alias("ss_ticket_number"), item.alias("ss_item_sk"), F.col("id").alias("ss_customer_sk"))
     made = job(sales).groupBy(F.spark_partition_id()).count().collect()
-    assert sum(r["count"] for r in made) == {cross_sell_top_k: 20000, pair_association_rules: 78000}[job]
+    assert sum(r["count"] for r in made) == {cross_sell_top_k: 20000, customer_offers: 40000, pair_association_rules: 78000}[job]
     assert len(made) > 30
